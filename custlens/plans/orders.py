@@ -57,35 +57,40 @@ def order_totals(tx_clean: DataFrame) -> DataFrame:
     )
 
 
-def sales_table(
-    profile: DataFrame,
-    orders: DataFrame,
-    advertising: DataFrame,
-    sales_factor: str | None = None,
-) -> DataFrame:
-    """Assemble the sales table from customer profiles, order totals and last advertising.
-
-    ``sales_factor`` names a column of ``profile`` that multiplies every order total.
-    """
-    customers = profile.join(
+def customers_with_advertising(profile: DataFrame, advertising: DataFrame) -> DataFrame:
+    """Customer profiles with their last advertising contact (one row per customer)."""
+    return profile.join(
         advertising.select(*KEY, "last_advertising_date", "last_advertising_media"), KEY, "left"
     )
+
+
+def order_rows(
+    orders: DataFrame, customers: DataFrame, sales_factor: str | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Sales-table rows of the customers' order groups (the null order included); the
+    order date and advertising columns stay null on the row without an order. ``carry``
+    names further columns of ``orders`` to keep."""
     total = F.col("total_net_sales")
     if sales_factor:
         total = total * F.col(sales_factor)
-    with_orders = orders.join(customers, KEY, "inner").select(
+    has_order = F.col("order_number").isNotNull()
+    return orders.join(customers, KEY, "inner").select(
         *KEY,
         F.col("order_number").alias("order_id"),
         "salutation", "first_name", "last_name", "age_group", "city", "registration_date",
         "source_name", "channel_type",
-        F.when(F.col("order_number").isNotNull(), F.col("order_date")).alias("order_date"),
+        F.when(has_order, F.col("order_date")).alias("order_date"),
         total.cast("decimal(18,2)").alias("total_net_sales"),
-        F.when(F.col("order_number").isNotNull(), F.col("last_advertising_date")).alias("last_advertising_date"),
-        F.when(F.col("order_number").isNotNull(), F.col("last_advertising_media")).alias("last_advertising_media"),
+        F.when(has_order, F.col("last_advertising_date")).alias("last_advertising_date"),
+        F.when(has_order, F.col("last_advertising_media")).alias("last_advertising_media"),
         "country",
+        *carry,
     )
-    buyers = orders.select(*KEY).distinct()
-    without_invoices = customers.join(buyers, KEY, "left_anti").select(
+
+
+def placeholder_rows(customers: DataFrame) -> DataFrame:
+    """The row without an order and with 0 sales of customers that have no invoices."""
+    return customers.select(
         *KEY,
         F.lit(None).cast("string").alias("order_id"),
         "salutation", "first_name", "last_name", "age_group", "city", "registration_date",
@@ -96,6 +101,22 @@ def sales_table(
         F.lit(None).cast("string").alias("last_advertising_media"),
         "country",
     )
+
+
+def sales_table(
+    profile: DataFrame,
+    orders: DataFrame,
+    advertising: DataFrame,
+    sales_factor: str | None = None,
+) -> DataFrame:
+    """Assemble the sales table from customer profiles, order totals and last advertising.
+
+    ``sales_factor`` names a column of ``profile`` that multiplies every order total.
+    """
+    customers = customers_with_advertising(profile, advertising)
+    with_orders = order_rows(orders, customers, sales_factor)
+    buyers = orders.select(*KEY).distinct()
+    without_invoices = placeholder_rows(customers.join(buyers, KEY, "left_anti"))
     return with_orders.unionByName(without_invoices).select(*OUTPUT_COLUMNS)
 
 
