@@ -323,3 +323,76 @@ FROM seg JOIN profile p USING (country_code, customer_id) GROUP BY ALL"""
 def rfm_analysis_as_table(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     """The segmentation of the extracts under ``data_dir`` without writing it."""
     return rfm_segments(read_extracts(spark, data_dir, READS), as_of)
+
+
+def quintile_scores(scores: DataFrame, tiles: int = 5) -> DataFrame:
+    """Scores 1..``tiles`` by position within the market instead of fixed edges.
+
+    Money and orders are sorted ascending, recency in days descending (so the most recent
+    buyers score highest); ties go by customer id. Positions come from a distributed
+    ranking, so a large market is spread over all tasks.
+    """
+    from custlens.operators.ranking import positions, tile
+
+    sizes = scores.groupBy("country_code").agg(F.count(F.lit(1)).alias("_size"))
+    specs = [
+        ("q_m_score", "monetary_5_years", False),
+        ("q_f_score", "freq_5_years", False),
+        ("q_r_score", "recency_days", True),
+    ]
+    out = scores.select(*KEY)
+    for name, column, descending in specs:
+        value = F.col(column).desc() if descending else F.col(column).asc()
+        p = positions(scores.select(*KEY, column), ["country_code"], [value, F.col("customer_id").asc()], "_pos")
+        scored = p.join(sizes, "country_code").select(*KEY, tile(F.col("_pos"), F.col("_size"), tiles).alias(name))
+        out = out.join(scored, KEY)
+    return out.select(*KEY, "q_r_score", "q_f_score", "q_m_score")
+
+
+def quintile_rfm_scores_query(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return quintile_scores(rfm_scores_query(spark, data_dir, as_of))
+
+
+def snapshot_segments(ex: Extracts, snapshots: list) -> DataFrame:
+    """Scores and segment of every address customer at each snapshot date, with
+    ``as_of`` and ``cutoff`` equal to the snapshot date.
+
+    Invoice lines are reduced to (customer, order, day) first and then copied once to
+    every snapshot on or after their day, so the number of snapshots bounds the
+    expansion; one aggregation then serves all snapshots.
+    """
+    dates = F.array(*[as_date(d) for d in snapshots])
+    tx = clean_transactions(ex.table("customer_transactions")).filter(
+        F.col("transaction_date").isNotNull() & F.col("customer_id").isNotNull()
+    )
+    daily = tx.groupBy(*KEY, "order_number", "transaction_date").agg(F.sum("net_sales").alias("net_sales"))
+    expanded = daily.select(
+        "*", F.explode(F.filter(dates, lambda s: s >= F.col("transaction_date"))).alias("_snapshot")
+    )
+    snap = F.col("_snapshot")
+    metrics = period_order_metrics(expanded, snap, snap)
+    customers = address_profile(clean_addresses(ex.table("customer_addresses"))).select(*KEY).select(
+        *KEY, F.explode(dates).alias("_snapshot")
+    )
+    joined = customers.join(metrics, [*KEY, "_snapshot"], "left")
+    filled = joined.select(
+        *KEY, "_snapshot", "recency",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("frequency", "freq_3to5_years", "freq_last_2_years")],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("decimal(18,2)").alias(c)
+          for c in ("monetary", "monetary_3to5_years", "monetary_last_2_years")],
+    )
+    seg = add_segment(add_scores(filled, snap))
+    return seg.select(
+        *KEY, F.col("_snapshot").alias("snapshot_date"), "r_score", "f_score", "m_score", "mf_score",
+        "customer_segment", "monetary",
+    )
+
+
+def rfm_snapshot_history_query(
+    spark: SparkSession, data_dir: str, first: str = "2019-01-01", last: str = rules.DEFAULT_AS_OF
+) -> DataFrame:
+    """Scores and segment of every customer at every half-year start from ``first`` to ``last``."""
+    from custlens.functions.periods import half_year_starts
+
+    ex = read_extracts(spark, data_dir, ("customer_addresses", "customer_transactions"))
+    return snapshot_segments(ex, half_year_starts(first, last))

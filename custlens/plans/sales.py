@@ -25,6 +25,7 @@ from custlens.operators.cleaning import (
 from custlens.operators.customers import KEY, address_profile, last_advertising
 from custlens.operators.facts import customer_sales, order_facts, purchase_days
 from custlens.operators.relational import sum_or_zero
+from custlens.plans import sql_common as sq
 from custlens.sources.extracts import read_extract
 
 
@@ -472,3 +473,228 @@ def sales_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "country_code", "matched_net_sales", "unmatched_net_sales", "output_net_sales",
         (F.col("output_net_sales") - F.col("matched_net_sales")).cast("decimal(18,2)").alias("difference"),
     )
+
+
+# Reference SQL --------------------------------------------------------------------------
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(c.strip() for c in ctes)
+
+
+_BASE = (sq.clean_addresses_cte(), sq.profile_cte(), sq.clean_transactions_cte())
+_LIFETIME = """
+    life AS (
+      SELECT country_code, customer_id,
+             min(transaction_date) FILTER (WHERE transaction_date IS NOT NULL AND gross_amount > 0) AS first_purchase,
+             max(transaction_date) FILTER (WHERE transaction_date IS NOT NULL AND gross_amount > 0) AS last_purchase,
+             count(DISTINCT order_number) AS orders, count(*) AS invoice_lines,
+             count(*) FILTER (WHERE gross_amount < 0) AS refund_lines,
+             coalesce(sum(net_sales), 0) AS net_sales
+      FROM tx WHERE customer_id IS NOT NULL GROUP BY country_code, customer_id)"""
+_CUST = """
+    cust AS (
+      SELECT p.*, l.first_purchase, l.last_purchase, l.orders, l.invoice_lines, l.refund_lines, l.net_sales
+      FROM profile p LEFT JOIN life l USING (country_code, customer_id))"""
+_PURCHASE_DAYS = """
+    pdays AS (
+      SELECT DISTINCT t.country_code, t.customer_id, t.transaction_date AS day
+      FROM tx t JOIN profile p USING (country_code, customer_id)
+      WHERE t.transaction_date IS NOT NULL AND t.gross_amount > 0)"""
+
+NET_SALES_BY_COUNTRY_MONTH_SQL = _with(sq.clean_transactions_cte()) + f"""
+SELECT country_code, date_trunc('month', transaction_date)::DATE AS month, {sq.country('country_code')} AS country,
+       count(*) AS lines, count(DISTINCT order_number) AS orders, count(DISTINCT customer_id) AS buyers,
+       CAST(coalesce(sum(net_sales), 0) AS DECIMAL(18,2)) AS net_sales
+FROM tx WHERE transaction_date IS NOT NULL GROUP BY ALL"""
+
+SALES_BY_CHANNEL_SQL = _with(*_BASE, _LIFETIME, _CUST) + """
+SELECT country_code, channel_type, source_name, count(*) AS customers, count(invoice_lines) AS buyers,
+       CAST(coalesce(sum(net_sales), 0) AS DECIMAL(18,2)) AS net_sales
+FROM cust GROUP BY ALL"""
+
+SALES_BY_AGE_GROUP_SQL = _with(*_BASE, _LIFETIME, _CUST) + """
+SELECT country_code, age_group, count(*) AS customers, count(invoice_lines) AS buyers,
+       CAST(coalesce(sum(net_sales), 0) AS DECIMAL(18,2)) AS net_sales
+FROM cust GROUP BY ALL"""
+
+SALES_BY_POSTAL_REGION_SQL = _with(*_BASE, _LIFETIME, _CUST) + """
+SELECT country_code, substr(postal_code, 1, 2) AS postal_region, count(*) AS customers,
+       CAST(coalesce(sum(net_sales), 0) AS DECIMAL(18,2)) AS net_sales
+FROM cust GROUP BY ALL"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = _with(*_BASE, _LIFETIME, _CUST) + """
+SELECT country_code, customer_id, first_purchase, last_purchase, coalesce(orders, 0) AS orders,
+       coalesce(invoice_lines, 0) AS invoice_lines, coalesce(refund_lines, 0) AS refund_lines,
+       CAST(coalesce(net_sales, 0) AS DECIMAL(18,2)) AS net_sales
+FROM cust"""
+
+TOP_CUSTOMERS_BY_NET_SALES_SQL = _with(*_BASE, _LIFETIME, _CUST) + """
+SELECT * FROM (
+  SELECT country_code,
+         CAST(row_number() OVER (PARTITION BY country_code ORDER BY coalesce(net_sales, 0) DESC, customer_id) AS INTEGER) AS sales_rank,
+         customer_id, CAST(coalesce(net_sales, 0) AS DECIMAL(18,2)) AS net_sales, coalesce(orders, 0) AS orders
+  FROM cust) WHERE sales_rank <= 100"""
+
+_ORDERS = """
+    ofacts AS (
+      SELECT country_code, order_number, arg_min_null(customer_id, line_no) AS customer_id,
+             count(*) AS invoice_lines, min(transaction_date) AS first_date, max(transaction_date) AS last_date,
+             CAST(coalesce(sum(net_sales), 0) AS DECIMAL(18,2)) AS net_sales,
+             coalesce(bool_or(gross_amount < 0), false) AS has_refund
+      FROM tx WHERE order_number IS NOT NULL GROUP BY country_code, order_number)"""
+
+ORDER_FACTS_SQL = _with(sq.clean_transactions_cte(), _ORDERS) + """
+SELECT country_code, order_number, customer_id, invoice_lines, first_date, last_date, net_sales, has_refund,
+       has_refund AND net_sales <= 0 AS fully_refunded
+FROM ofacts"""
+
+REFUND_ANALYSIS_SQL = _with(*_BASE, _LIFETIME, _ORDERS) + """
+SELECT m.country_code, coalesce(o.orders, 0) AS orders, coalesce(o.with_refund, 0) AS orders_with_refund,
+       coalesce(o.full, 0) AS fully_refunded_orders, m.refund_net_sales, coalesce(z.zero, 0) AS zero_value_buyers
+FROM (SELECT country_code, CAST(coalesce(sum(net_sales) FILTER (WHERE gross_amount < 0), 0) AS DECIMAL(18,2)) AS refund_net_sales
+      FROM tx GROUP BY country_code) m
+LEFT JOIN (SELECT country_code, count(*) AS orders, count(*) FILTER (WHERE has_refund) AS with_refund,
+                  count(*) FILTER (WHERE has_refund AND net_sales <= 0) AS full
+           FROM ofacts GROUP BY country_code) o USING (country_code)
+LEFT JOIN (SELECT l.country_code, count(*) FILTER (WHERE l.net_sales = 0) AS zero
+           FROM life l JOIN profile p USING (country_code, customer_id) GROUP BY l.country_code) z USING (country_code)"""
+
+LATE_ARRIVAL_REPORT_SQL = _with(sq.clean_transactions_cte()) + """
+SELECT country_code, date_trunc('month', transaction_date)::DATE AS month, count(*) AS lines,
+       count(*) FILTER (WHERE date_diff('day', transaction_date, extracted_at::DATE) > 7) AS late_lines,
+       CAST(coalesce(sum(net_sales) FILTER (WHERE date_diff('day', transaction_date, extracted_at::DATE) > 7), 0) AS DECIMAL(18,2)) AS late_net_sales,
+       CAST(max(date_diff('day', transaction_date, extracted_at::DATE)) AS INTEGER) AS max_lateness_days
+FROM tx WHERE transaction_date IS NOT NULL GROUP BY ALL"""
+
+_CALENDAR = """
+    daily AS (
+      SELECT country_code, transaction_date AS day, count(*) AS lines, coalesce(sum(net_sales), 0) AS net_sales
+      FROM tx WHERE transaction_date IS NOT NULL GROUP BY ALL),
+    cal AS (
+      SELECT b.country_code, unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY))::DATE AS day
+      FROM (SELECT country_code, min(day) AS lo, max(day) AS hi FROM daily GROUP BY country_code) b),
+    filled AS (
+      SELECT c.country_code, c.day, coalesce(d.lines, 0) AS lines, coalesce(d.net_sales, 0) AS net_sales
+      FROM cal c LEFT JOIN daily d USING (country_code, day))"""
+
+ROLLING_NET_SALES_SQL = _with(sq.clean_transactions_cte(), _CALENDAR) + """
+SELECT country_code, day, CAST(net_sales AS DECIMAL(18,2)) AS net_sales,
+       CAST(sum(net_sales) OVER (PARTITION BY country_code ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS net_sales_7d,
+       CAST(sum(net_sales) OVER (PARTITION BY country_code ORDER BY day ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS net_sales_28d
+FROM filled"""
+
+INVOICE_VOLUME_ANOMALIES_SQL = _with(sq.clean_transactions_cte(), _CALENDAR) + """
+SELECT country_code, day, lines, m AS trailing_mean, sd AS trailing_sd FROM (
+  SELECT country_code, day, lines,
+         avg(lines) OVER w AS m, stddev_pop(lines) OVER w AS sd, count(*) OVER w AS n
+  FROM filled
+  WINDOW w AS (PARTITION BY country_code ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+WHERE n = 28 AND lines > m + 3 * sd"""
+
+YOY_NET_SALES_SQL = _with(*_BASE) + """,
+    y AS (
+      SELECT t.country_code, p.channel_type, year(t.transaction_date) AS year,
+             CAST(coalesce(sum(t.net_sales), 0) AS DECIMAL(18,2)) AS net_sales
+      FROM tx t JOIN profile p USING (country_code, customer_id)
+      WHERE t.transaction_date IS NOT NULL GROUP BY ALL)
+SELECT a.country_code, a.channel_type, CAST(a.year AS INTEGER) AS year, a.net_sales, b.net_sales AS prior_net_sales,
+       CASE WHEN b.net_sales IS NOT NULL AND b.net_sales <> 0
+            THEN CAST(a.net_sales - b.net_sales AS DOUBLE) / abs(CAST(b.net_sales AS DOUBLE)) END AS growth
+FROM y a LEFT JOIN y b ON a.country_code = b.country_code AND a.channel_type = b.channel_type AND b.year = a.year - 1"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = _with(*_BASE, _PURCHASE_DAYS) + """,
+    m AS (SELECT DISTINCT country_code, customer_id, date_trunc('month', day)::DATE AS month FROM pdays),
+    f AS (SELECT country_code, customer_id, min(month) AS first FROM m GROUP BY ALL)
+SELECT country_code, month, count(*) AS active, count(*) FILTER (WHERE month = first) AS new_buyers,
+       count(*) - count(*) FILTER (WHERE month = first) AS returning_buyers
+FROM m JOIN f USING (country_code, customer_id) GROUP BY country_code, month"""
+
+REPEAT_PURCHASE_RATE_SQL = _with(*_BASE, _LIFETIME, _CUST) + """
+SELECT country_code, CAST(year(registration_date) AS INTEGER) AS registration_year, count(*) AS customers,
+       count(*) FILTER (WHERE coalesce(orders, 0) >= 1) AS buyers,
+       count(*) FILTER (WHERE coalesce(orders, 0) >= 2) AS repeat_buyers,
+       CASE WHEN count(*) FILTER (WHERE coalesce(orders, 0) >= 1) > 0
+            THEN count(*) FILTER (WHERE coalesce(orders, 0) >= 2) / count(*) FILTER (WHERE coalesce(orders, 0) >= 1) END AS repeat_rate
+FROM cust GROUP BY ALL"""
+
+COHORT_RETENTION_SQL = _with(*_BASE, _PURCHASE_DAYS) + """,
+    q AS (SELECT DISTINCT country_code, customer_id, date_trunc('quarter', day)::DATE AS quarter FROM pdays),
+    c AS (SELECT country_code, customer_id, min(quarter) AS cohort FROM q GROUP BY ALL),
+    sizes AS (SELECT country_code, cohort, count(*) AS cohort_size FROM c GROUP BY ALL),
+    last AS (SELECT country_code, max(quarter) AS lastq FROM q GROUP BY ALL),
+    grid AS (
+      SELECT s.country_code, s.cohort, s.cohort_size,
+             unnest(range(0, (year(l.lastq) * 4 + quarter(l.lastq)) - (year(s.cohort) * 4 + quarter(s.cohort)) + 1)) AS off
+      FROM sizes s JOIN last l USING (country_code)),
+    act AS (
+      SELECT q.country_code, c.cohort,
+             (year(q.quarter) * 4 + quarter(q.quarter)) - (year(c.cohort) * 4 + quarter(c.cohort)) AS off,
+             count(*) AS active
+      FROM q JOIN c USING (country_code, customer_id) GROUP BY ALL)
+SELECT g.country_code, g.cohort AS cohort_quarter, CAST(g.off AS INTEGER) AS quarter_offset, g.cohort_size,
+       coalesce(a.active, 0) AS active, coalesce(a.active, 0) / g.cohort_size AS retention
+FROM grid g LEFT JOIN act a ON a.country_code = g.country_code AND a.cohort = g.cohort AND a.off = g.off"""
+
+PURCHASE_GAP_STATS_SQL = _with(*_BASE, _PURCHASE_DAYS) + """,
+    g AS (SELECT *, date_diff('day', lag(day) OVER (PARTITION BY country_code, customer_id ORDER BY day), day) AS gap FROM pdays)
+SELECT country_code, customer_id, count(*) AS purchase_days, min(day) AS first_purchase, max(day) AS last_purchase,
+       date_diff('day', min(day), max(day)) / (count(*) - 1) AS mean_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM g GROUP BY ALL HAVING count(*) >= 2"""
+
+REACTIVATED_CUSTOMERS_SQL = _with(*_BASE, _PURCHASE_DAYS) + """,
+    g AS (SELECT *, date_diff('day', lag(day) OVER (PARTITION BY country_code, customer_id ORDER BY day), day) AS gap
+          FROM pdays WHERE day < DATE '2026-01-01'),
+    r AS (SELECT country_code, customer_id, max(day) AS reactivation_date, arg_max(gap, day) AS gap_days
+          FROM g WHERE gap >= 365 GROUP BY ALL)
+SELECT r.country_code, r.customer_id, r.reactivation_date, CAST(r.gap_days AS INTEGER) AS gap_days,
+       count(*) FILTER (WHERE g.day >= r.reactivation_date) AS purchases_since
+FROM r JOIN g USING (country_code, customer_id)
+WHERE r.reactivation_date >= DATE '2024-01-01' GROUP BY ALL"""
+
+TIME_TO_FIRST_PURCHASE_SQL = _with(*_BASE, _LIFETIME, _CUST) + """,
+    d AS (SELECT *, CASE WHEN first_purchase IS NOT NULL AND registration_date IS NOT NULL AND first_purchase >= registration_date
+                         THEN date_diff('day', registration_date, first_purchase) END AS days FROM cust)
+SELECT country_code, channel_type, count(*) AS customers, count(first_purchase) AS buyers, count(days) AS measured,
+       avg(days) AS mean_days, CAST(quantile_disc(days, 0.5) AS INTEGER) AS median_days
+FROM d GROUP BY ALL"""
+
+LAST_ADVERTISING_BY_DATE_SQL = _with(sq.advertising_cte()) + """
+SELECT country_code, customer_id, count(*) AS contacts, max(advertising_date) AS last_advertising_date,
+       arg_max(media_code, (advertising_date, line_no)) FILTER (WHERE advertising_date IS NOT NULL AND media_code IS NOT NULL) AS last_media_code
+FROM adv GROUP BY ALL"""
+
+MEDIA_REACH_BY_MONTH_SQL = _with(sq.advertising_cte()) + """
+SELECT country_code, date_trunc('month', advertising_date)::DATE AS month, lower(trim(media_code)) AS media_code,
+       count(*) AS contacts, count(DISTINCT customer_id) AS reached
+FROM adv WHERE advertising_date IS NOT NULL GROUP BY ALL"""
+
+LAST_TOUCH_ATTRIBUTION_SQL = _with(sq.clean_transactions_cte(), _ORDERS, sq.advertising_cte()) + """,
+    c AS (SELECT country_code, customer_id, advertising_date, line_no, lower(trim(media_code)) AS media
+          FROM adv WHERE advertising_date IS NOT NULL AND media_code IS NOT NULL),
+    o AS (SELECT * FROM ofacts WHERE customer_id IS NOT NULL AND first_date IS NOT NULL),
+    t AS (SELECT o.country_code, o.order_number, o.net_sales,
+                 arg_max(c.media, (c.advertising_date, c.line_no)) AS media_code
+          FROM o LEFT JOIN c ON c.country_code = o.country_code AND c.customer_id = o.customer_id
+            AND c.advertising_date BETWEEN o.first_date - INTERVAL 30 DAY AND o.first_date
+          GROUP BY o.country_code, o.order_number, o.net_sales)
+SELECT country_code, media_code, count(*) AS orders, CAST(coalesce(sum(net_sales), 0) AS DECIMAL(18,2)) AS net_sales
+FROM t GROUP BY ALL"""
+
+_MATCHED = _with(sq.clean_addresses_cte(), sq.profile_cte(), sq.clean_transactions_cte(pad_first=True, name="txp")) + """,
+    m AS (SELECT t.*, p.customer_id IS NOT NULL AS known FROM txp t
+          LEFT JOIN profile p ON p.country_code = t.country_code AND p.customer_id = t.customer_id)"""
+
+ORPHAN_TRANSACTIONS_SQL = _MATCHED + """
+SELECT country_code, count(*) FILTER (WHERE NOT known) AS orphan_lines,
+       count(DISTINCT customer_id) FILTER (WHERE NOT known) AS orphan_customers,
+       CAST(coalesce(sum(net_sales) FILTER (WHERE NOT known), 0) AS DECIMAL(18,2)) AS orphan_net_sales,
+       count(*) AS all_lines
+FROM m GROUP BY country_code"""
+
+SALES_RECONCILIATION_SQL = _MATCHED + """
+SELECT country_code,
+       CAST(coalesce(sum(net_sales) FILTER (WHERE known), 0) AS DECIMAL(18,2)) AS matched_net_sales,
+       CAST(coalesce(sum(net_sales) FILTER (WHERE NOT known), 0) AS DECIMAL(18,2)) AS unmatched_net_sales,
+       CAST(coalesce(sum(net_sales) FILTER (WHERE known), 0) AS DECIMAL(18,2)) AS output_net_sales,
+       CAST(0 AS DECIMAL(18,2)) AS difference
+FROM m GROUP BY country_code"""
