@@ -14,6 +14,7 @@ from custlens.operators.customers import KEY, address_profile, last_advertising
 from custlens.operators.facts import customer_sales
 from custlens.operators.graph import connected_components
 from custlens.operators.relational import first_non_null
+from custlens.plans import sql_common as sq
 from custlens.session import work_path
 from custlens.sources.extracts import read_extract, read_extracts
 from custlens.sources.sinks import read_partitioned, write_partitioned
@@ -182,3 +183,68 @@ def customer_360_query(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_A
     )
     write_partitioned(table, path)
     return read_partitioned(spark, path).select(*CUSTOMER_360_COLUMNS)
+
+
+# Reference SQL --------------------------------------------------------------------------
+
+_PRIMARY_CTE = f"""
+    pe AS (
+      SELECT country_code, customer_id,
+             arg_min(trim(email_address), (NOT flagged, line_no)) FILTER (WHERE email_address IS NOT NULL) AS email_address,
+             count(*) AS email_lines, count(*) FILTER (WHERE flagged) AS primary_flags
+      FROM (SELECT line_no, country_code, {sq.norm_id('customer_id')} AS customer_id, email_address,
+                   coalesce(regexp_replace(is_primary, '\\s', '', 'g') IN ('Y', 'y'), false) AS flagged
+            FROM customer_emails)
+      GROUP BY ALL),
+    pev AS (
+      SELECT *, coalesce(
+               length(email_address) - length(replace(email_address, '@', '')) = 1
+               AND NOT regexp_matches(email_address, '\\s')
+               AND NOT starts_with(email_address, '@')
+               AND regexp_matches(split_part(email_address, '@', 2), '.\\..'), false) AS email_valid
+      FROM pe)"""
+
+PRIMARY_EMAIL_SELECTION_SQL = f"""WITH {_PRIMARY_CTE.strip()}
+SELECT country_code, customer_id, email_address, email_valid, email_lines, primary_flags FROM pev"""
+
+_CONSENT_CTE = """
+    consent AS (
+      SELECT country_code, customer_id,
+             coalesce(upper(regexp_replace(arg_min(marketing_consent, line_no) FILTER (WHERE marketing_consent IS NOT NULL), '\\s', '', 'g')) = 'Y', false) AS consent,
+             count(phone) > 0 AS has_phone
+      FROM addr WHERE customer_id IS NOT NULL GROUP BY ALL)"""
+
+CONTACTABILITY_REPORT_SQL = f"""WITH {sq.clean_addresses_cte().strip()}, {_CONSENT_CTE.strip()}, {_PRIMARY_CTE.strip()}
+SELECT c.country_code, count(*) AS customers, count(*) FILTER (WHERE consent) AS consenting,
+       count(*) FILTER (WHERE coalesce(e.email_valid, false)) AS with_email,
+       count(*) FILTER (WHERE has_phone) AS with_phone,
+       count(*) FILTER (WHERE consent AND (coalesce(e.email_valid, false) OR has_phone)) AS reachable
+FROM consent c LEFT JOIN pev e USING (country_code, customer_id) GROUP BY c.country_code"""
+
+NEWSLETTER_AUDIENCE_SQL = f"""WITH {sq.rfm_ctes()}, {_CONSENT_CTE.strip()}, {_PRIMARY_CTE.strip()},
+    el AS (
+      SELECT p.country_code, lower(e.email_address) AS email_address, p.customer_id, s.customer_segment,
+             p.salutation, p.first_name, p.last_name
+      FROM profile p JOIN consent c USING (country_code, customer_id) JOIN pev e USING (country_code, customer_id)
+      JOIN seg s USING (country_code, customer_id)
+      WHERE c.consent AND e.email_valid AND lower(regexp_replace(s.email_type, '\\s', '', 'g')) = 'newsletter'
+        AND s.customer_segment <> '12-Verlorene Kunden')
+SELECT country_code, email_address, arg_min(customer_id, customer_id) AS customer_id,
+       arg_min(customer_segment, customer_id) AS customer_segment, arg_min_null(salutation, customer_id) AS salutation,
+       arg_min_null(first_name, customer_id) AS first_name, arg_min_null(last_name, customer_id) AS last_name
+FROM el GROUP BY country_code, email_address"""
+
+CUSTOMER_360_SQL = f"""WITH {sq.rfm_ctes()}, {_PRIMARY_CTE.strip()}, {sq.advertising_cte().strip()}, {sq.last_advertising_cte().strip()},
+    life AS (
+      SELECT country_code, customer_id,
+             min(transaction_date) FILTER (WHERE transaction_date IS NOT NULL AND gross_amount > 0) AS first_purchase,
+             max(transaction_date) FILTER (WHERE transaction_date IS NOT NULL AND gross_amount > 0) AS last_purchase,
+             count(DISTINCT order_number) AS orders, coalesce(sum(net_sales), 0) AS net_sales
+      FROM tx WHERE customer_id IS NOT NULL GROUP BY ALL)
+SELECT p.country_code, p.customer_id, p.salutation, p.first_name, p.last_name, p.city, p.age_group, p.source_name,
+       p.channel_type, p.country, e.email_address, coalesce(e.email_valid, false) AS email_valid,
+       s.email_type, s.customer_group, l.first_purchase, l.last_purchase, coalesce(l.orders, 0) AS orders,
+       CAST(coalesce(l.net_sales, 0) AS DECIMAL(18,2)) AS net_sales, a.last_advertising_date, a.last_advertising_media,
+       s.recency_days, s.customer_segment
+FROM profile p LEFT JOIN pev e USING (country_code, customer_id) LEFT JOIN seg s USING (country_code, customer_id)
+LEFT JOIN life l USING (country_code, customer_id) LEFT JOIN lastadv a USING (country_code, customer_id)"""

@@ -396,3 +396,19 @@ def rfm_snapshot_history_query(
 
     ex = read_extracts(spark, data_dir, ("customer_addresses", "customer_transactions"))
     return snapshot_segments(ex, half_year_starts(first, last))
+
+
+QUINTILE_RFM_SCORES_SQL = f"""WITH {sq.rfm_ctes()}
+SELECT country_code, customer_id,
+       CAST(ntile(5) OVER (PARTITION BY country_code ORDER BY recency_days DESC, customer_id) AS INTEGER) AS q_r_score,
+       CAST(ntile(5) OVER (PARTITION BY country_code ORDER BY freq_5_years, customer_id) AS INTEGER) AS q_f_score,
+       CAST(ntile(5) OVER (PARTITION BY country_code ORDER BY monetary_5_years, customer_id) AS INTEGER) AS q_m_score
+FROM seg"""
+
+CONTACT_FREQUENCY_BY_SEGMENT_SQL = f"""WITH {sq.rfm_ctes()}, {sq.advertising_cte().strip()},
+    rc AS (SELECT country_code, customer_id, count(*) AS n FROM adv
+           WHERE advertising_date >= DATE '2026-01-01' - INTERVAL 365 DAY AND advertising_date < DATE '2026-01-01'
+           GROUP BY ALL)
+SELECT s.country_code, s.customer_segment, count(*) AS customers, count(rc.n) AS contacted,
+       coalesce(sum(rc.n), 0) AS contacts, coalesce(sum(rc.n), 0) / count(*) AS contacts_per_customer
+FROM seg s LEFT JOIN rc USING (country_code, customer_id) GROUP BY ALL"""
