@@ -213,12 +213,21 @@ def invoice_volume_anomalies_query(
         "country_code", "day", "lines",
         F.avg(F.col("lines").cast("double")).over(w).alias("trailing_mean"),
         F.stddev_pop(F.col("lines").cast("double")).over(w).alias("trailing_sd"),
-        F.count(F.lit(1)).over(w).alias("_history"),
+        F.count(F.lit(1)).over(w).alias("_n"),
+        F.sum("lines").over(w).alias("_s"),
+        F.sum(F.col("lines") * F.col("lines")).over(w).alias("_ss"),
+    )
+    # lines > mean + k * sd, decided in exact integer arithmetic when k is an integer:
+    # n * lines - s > 0 and (n * lines - s)^2 > k^2 * (n * ss - s^2).
+    excess = F.col("_n") * F.col("lines") - F.col("_s")
+    spread = F.col("_n") * F.col("_ss") - F.col("_s") * F.col("_s")
+    if float(sigmas).is_integer():
+        above = (excess > 0) & (excess.cast("decimal(38,0)") * excess > F.lit(int(sigmas) ** 2) * spread.cast("decimal(38,0)"))
+    else:
+        above = F.col("lines") > F.col("trailing_mean") + F.lit(sigmas) * F.col("trailing_sd")
+    return scored.filter((F.col("_n") == window_days) & above).select(
+        "country_code", "day", "lines", "trailing_mean", "trailing_sd"
     )
-    return scored.filter(
-        (F.col("_history") == window_days)
-        & (F.col("lines") > F.col("trailing_mean") + F.lit(sigmas) * F.col("trailing_sd"))
-    ).select("country_code", "day", "lines", "trailing_mean", "trailing_sd")
 
 
 def yoy_net_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
