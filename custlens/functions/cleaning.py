@@ -11,8 +11,6 @@ from custlens import rules
 
 ColumnOrName = Column | str
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,12 +23,13 @@ def normalize_customer_id(c: ColumnOrName, width: int = 10) -> Column:
     ``width`` characters or longer are never cut. A leading sign stays in front of the
     zeros, as in ``-000000012``. Null stays null.
     """
-    s = F.regexp_replace(_col(c).cast("string"), r"\.0$", "")
-    sign = F.regexp_extract(s, r"^([+-]?)", 1)
-    body = F.regexp_replace(s, r"^[+-]", "")
+    raw = _col(c).cast("string")
+    s = F.when(raw.endswith(".0"), raw.substr(F.lit(1), F.length(raw) - 2)).otherwise(raw)
+    sign = F.substring(s, 1, 1)
+    signed = sign.isin("+", "-")
     padded = (
-        F.when(sign == "", F.lpad(s, width, "0"))
-        .otherwise(F.concat(sign, F.lpad(body, width - 1, "0")))
+        F.when(signed, F.concat(sign, F.lpad(s.substr(F.lit(2), F.length(s)), width - 1, "0")))
+        .otherwise(F.lpad(s, width, "0"))
     )
     return F.when(F.length(s) >= width, s).otherwise(padded)
 
@@ -49,9 +48,14 @@ def customer_id_from_reference(c: ColumnOrName, pad_first: bool = False, width:
 
 
 def valid_date(c: ColumnOrName) -> Column:
-    """The text as a DATE when it is an existing calendar date written YYYY-MM-DD, else null."""
+    """The text as a DATE when it is an existing calendar date written YYYY-MM-DD, else null.
+
+    The cast accepts looser forms (``2020-1-1``, surrounding blanks), so the date is kept
+    only when it prints back as exactly the input text; year 0 does not exist.
+    """
     s = _col(c).cast("string")
-    return F.when(s.rlike(_ISO_DATE) & ~s.startswith("0000"), s.try_cast("date"))
+    d = s.try_cast("date")
+    return F.when((F.length(s) == 10) & (d.cast("string") == s) & ~s.startswith("0000"), d)
 
 
 def net_sales(

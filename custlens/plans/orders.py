@@ -232,3 +232,20 @@ LEFT JOIN em e ON e.country_code = p.country_code AND e.customer_id = p.customer
 
 CUSTOMER_ANALYSIS_SQL = _sales_table_sql(fanout=False)
 CUSTOMER_ANALYSIS_EMAIL_FANOUT_SQL = _sales_table_sql(fanout=True)
+
+
+def sales_summary_query(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    """Distinct customers and total net sales per market of the sales table."""
+    return sales_summary(customer_analysis(read_extracts(spark, data_dir, READS), as_of))
+
+
+def sales_table_quality_query(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    """Quality report of the sales table per market: rows, nulls per required column and
+    surplus duplicate rows."""
+    return validate_output(customer_analysis(read_extracts(spark, data_dir, READS), as_of))
+
+
+SALES_SUMMARY_SQL = f"""WITH t AS ({CUSTOMER_ANALYSIS_SQL})
+SELECT country_code, count(DISTINCT customer_id) AS customers,
+       CAST(coalesce(sum(total_net_sales), 0) AS DECIMAL(18,2)) AS total_net_sales
+FROM t GROUP BY country_code"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens import rules
@@ -156,8 +156,10 @@ def rfm_segments_as_written(ex: Extracts, as_of=rules.DEFAULT_AS_OF) -> DataFram
 def segment_distribution(segments: DataFrame) -> DataFrame:
     """Customers per market and segment, largest first, with the market's customer total."""
     counts = segments.groupBy("country_code", "customer_segment").agg(F.count(F.lit(1)).alias("customers"))
-    totals = segments.groupBy("country_code").agg(F.count(F.lit(1)).alias("market_customers"))
-    return counts.join(totals, "country_code").orderBy(
+    # The market total is a window over the per-segment counts (markets x segments rows),
+    # so the segmentation itself is computed once.
+    total = F.sum("customers").over(Window.partitionBy("country_code"))
+    return counts.withColumn("market_customers", total).orderBy(
         "country_code", F.desc("customers"), "customer_segment"
     )
 
@@ -412,3 +414,14 @@ CONTACT_FREQUENCY_BY_SEGMENT_SQL = f"""WITH {sq.rfm_ctes()}, {sq.advertising_cte
 SELECT s.country_code, s.customer_segment, count(*) AS customers, count(rc.n) AS contacted,
        coalesce(sum(rc.n), 0) AS contacts, coalesce(sum(rc.n), 0) / count(*) AS contacts_per_customer
 FROM seg s LEFT JOIN rc USING (country_code, customer_id) GROUP BY ALL"""
+
+
+def segment_summary_query(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    """Customers per market and segment, largest first, with the market's customer total."""
+    return segment_distribution(rfm_analysis_as_table(spark, data_dir, as_of))
+
+
+SEGMENT_SUMMARY_SQL = f"""WITH {sq.rfm_ctes()}
+SELECT country_code, customer_segment, count(*) AS customers,
+       sum(count(*)) OVER (PARTITION BY country_code) AS market_customers
+FROM seg GROUP BY country_code, customer_segment"""

@@ -86,6 +86,14 @@ def sales_by_postal_region_query(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def customer_profile_mix_query(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    """Customers per market by decoded salutation, age band and channel of their first
+    address line."""
+    return _profile(spark, data_dir, as_of).groupBy("country_code", "salutation", "age_group", "channel_type").agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+
+
 def customer_lifetime_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per address customer: first and last purchase, orders, lines, refunds, net sales."""
     cust = _profile(spark, data_dir).select(*KEY).join(customer_sales(_tx(spark, data_dir)), KEY, "left")
@@ -707,3 +715,7 @@ SELECT country_code,
        CAST(coalesce(sum(net_sales) FILTER (WHERE known), 0) AS DECIMAL(18,2)) AS output_net_sales,
        CAST(0 AS DECIMAL(18,2)) AS difference
 FROM m GROUP BY country_code"""
+
+CUSTOMER_PROFILE_MIX_SQL = _with(sq.clean_addresses_cte(), sq.profile_cte()) + """
+SELECT country_code, salutation, age_group, channel_type, count(*) AS customers
+FROM profile GROUP BY ALL"""
