@@ -11,6 +11,8 @@ from custlens import rules
 
 ColumnOrName = Column | str
 
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -50,12 +52,11 @@ def customer_id_from_reference(c: ColumnOrName, pad_first: bool = False, width:
 def valid_date(c: ColumnOrName) -> Column:
     """The text as a DATE when it is an existing calendar date written YYYY-MM-DD, else null.
 
-    The cast accepts looser forms (``2020-1-1``, surrounding blanks), so the date is kept
-    only when it prints back as exactly the input text; year 0 does not exist.
+    The pattern fixes the layout (the cast alone accepts ``2020-1-1`` and surrounding
+    blanks); the cast rejects impossible days; year 0 does not exist.
     """
     s = _col(c).cast("string")
-    d = s.try_cast("date")
-    return F.when((F.length(s) == 10) & (d.cast("string") == s) & ~s.startswith("0000"), d)
+    return F.when(s.rlike(_ISO_DATE) & ~s.startswith("0000"), s.try_cast("date"))
 
 
 def net_sales(

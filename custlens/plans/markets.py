@@ -41,15 +41,20 @@ def check_markets(raw: dict[str, DataFrame], flows: tuple[str, ...]) -> dict[str
     Line counts per market are one small aggregate per table; their results have one
     row per market and are read on the driver.
     """
-    usable = {t: df for t, df in raw.items() if not [c for c in required_columns(t) if c not in df.columns]}
+    usable = [t for t, df in raw.items() if not [c for c in required_columns(t) if c not in df.columns]]
+    # One job lists the markets of every table: (table, market) pairs, a few rows per table.
+    pairs = [
+        raw[t].select(F.lit(t).alias("table_name"), "country_code").distinct()
+        for t in raw
+    ]
+    listing = pairs[0]
+    for p in pairs[1:]:
+        listing = listing.unionByName(p)
     present: dict[str, set[str]] = {}
-    for t, df in usable.items():
-        present[t] = {r[0] for r in df.groupBy("country_code").count().select("country_code").collect()}
-    markets = sorted(m for m in present.get("customer_addresses", set()) if m is not None)
-    if "customer_addresses" not in usable:
-        markets = sorted(
-            r[0] for r in raw["customer_addresses"].select("country_code").distinct().collect() if r[0] is not None
-        )
+    for t, m in listing.filter(F.col("country_code").isNotNull()).collect():
+        present.setdefault(t, set()).add(m)
+    markets = sorted(present.get("customer_addresses", set()))
+    present = {t: ms for t, ms in present.items() if t in usable}
     return {
         m: {f: all(m in present.get(t, set()) for t in FLOWS[f]) for f in flows}
         for m in markets

@@ -16,6 +16,8 @@ Exactly-once results come from two Spark mechanisms:
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -230,41 +232,52 @@ ON_TIME_SCHEMA = StructType([
     StructField("late_lines", LongType()), StructField("late_cents", LongType()),
     StructField("final", BooleanType()),
 ])
-_ON_TIME_STATE = StructType([
-    StructField("on_time_lines", LongType()), StructField("on_time_cents", LongType()),
-    StructField("late_lines", LongType()), StructField("late_cents", LongType()),
-    StructField("final", BooleanType()),
-])
+# Per (market, month) state: the month's day totals, as JSON text keyed by ISO day.
+_ON_TIME_STATE = StructType([StructField("days", StringType())])
 _DAY_MS = 86_400_000
 
 
 def _on_time_fn(grace_days: int):
+    def deadline_ms(day: str) -> int:
+        d = pd.Timestamp(day) + pd.Timedelta(days=grace_days + 1)
+        return int(d.timestamp() * 1000)
+
     def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        on_lines, on_cents, late_lines, late_cents, final = (
-            state.get if state.exists else (0, 0, 0, 0, False)
-        )
-        if state.hasTimedOut:
-            final = True
-        else:
+        days = json.loads(state.get[0]) if state.exists else {}
+        changed = set()
+        if not state.hasTimedOut:
             for pdf in chunks:
-                late = pdf["late"].astype(bool)
-                on_lines += int((~late).sum())
-                on_cents += int(pdf.loc[~late, "cents"].sum())
-                late_lines += int(late.sum())
-                late_cents += int(pdf.loc[late, "cents"].sum())
-            if not final:
-                deadline = pd.Timestamp(key[1]) + pd.Timedelta(days=grace_days + 1)
-                deadline_ms = int(deadline.timestamp() * 1000)
-                if deadline_ms <= state.getCurrentWatermarkMs():
-                    final = True
+                sums = pdf.groupby(["day", "late"]).agg(n=("cents", "size"), c=("cents", "sum"))
+                for (day, late), row in sums.iterrows():
+                    k = pd.Timestamp(day).date().isoformat()
+                    rec = days.setdefault(k, [0, 0, 0, 0, False])
+                    i = 2 if late else 0
+                    rec[i] += int(row["n"])
+                    rec[i + 1] += int(row["c"])
+                    changed.add(k)
+        watermark = state.getCurrentWatermarkMs()
+        pending = []
+        for k, rec in days.items():
+            if not rec[4]:
+                if deadline_ms(k) <= watermark:
+                    rec[4] = True
+                    changed.add(k)
                 else:
-                    state.setTimeoutTimestamp(deadline_ms)
-        state.update((on_lines, on_cents, late_lines, late_cents, final))
-        yield pd.DataFrame({
-            "country_code": [key[0]], "day": [key[1]], "on_time_lines": [on_lines],
-            "on_time_cents": [on_cents], "late_lines": [late_lines], "late_cents": [late_cents],
-            "final": [final],
-        })
+                    pending.append(deadline_ms(k))
+        if pending:
+            state.setTimeoutTimestamp(min(pending))
+        state.update((json.dumps(days),))
+        if changed:
+            ks = sorted(changed)
+            yield pd.DataFrame({
+                "country_code": [key[0]] * len(ks),
+                "day": [dt.date.fromisoformat(k) for k in ks],
+                "on_time_lines": [days[k][0] for k in ks],
+                "on_time_cents": [days[k][1] for k in ks],
+                "late_lines": [days[k][2] for k in ks],
+                "late_cents": [days[k][3] for k in ks],
+                "final": [days[k][4] for k in ks],
+            })
 
     return fn
 
@@ -280,9 +293,12 @@ def run_daily_net_sales_on_time(
     """Daily on-time and late net sales per market, finalising each day's on-time total.
 
     A line is on time when the date of its extraction is at most ``grace_days`` after its
-    invoice date. With the watermark on the extraction time, a day's state times out once
-    no on-time line for it can still arrive; the day's row is then marked final. Late
-    lines are also written, line by line, to the corrections output.
+    invoice date. With the watermark on the extraction time, a day is marked final once
+    no on-time line for it can still arrive. State is kept per market and month (the
+    month's day totals), which keeps the number of state-function calls per micro-batch
+    near the number of active months; an event-time timeout at the month's earliest open
+    deadline finalises days even when no new line arrives for them. Late lines are also
+    written, line by line, to the corrections output.
     """
     t = clean_transactions(lines).filter(F.col("transaction_date").isNotNull())
     late = F.to_date("extracted_at") > F.date_add("transaction_date", grace_days)
@@ -293,8 +309,9 @@ def run_daily_net_sales_on_time(
     )
     days = (
         tagged.withColumn("day", F.col("transaction_date"))
+        .withColumn("_month", F.trunc("transaction_date", "month"))
         .withWatermark("_event_time", "1 day")
-        .groupBy("country_code", "day")
+        .groupBy("country_code", "_month")
         .applyInPandasWithState(
             _on_time_fn(grace_days), ON_TIME_SCHEMA, _ON_TIME_STATE, "update", GroupStateTimeout.EventTimeTimeout
         )

@@ -67,27 +67,32 @@ class KeyedTable:
         to prune the read of the stored table to those partitions.
         """
         cols = [f.name for f in self.schema.fields]
-        updates = updates.select(*cols).withColumn(BUCKET, self.bucket())
-        touched = [tuple(r) for r in updates.select("country_code", BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = self._stored()
-        if stored is None:
-            self.create(merge(self.spark.createDataFrame([], self.schema), updates.select(*cols)))
-            return
-        cond = F.lit(False)
-        for market, b in touched:
-            cond = cond | ((F.col("country_code") == market) & (F.col(BUCKET) == b))
-        stored = stored.filter(cond).select(*cols)
-        shared_dir(self.spark)
-        merged = merge(stored, updates.select(*cols)).select(*cols, self.bucket().alias(BUCKET))
-        # The merged rows are materialised in the checkpoint folder first, because the
-        # write below replaces the very partitions they were read from. One task per
-        # (market, bucket) writes one file per partition folder.
-        merged = merged.repartition("country_code", BUCKET).checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "country_code", BUCKET
-        ).parquet(self.path)
+        # A micro-batch plan re-runs its whole lineage (state store included) for every
+        # action, so the batch is computed once and kept for the actions below.
+        updates = updates.select(*cols).withColumn(BUCKET, self.bucket()).persist()
+        try:
+            touched = [tuple(r) for r in updates.select("country_code", BUCKET).distinct().collect()]
+            if not touched:
+                return
+            stored = self._stored()
+            if stored is None:
+                self.create(merge(self.spark.createDataFrame([], self.schema), updates.select(*cols)))
+                return
+            cond = F.lit(False)
+            for market, b in touched:
+                cond = cond | ((F.col("country_code") == market) & (F.col(BUCKET) == b))
+            stored = stored.filter(cond).select(*cols)
+            shared_dir(self.spark)
+            merged = merge(stored, updates.select(*cols)).select(*cols, self.bucket().alias(BUCKET))
+            # The merged rows are materialised in the checkpoint folder first, because the
+            # write below replaces the very partitions they were read from. One task per
+            # (market, bucket) writes one file per partition folder.
+            merged = merged.repartition("country_code", BUCKET).checkpoint(eager=True)
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "country_code", BUCKET
+            ).parquet(self.path)
+        finally:
+            updates.unpersist()
 
 
 def replace_by_key(key: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
