@@ -10,20 +10,16 @@ Exactly-once results come from two Spark mechanisms:
 * stateful aggregations keep their state in the checkpointed state store and emit the
   new absolute values of the keys a batch changed; the sink replaces those keys, which
   gives the same table when a batch is retried;
-* the file sink's commit log makes appended outputs (alerts, late-line corrections)
-  appear once per batch.
+* outputs written per batch (alerts state, finalised days, marks) are keyed by the batch
+  or replace their own earlier rows, and the file sink's commit log makes appended
+  late-line corrections appear once per batch.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -164,63 +160,123 @@ def run_last_advertising(spark: SparkSession, contacts: DataFrame, table_path: s
 
 # Alerts on running totals -------------------------------------------------------------------
 
-ALERT_SCHEMA = StructType([
+ALERT_STATE_SCHEMA = StructType([
     StructField("country_code", StringType()), StructField("customer_id", StringType()),
+    StructField("prior_cents", LongType()), StructField("total_cents", LongType()),
+    StructField("last_batch", LongType()), StructField("alert_batch", LongType()),
     StructField("alert_line_no", LongType()), StructField("alert_extracted_at", TimestampNTZType()),
-    StructField("running_cents", LongType()),
+    StructField("alert_cents", LongType()),
 ])
-_ALERT_STATE = StructType([StructField("cents", LongType()), StructField("alerted", BooleanType())])
-
-
-def _alert_fn(threshold_cents: int):
-    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        cents, alerted = state.get if state.exists else (0, False)
-        pdf = pdf.sort_values(["extracted_at", "line_no"], kind="stable")
-        running = pdf["cents"].cumsum() + cents
-        if not alerted:
-            hit = running >= threshold_cents
-            if hit.any():
-                i = int(hit.to_numpy().argmax())
-                alerted = True
-                yield pd.DataFrame({
-                    "country_code": [key[0]], "customer_id": [key[1]],
-                    "alert_line_no": [int(pdf["line_no"].iloc[i])],
-                    "alert_extracted_at": [pdf["extracted_at"].iloc[i]],
-                    "running_cents": [int(running.iloc[i])],
-                })
-        state.update((int(running.iloc[-1]), alerted))
-
-    return fn
+CUSTOMER = ["country_code", "customer_id"]
+
+
+def first_crossings(lines: DataFrame, prior: DataFrame, threshold_cents: int, chunk: str = "minute") -> DataFrame:
+    """Per customer, the first line in (extracted_at, line_no) order at which
+    ``prior_cents`` plus the running sum of ``cents`` reaches ``threshold_cents``.
+
+    A segmented prefix sum that never puts one customer's lines into one task: lines
+    are cut into chunks of one customer and one ``chunk`` of extraction time; each chunk
+    is sorted on its own for its running sums, the chunk totals are summed per customer
+    in chunk order (a customer has few chunks per batch), and only the first chunk whose
+    offset plus running maximum reaches the threshold is searched for the line.
+    ``prior`` has the customer key and ``prior_cents``; customers missing from it start
+    at 0.
+    """
+    t = lines.withColumn("_chunk", F.date_trunc(chunk, "extracted_at"))
+    in_chunk = Window.partitionBy(*CUSTOMER, "_chunk").orderBy("extracted_at", "line_no").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    t = t.withColumn("_run", F.sum("cents").over(in_chunk))
+    chunks = t.groupBy(*CUSTOMER, "_chunk").agg(F.sum("cents").alias("_sum"), F.max("_run").alias("_peak"))
+    before = Window.partitionBy(*CUSTOMER).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.join(prior.select(*CUSTOMER, "prior_cents"), CUSTOMER, "left").withColumn(
+        "_offset", F.coalesce(F.col("prior_cents"), F.lit(0)) + F.coalesce(F.sum("_sum").over(before), F.lit(0))
+    )
+    first_chunk = (
+        chunks.filter(F.col("_offset") + F.col("_peak") >= threshold_cents)
+        .groupBy(*CUSTOMER)
+        .agg(F.min_by(F.struct("_chunk", "_offset"), F.col("_chunk")).alias("_c"))
+        .select(*CUSTOMER, "_c._chunk", "_c._offset")
+    )
+    hit = t.join(first_chunk, [*CUSTOMER, "_chunk"]).filter(F.col("_offset") + F.col("_run") >= threshold_cents)
+    return hit.groupBy(*CUSTOMER).agg(
+        F.min_by(
+            F.struct(
+                F.col("line_no").alias("alert_line_no"),
+                F.col("extracted_at").alias("alert_extracted_at"),
+                (F.col("_offset") + F.col("_run")).alias("alert_cents"),
+            ),
+            F.struct("extracted_at", "line_no"),
+        ).alias("_a")
+    ).select(*CUSTOMER, "_a.*")
 
 
 def run_high_value_alerts(
-    spark: SparkSession, lines: DataFrame, output_path: str, checkpoint: str, threshold=1000
-) -> str:
+    spark: SparkSession, lines: DataFrame, state_path: str, checkpoint: str, threshold=1000
+) -> KeyedTable:
     """Alert once per customer, at the first line in stream order where its running net
     sales reach ``threshold``.
 
-    Per-customer state (running total in cents and whether it alerted) lives in the state
-    store; within a micro-batch the customer's lines are ordered by (extracted_at,
-    line_no), and micro-batches follow arrival order. Alerts go to a file sink, whose
-    commit log writes each batch's alerts once, also across restarts.
+    Per-customer state (running total in cents, the total before the last batch, and the
+    alert) is a keyed table. A retried micro-batch starts again from the stored total
+    before that batch and recomputes the same alert, so an alert is recorded once per
+    customer across retries and restarts. Within a batch, lines are ordered by
+    (extracted_at, line_no); micro-batches follow arrival order.
     """
     t = clean_transactions(lines).filter(F.col("customer_id").isNotNull()).select(
         "country_code", "customer_id", "line_no", "extracted_at",
         (F.coalesce(F.col("net_sales"), F.lit(0)) * 100).cast("long").alias("cents"),
     )
     cents = int(round(float(threshold) * 100))
-    alerts = t.groupBy("country_code", "customer_id").applyInPandasWithState(
-        _alert_fn(cents), ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    _run(alerts.writeStream.format("parquet").outputMode("append").option("path", output_path), checkpoint)
-    return output_path
+    table = KeyedTable(spark, state_path, CUSTOMER, ALERT_STATE_SCHEMA)
+    merge = replace_by_key(CUSTOMER)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            sums = batch.groupBy(*CUSTOMER).agg(F.sum("cents").alias("_batch_cents"))
+            stored = table.read_keys(sums.select(*CUSTOMER))
+            bid = F.lit(batch_id).cast("long")
+            retry = F.col("last_batch") == bid
+            start = stored.select(
+                *CUSTOMER,
+                F.when(retry, F.col("prior_cents")).otherwise(F.col("total_cents")).alias("prior_cents"),
+                F.when(F.col("alert_batch") < bid, F.col("alert_line_no")).alias("_alerted_before"),
+                "alert_batch", "alert_line_no", "alert_extracted_at", "alert_cents",
+            )
+            open_customers = start.filter(F.col("_alerted_before").isNull()).select(*CUSTOMER, "prior_cents")
+            fresh = sums.join(start.select(*CUSTOMER), CUSTOMER, "left_anti").select(
+                *CUSTOMER, F.lit(0).cast("long").alias("prior_cents"))
+            candidates = batch.join(open_customers.unionByName(fresh), CUSTOMER, "left_semi")
+            alerts = first_crossings(candidates, open_customers, cents)
+            new_state = (
+                sums.join(start, CUSTOMER, "left")
+                .join(alerts.select(*CUSTOMER, *[F.col(c).alias(f"_new_{c}") for c in
+                                                  ("alert_line_no", "alert_extracted_at", "alert_cents")]),
+                      CUSTOMER, "left")
+            )
+            keep_old = F.col("_alerted_before").isNotNull()
+            new_state = new_state.select(
+                *CUSTOMER,
+                F.coalesce(F.col("prior_cents"), F.lit(0)).alias("prior_cents"),
+                (F.coalesce(F.col("prior_cents"), F.lit(0)) + F.col("_batch_cents")).alias("total_cents"),
+                bid.alias("last_batch"),
+                F.when(keep_old, F.col("alert_batch")).when(F.col("_new_alert_line_no").isNotNull(), bid).alias("alert_batch"),
+                *[F.when(keep_old, F.col(c)).otherwise(F.col(f"_new_{c}")).alias(c)
+                  for c in ("alert_line_no", "alert_extracted_at", "alert_cents")],
+            )
+            table.upsert(new_state, merge)
+        finally:
+            batch.unpersist()
+
+    _run(t.writeStream.foreachBatch(apply), checkpoint)
+    return table
 
 
-def read_alerts(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(output_path).select(
+def read_alerts(table: KeyedTable) -> DataFrame:
+    return table.read().filter(F.col("alert_line_no").isNotNull()).select(
         "country_code", "customer_id", "alert_line_no", "alert_extracted_at",
-        _money_from_cents("running_cents").alias("running_net_sales"),
+        _money_from_cents("alert_cents").alias("running_net_sales"),
     )
 
 
@@ -230,113 +286,85 @@ ON_TIME_SCHEMA = StructType([
     StructField("country_code", StringType()), StructField("day", DateType()),
     StructField("on_time_lines", LongType()), StructField("on_time_cents", LongType()),
     StructField("late_lines", LongType()), StructField("late_cents", LongType()),
-    StructField("final", BooleanType()),
 ])
-# Per (market, month) state: the month's day totals, as JSON text keyed by ISO day.
-_ON_TIME_STATE = StructType([StructField("days", StringType())])
-_DAY_MS = 86_400_000
-
-
-def _on_time_fn(grace_days: int):
-    def deadline_ms(day: str) -> int:
-        d = pd.Timestamp(day) + pd.Timedelta(days=grace_days + 1)
-        return int(d.timestamp() * 1000)
-
-    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        days = json.loads(state.get[0]) if state.exists else {}
-        changed = set()
-        if not state.hasTimedOut:
-            for pdf in chunks:
-                sums = pdf.groupby(["day", "late"]).agg(n=("cents", "size"), c=("cents", "sum"))
-                for (day, late), row in sums.iterrows():
-                    k = pd.Timestamp(day).date().isoformat()
-                    rec = days.setdefault(k, [0, 0, 0, 0, False])
-                    i = 2 if late else 0
-                    rec[i] += int(row["n"])
-                    rec[i + 1] += int(row["c"])
-                    changed.add(k)
-        watermark = state.getCurrentWatermarkMs()
-        pending = []
-        for k, rec in days.items():
-            if not rec[4]:
-                if deadline_ms(k) <= watermark:
-                    rec[4] = True
-                    changed.add(k)
-                else:
-                    pending.append(deadline_ms(k))
-        if pending:
-            state.setTimeoutTimestamp(min(pending))
-        state.update((json.dumps(days),))
-        if changed:
-            ks = sorted(changed)
-            yield pd.DataFrame({
-                "country_code": [key[0]] * len(ks),
-                "day": [dt.date.fromisoformat(k) for k in ks],
-                "on_time_lines": [days[k][0] for k in ks],
-                "on_time_cents": [days[k][1] for k in ks],
-                "late_lines": [days[k][2] for k in ks],
-                "late_cents": [days[k][3] for k in ks],
-                "final": [days[k][4] for k in ks],
-            })
-
-    return fn
+_MARK_SCHEMA = StructType([StructField("batch", LongType()), StructField("mark", TimestampNTZType())])
 
 
 def run_daily_net_sales_on_time(
     spark: SparkSession,
     lines: DataFrame,
-    table_path: str,
-    corrections_path: str,
+    root: str,
     checkpoint: str,
     grace_days: int = 7,
-) -> KeyedTable:
+) -> str:
     """Daily on-time and late net sales per market, finalising each day's on-time total.
 
     A line is on time when the date of its extraction is at most ``grace_days`` after its
-    invoice date. With the watermark on the extraction time, a day is marked final once
-    no on-time line for it can still arrive. State is kept per market and month (the
-    month's day totals), which keeps the number of state-function calls per micro-batch
-    near the number of active months; an event-time timeout at the month's earliest open
-    deadline finalises days even when no new line arrives for them. Late lines are also
-    written, line by line, to the corrections output.
+    invoice date. The day totals are a streaming aggregation (combined map-side, state in
+    the state store) whose changed rows replace the stored ones after each micro-batch.
+    The job also records the arrival high-water mark (latest extraction time seen) per
+    batch; lines arrive in extraction order, so once the mark has passed a day's deadline
+    (invoice date + ``grace_days`` + 1) no on-time line for that day can still arrive,
+    and the days passed in a batch are written to ``{root}/finalised`` under that batch.
+    Late lines are written, line by line, to ``{root}/corrections``.
     """
     t = clean_transactions(lines).filter(F.col("transaction_date").isNotNull())
     late = F.to_date("extracted_at") > F.date_add("transaction_date", grace_days)
     tagged = t.select(
-        "*", late.alias("late"),
-        (F.coalesce(F.col("net_sales"), F.lit(0)) * 100).cast("long").alias("cents"),
-        F.col("extracted_at").cast("timestamp").alias("_event_time"),
+        "*", late.alias("late"), (F.coalesce(F.col("net_sales"), F.lit(0)) * 100).cast("long").alias("cents")
     )
-    days = (
-        tagged.withColumn("day", F.col("transaction_date"))
-        .withColumn("_month", F.trunc("transaction_date", "month"))
-        .withWatermark("_event_time", "1 day")
-        .groupBy("country_code", "_month")
-        .applyInPandasWithState(
-            _on_time_fn(grace_days), ON_TIME_SCHEMA, _ON_TIME_STATE, "update", GroupStateTimeout.EventTimeTimeout
-        )
+    days = tagged.groupBy("country_code", F.col("transaction_date").alias("day")).agg(
+        F.count(F.when(~F.col("late"), 1)).alias("on_time_lines"),
+        F.coalesce(F.sum(F.when(~F.col("late"), F.col("cents"))), F.lit(0)).alias("on_time_cents"),
+        F.count(F.when(F.col("late"), 1)).alias("late_lines"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("cents"))), F.lit(0)).alias("late_cents"),
+        F.max("extracted_at").alias("_last_arrival"),
     )
-    table = KeyedTable(spark, table_path, ["country_code", "day"], ON_TIME_SCHEMA)
+    table = KeyedTable(spark, f"{root}/days", ["country_code", "day"], ON_TIME_SCHEMA)
     merge = replace_by_key(["country_code", "day"])
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(batch, merge)
+    marks_path = f"{root}/marks"
+
+    def deadline(day_col):
+        return F.date_add(day_col, grace_days + 1).cast("timestamp_ntz")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            batch_mark = batch.agg(F.max("_last_arrival")).collect()[0][0]
+            try:
+                earlier = spark.read.schema(_MARK_SCHEMA).parquet(marks_path).filter(F.col("batch") < batch_id)
+                old_mark = earlier.agg(F.max("mark")).collect()[0][0]
+            except AnalysisException:
+                old_mark = None
+            new_mark = max([m for m in (old_mark, batch_mark) if m is not None], default=None)
+            table.upsert(batch.drop("_last_arrival"), merge)
+            if new_mark is None:
+                return
+            spark.createDataFrame([(batch_id, new_mark)], _MARK_SCHEMA).write.mode("overwrite").parquet(
+                f"{marks_path}/batch_id={batch_id}")
+            passed = deadline(F.col("day")) <= F.lit(new_mark)
+            if old_mark is not None:
+                passed = passed & (deadline(F.col("day")) > F.lit(old_mark))
+            table.read().filter(passed).write.mode("overwrite").parquet(f"{root}/finalised/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     _run(days.writeStream.outputMode("update").foreachBatch(apply), f"{checkpoint}/days")
     late_lines = tagged.filter(F.col("late")).select(
         "line_no", "country_code", "invoice_number", "transaction_date", "net_sales", "extracted_at"
     )
-    _run(late_lines.writeStream.format("parquet").outputMode("append").option("path", corrections_path),
+    _run(late_lines.writeStream.format("parquet").outputMode("append").option("path", f"{root}/corrections"),
          f"{checkpoint}/corrections")
-    return table
+    return root
 
 
 def _money_from_cents(c: str):
     return (F.col(c).cast("decimal(20,0)") / 100).cast(MONEY)
 
 
-def on_time_result(table: KeyedTable) -> DataFrame:
+def on_time_result(spark: SparkSession, root: str) -> DataFrame:
     """The day table in reporting units."""
+    table = KeyedTable(spark, f"{root}/days", ["country_code", "day"], ON_TIME_SCHEMA)
     return table.read().select(
         "country_code", "day", "on_time_lines", _money_from_cents("on_time_cents").alias("on_time_net_sales"),
         "late_lines", _money_from_cents("late_cents").alias("late_net_sales"),

@@ -53,6 +53,19 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return stored.select(*[f.name for f in self.schema.fields])
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the given keys, reading only the buckets they fall into."""
+        cols = [f.name for f in self.schema.fields]
+        stored = self._stored()
+        if stored is None:
+            return self.spark.createDataFrame([], self.schema)
+        tagged = keys.select(*self.key).withColumn(BUCKET, self.bucket())
+        touched = [tuple(r) for r in tagged.select("country_code", BUCKET).distinct().collect()]
+        cond = F.lit(False)
+        for market, b in touched:
+            cond = cond | ((F.col("country_code") == market) & (F.col(BUCKET) == b))
+        return stored.filter(cond).select(*cols).join(keys.select(*self.key), self.key, "left_semi")
+
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``."""
         rows.select(*[f.name for f in self.schema.fields], self.bucket().alias(BUCKET)).repartition(
