@@ -129,3 +129,28 @@ def multi_country_run_query(
     spark: SparkSession, data_dir: str, mode: str = "complete", as_of=rules.DEFAULT_AS_OF
 ) -> DataFrame:
     return run_markets(spark, read_raw(spark, data_dir), work_path(spark, "markets"), mode, as_of)
+
+
+def _has_lines(tables: tuple[str, ...]) -> str:
+    return " AND ".join(f"country_code IN (SELECT country_code FROM {t})" for t in tables)
+
+
+MULTI_COUNTRY_RUN_SQL = f"""
+WITH m AS (SELECT DISTINCT country_code FROM customer_addresses WHERE country_code IS NOT NULL),
+flows AS (
+  SELECT country_code, 'customer_analysis' AS flow, {_has_lines(FLOWS['customer_analysis'])} AS ok FROM m
+  UNION ALL
+  SELECT country_code, 'rfm_analysis' AS flow, {_has_lines(FLOWS['rfm_analysis'])} AS ok FROM m),
+out AS (
+  SELECT country_code, 'customer_analysis' AS flow, count(*) AS rows_out, count(DISTINCT customer_id) AS customers,
+         sum(total_net_sales) AS total
+  FROM ({orders.CUSTOMER_ANALYSIS_SQL}) GROUP BY country_code
+  UNION ALL
+  SELECT country_code, 'rfm_analysis' AS flow, count(*), count(DISTINCT customer_id), sum(monetary)
+  FROM ({rfm.RFM_ANALYSIS_SQL}) GROUP BY country_code)
+SELECT f.country_code, f.flow, CASE WHEN f.ok THEN 'ok' ELSE 'failed' END AS status,
+       CASE WHEN f.ok THEN coalesce(o.rows_out, 0) ELSE 0 END AS rows_out,
+       CASE WHEN f.ok THEN coalesce(o.customers, 0) ELSE 0 END AS customers,
+       CASE WHEN f.ok THEN CAST(coalesce(o.total, 0) AS DECIMAL(18,2)) END AS total_net_sales
+FROM flows f LEFT JOIN out o USING (country_code, flow)
+"""

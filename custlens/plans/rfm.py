@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens import rules
-from custlens.functions.cleaning import normalize_customer_id
 from custlens.functions.periods import as_date, five_start, two_start
 from custlens.functions.scoring import bin_score, mf_score, rfm_segment, simple_segment, weighted
 from custlens.operators.cleaning import clean_addresses, clean_transactions, with_normalized_id
@@ -276,22 +275,23 @@ def contact_frequency_by_segment_query(spark: SparkSession, data_dir: str, as_of
 def segment_migration_query(
     spark: SparkSession, data_dir: str, as_of_from="2025-07-01", as_of_to=rules.DEFAULT_AS_OF
 ) -> DataFrame:
-    """Customers per market moving from one half-year's segment to the next."""
-    ex = read_extracts(spark, data_dir, READS)
-    before = rfm_segments(ex, as_of_from).select(*KEY, F.col("customer_segment").alias("from_segment"))
-    after = rfm_segments(ex, as_of_to).select(*KEY, F.col("customer_segment").alias("to_segment"))
+    """Customers per market moving from one half-year's segment to the next.
+
+    Both segmentations come from one pass over the invoices (one snapshot per date).
+    """
+    ex = read_extracts(spark, data_dir, ("customer_addresses", "customer_transactions"))
+    snaps = snapshot_segments(ex, [as_of_from, as_of_to]).select(*KEY, "snapshot_date", "customer_segment")
+    pivot = snaps.groupBy(*KEY).agg(
+        F.max_by("customer_segment", F.when(F.col("snapshot_date") == as_date(as_of_from), 1)).alias("from_segment"),
+        F.max_by("customer_segment", F.when(F.col("snapshot_date") == as_date(as_of_to), 1)).alias("to_segment"),
+    )
     return (
-        before.join(after, KEY)
-        .groupBy("country_code", "from_segment", "to_segment")
+        pivot.groupBy("country_code", "from_segment", "to_segment")
         .agg(F.count(F.lit(1)).alias("customers"))
         .withColumn("changed", F.col("from_segment") != F.col("to_segment"))
     )
 
 
-def _id_normalised(df: DataFrame) -> DataFrame:
-    return df.withColumn("customer_id", normalize_customer_id("customer_id"))
-
-
 # Reference SQL --------------------------------------------------------------------------
 
 RFM_CUSTOMER_METRICS_SQL = f"WITH {sq.rfm_ctes()} SELECT {sq.METRIC_COLS} FROM seg"
@@ -425,3 +425,29 @@ SEGMENT_SUMMARY_SQL = f"""WITH {sq.rfm_ctes()}
 SELECT country_code, customer_segment, count(*) AS customers,
        sum(count(*)) OVER (PARTITION BY country_code) AS market_customers
 FROM seg GROUP BY country_code, customer_segment"""
+
+
+def _segments_at(day: str) -> str:
+    d = f"DATE '{day}'"
+    return f"""(WITH {sq.rfm_ctes(as_of=d)}
+      SELECT country_code, customer_id, r_score, f_score, m_score, mf_score, customer_segment, monetary,
+             {d} AS snapshot_date FROM seg)"""
+
+
+SEGMENT_MIGRATION_SQL = f"""
+SELECT a.country_code, a.customer_segment AS from_segment, b.customer_segment AS to_segment,
+       count(*) AS customers, a.customer_segment <> b.customer_segment AS changed
+FROM {_segments_at('2025-07-01')} a JOIN {_segments_at('2026-01-01')} b USING (country_code, customer_id)
+GROUP BY ALL"""
+
+
+def _snapshot_history_sql() -> str:
+    from custlens.functions.periods import half_year_starts
+
+    parts = [f"SELECT country_code, customer_id, snapshot_date, r_score, f_score, m_score, mf_score, "
+             f"customer_segment, monetary FROM {_segments_at(d.isoformat())}"
+             for d in half_year_starts("2019-01-01", "2026-01-01")]
+    return "\nUNION ALL\n".join(parts)
+
+
+RFM_SNAPSHOT_HISTORY_SQL = _snapshot_history_sql()

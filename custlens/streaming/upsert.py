@@ -66,6 +66,12 @@ def run_sales_table_upsert(
     customers = customers_with_advertising(
         profile, last_advertising(clean_advertising(ex.table("advertising_contacts")))
     )
+    # The customers' profile and advertising do not change during the run: they are
+    # written once beside the table, and every micro-batch joins the stored copy instead
+    # of re-reading and re-aggregating the address and advertising extracts.
+    customers_path = f"{table_path}_customers"
+    customers.write.mode("overwrite").parquet(customers_path)
+    customers = spark.read.parquet(customers_path)
     initial = placeholder_rows(customers).withColumn(_LINES, F.lit(0).cast("long"))
     table = sales_table_store(spark, table_path, initial.select(*OUTPUT_COLUMNS).schema)
     if not table.exists():
