@@ -425,9 +425,11 @@ def last_touch_attribution_query(spark: SparkSession, data_dir: str, lookback_da
     """Orders and net sales per market credited to the customer's latest contact in the
     ``lookback_days`` up to the order.
 
-    The range condition becomes an equi-join: each contact day is spread over the
-    ``lookback_days + 1`` order days it can touch and reduced to the best contact per
-    (customer, day) before the join, so no customer's orders meet all its contacts.
+    An as-of join: contacts are reduced to one row per customer and contact day (the
+    latest line of the day) and orders to their distinct first days; both are unioned,
+    and a window per customer carries the last contact forward to each order day. A
+    customer has at most two rows per calendar day in that window, however many lines it
+    holds.
     """
     orders = order_facts(_tx(spark, data_dir)).filter(
         F.col("customer_id").isNotNull() & F.col("first_date").isNotNull()
@@ -435,16 +437,23 @@ def last_touch_attribution_query(spark: SparkSession, data_dir: str, lookback_da
     adv = clean_advertising(read_extract(spark, data_dir, "advertising_contacts")).filter(
         F.col("advertising_date").isNotNull() & F.col("media_code").isNotNull()
     )
-    per_day = adv.groupBy(*KEY, "advertising_date").agg(
-        F.max_by(trimmed_lower("media_code"), F.col("line_no")).alias("_media"),
-        F.max("line_no").alias("_line"),
-    )
-    covering = per_day.select(
-        *KEY, "_media", "_line", "advertising_date",
-        F.explode(F.sequence(F.col("advertising_date"), F.date_add("advertising_date", lookback_days))).alias("first_date"),
-    )
-    touch = covering.groupBy(*KEY, "first_date").agg(
-        F.max_by("_media", F.struct("advertising_date", "_line")).alias("media_code")
+    contact_days = adv.groupBy(*KEY, F.col("advertising_date").alias("day")).agg(
+        F.max_by(trimmed_lower("media_code"), F.col("line_no")).alias("_media")
+    )
+    order_days = orders.select(*KEY, F.col("first_date").alias("day")).distinct()
+    timeline = contact_days.select(*KEY, "day", "_media", F.lit(0).alias("_kind")).unionByName(
+        order_days.select(*KEY, "day", F.lit(None).cast("string").alias("_media"), F.lit(1).alias("_kind"))
+    )
+    upto = Window.partitionBy(*KEY).orderBy("day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    last_contact = F.last(F.when(F.col("_kind") == 0, F.struct("day", "_media")), ignorenulls=True).over(upto)
+    touch = (
+        timeline.withColumn("_last", last_contact)
+        .filter(F.col("_kind") == 1)
+        .select(
+            *KEY,
+            F.col("day").alias("first_date"),
+            F.when(F.col("_last.day") >= F.date_sub("day", lookback_days), F.col("_last._media")).alias("media_code"),
+        )
     )
     credited = orders.join(touch, [*KEY, "first_date"], "left")
     return credited.groupBy("country_code", "media_code").agg(
