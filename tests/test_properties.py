@@ -78,7 +78,6 @@ def test_approx_quantiles_rank_error(spark, sf01):
 
 
 def test_sampled_estimate_is_close_on_whole_data(spark, sf01):
-    est = sales_total = None
     est = {(r[0], r[1]): (r[5], r[6]) for r in estimates.sampled_net_sales_estimate_query(spark, sf01).collect()}
     con = duck(sf01)
     sales_total = {
