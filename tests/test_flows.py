@@ -171,3 +171,29 @@ def test_rfm_as_written_cuts_at_two_start(period_extracts):
     assert (one["freq_last_2_years"], one["monetary_last_2_years"]) == (1, D("200.00"))
     assert one["frequency"] == 3 and one["monetary"] == D("322.00")
     assert one["r_score"] == 1
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("fanout", [False, True])
+def test_fused_sales_table_equals_stepwise(spark, dataset, fanout):
+    import os
+
+    from conftest import data_root
+    from custlens.operators.stepwise import sales_table_stepwise
+    from custlens.sources.extracts import read_extracts
+
+    ex = read_extracts(spark, os.path.join(data_root(), dataset), orders.READS)
+    fused = orders.customer_analysis(ex, email_fanout=fanout)
+    steps = sales_table_stepwise(ex, fanout=fanout)
+    assert fused.columns == steps.columns
+    a = sorted(map(tuple, fused.collect()), key=repr)
+    b = sorted(map(tuple, steps.collect()), key=repr)
+    assert a == b
+
+
+def test_stepwise_on_small_extracts(small_extracts):
+    from custlens.operators.stepwise import sales_table_stepwise
+
+    fused = orders.customer_analysis(small_extracts, as_of="2024-06-30", email_fanout=True)
+    steps = sales_table_stepwise(small_extracts, as_of="2024-06-30", fanout=True)
+    assert sorted(map(tuple, fused.collect()), key=repr) == sorted(map(tuple, steps.collect()), key=repr)
