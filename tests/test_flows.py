@@ -197,3 +197,30 @@ def test_stepwise_on_small_extracts(small_extracts):
     fused = orders.customer_analysis(small_extracts, as_of="2024-06-30", email_fanout=True)
     steps = sales_table_stepwise(small_extracts, as_of="2024-06-30", fanout=True)
     assert sorted(map(tuple, fused.collect()), key=repr) == sorted(map(tuple, steps.collect()), key=repr)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_fused_segmentation_equals_stepwise(spark, dataset):
+    import os
+
+    from conftest import data_root
+    from custlens.functions.periods import as_date, two_start
+    from custlens.operators.stepwise import rfm_segments_stepwise
+    from custlens.sources.extracts import read_extracts
+
+    ex = read_extracts(spark, os.path.join(data_root(), dataset), rfm.READS)
+    cases = [
+        (rfm.rfm_segments(ex), rfm_segments_stepwise(ex, fanout=False)),
+        (rfm.rfm_segments_as_written(ex),
+         rfm_segments_stepwise(ex, cutoff=two_start(as_date("2026-01-01")), fanout=True)),
+    ]
+    for fused, steps in cases:
+        assert sorted(map(tuple, fused.collect()), key=repr) == sorted(map(tuple, steps.collect()), key=repr)
+
+
+def test_segmentation_stepwise_on_period_edges(period_extracts):
+    from custlens.operators.stepwise import rfm_segments_stepwise
+
+    fused = rfm.rfm_segments(period_extracts, as_of="2024-06-30")
+    steps = rfm_segments_stepwise(period_extracts, as_of="2024-06-30", fanout=False)
+    assert sorted(map(tuple, fused.collect()), key=repr) == sorted(map(tuple, steps.collect()), key=repr)
