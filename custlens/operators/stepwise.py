@@ -1,6 +1,6 @@
 """The sales table and the segmentation built step by step from line-level joins.
 
-These operators keep the meaning of each step of the original flows. Sales table: merge
+These operators keep each step of the two flows as its own frame. Sales table: merge
 the cleaned lines, roll up orders, roll up orderless lines, union both, project to the
 published columns and keep the first row per key. Segmentation: merge address,
 preference and invoice lines, compute lifetime and period metrics, attach them, score
