@@ -10,6 +10,8 @@ rewrites whole markets without duplicating rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,22 +77,35 @@ def run_markets(
     """
     flows = MODES[mode]
     status = check_markets(raw, flows)
+
+    def run_flow(flow: str, good: list[str]):
+        ex = Extracts(**{t: conform(raw[t], t) for t in FLOWS[flow]}).for_markets(good)
+        path = f"{output_root}/{flow}"
+        if flow == "customer_analysis":
+            return orders.run_customer_analysis(spark, ex, path, as_of).table, "total_net_sales"
+        return rfm.run_rfm_analysis(spark, ex, path, as_of).table, "monetary"
+
+    # The flows are independent jobs over the same inputs; submitting them together lets
+    # the scheduler fill the cluster while one of them waits on a straggling stage. A
+    # flow whose job fails marks its markets failed and leaves the other flow's output.
+    work = {f: sorted(m for m, s in status.items() if s[f]) for f in flows}
+    with ThreadPoolExecutor(max_workers=len(flows)) as pool:
+        futures = {f: pool.submit(run_flow, f, good) for f, good in work.items() if good}
     rows = []
     summaries = []
     for flow in flows:
-        good = sorted(m for m, s in status.items() if s[flow])
+        good = work[flow]
+        result = None
+        if flow in futures:
+            try:
+                result = futures[flow].result()
+            except Exception:
+                good = []
         for m, s in status.items():
-            rows.append((m, flow, "ok" if s[flow] else "failed"))
-        if not good:
+            rows.append((m, flow, "ok" if m in good else "failed"))
+        if result is None:
             continue
-        ex = Extracts(**{t: conform(raw[t], t) for t in FLOWS[flow]}).for_markets(good)
-        path = f"{output_root}/{flow}"
-        if flow == "customer_analysis":
-            stored = orders.run_customer_analysis(spark, ex, path, as_of).table
-            money = "total_net_sales"
-        else:
-            stored = rfm.run_rfm_analysis(spark, ex, path, as_of).table
-            money = "monetary"
+        stored, money = result
         summaries.append(
             stored.filter(F.col("country_code").isin(good))
             .groupBy("country_code")

@@ -279,3 +279,12 @@ def test_quarantine_partitions_every_line(spark, small, tmp_path):
     res = quality.run_transaction_quarantine(spark, tx, str(tmp_path / "q"))
     assert res.clean.count() + res.quarantine.count() == tx.count()
     assert res.clean.join(res.quarantine, "line_no").count() == 0
+
+
+def test_multi_country_run_survives_a_failing_flow(spark, small, tmp_path):
+    raw = markets.read_raw(spark, small)
+    # A made-up defect: every preference value fails when the segmentation reads it.
+    raw["email_preferences"] = raw["email_preferences"].withColumn("email_type", F.raise_error(F.lit("bad line")))
+    out = {(r[0], r[1]): r for r in markets.run_markets(spark, raw, str(tmp_path / "run")).collect()}
+    assert all(r["status"] == "failed" for (m, f), r in out.items() if f == "rfm_analysis")
+    assert any(r["status"] == "ok" and r["rows_out"] > 0 for (m, f), r in out.items() if f == "customer_analysis")
