@@ -248,3 +248,22 @@ SELECT p.country_code, p.customer_id, p.salutation, p.first_name, p.last_name, p
        s.recency_days, s.customer_segment
 FROM profile p LEFT JOIN pev e USING (country_code, customer_id) LEFT JOIN seg s USING (country_code, customer_id)
 LEFT JOIN life l USING (country_code, customer_id) LEFT JOIN lastadv a USING (country_code, customer_id)"""
+
+
+def household_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household of :func:`household_linking_query`: members, buyers, orders and
+    lifetime net sales of its customers, so linked customers can be targeted as one."""
+    from custlens.plans.sales import customer_lifetime_summary_query
+
+    members = household_linking_query(spark, data_dir)
+    life = customer_lifetime_summary_query(spark, data_dir)
+    return (
+        members.join(life, KEY, "left")
+        .groupBy("country_code", "household_id")
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            F.count(F.when(F.col("invoice_lines") > 0, 1)).alias("buyers"),
+            F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
+            F.coalesce(F.sum("net_sales"), F.lit(0)).cast("decimal(18,2)").alias("net_sales"),
+        )
+    )

@@ -288,3 +288,15 @@ def test_multi_country_run_survives_a_failing_flow(spark, small, tmp_path):
     out = {(r[0], r[1]): r for r in markets.run_markets(spark, raw, str(tmp_path / "run")).collect()}
     assert all(r["status"] == "failed" for (m, f), r in out.items() if f == "rfm_analysis")
     assert any(r["status"] == "ok" and r["rows_out"] > 0 for (m, f), r in out.items() if f == "customer_analysis")
+
+
+def test_household_summary_adds_up(spark, sf01):
+    summary = contacts.household_summary_query(spark, sf01)
+    members = contacts.household_linking_query(spark, sf01)
+    life = sales.customer_lifetime_summary_query(spark, sf01)
+    assert summary.count() == members.select("country_code", "household_id").distinct().count()
+    assert summary.agg(F.sum("members")).collect()[0][0] == members.count()
+    assert summary.agg(F.sum("net_sales")).collect()[0][0] == life.agg(F.sum("net_sales")).collect()[0][0]
+    sizes = {(r[0], r[1]): r[3] for r in members.collect()}
+    for r in summary.collect():
+        assert sizes[(r["country_code"], r["household_id"])] == r["members"]
