@@ -1,19 +1,15 @@
-"""Connected components of a bipartite graph of entities and shared attributes.
+"""Connected components in a number of rounds that grows with the logarithm of the graph.
 
-Entities (customers) are linked when they share an attribute value (a phone number, an
-email address). Instead of emitting every pair of entities that share a value, which is
-quadratic in the size of a shared value's group, each value becomes a vertex of its own
-and the graph is entity–value edges. Components are then found by min-label propagation
-over these edges:
+Each round contracts the graph. Every vertex draws a pseudo-random priority and moves to
+the vertex of lowest priority among itself and its neighbours; edges whose ends moved to
+the same vertex disappear. On average the vertices left shrink by a constant factor
+whatever the shape of the graph, so a chain of a million links takes a few more rounds
+than a chain of ten. The moves of all rounds are then followed back to label every vertex.
 
-* every value takes the smallest label of its entities,
-* every entity takes the smallest label of its values,
-
-repeated until no label changes. Each step is two hash aggregates, which combine
-map-side, so a value shared by very many entities costs one partial row per task. The
-labels are checkpointed to the session's checkpoint folder every round, which keeps the
-plan lineage short and lets a lost executor's work be re-read instead of recomputed; a
-round that changes nothing ends the loop.
+Moves and remaining edges are checkpointed to the session's shared folder once per round:
+a lost executor costs a re-read, and plans do not grow. The minimum over neighbours is a
+hash aggregate with map-side combine, and the joins that relabel edges are plain
+equi-joins which adaptive execution splits when one vertex has very many edges.
 """
 
 from __future__ import annotations
@@ -24,43 +20,65 @@ from pyspark.sql import functions as F
 from custlens.session import shared_dir
 
 
-def connected_components(
-    edges: DataFrame,
-    entities: DataFrame,
-    group: list[str],
-    entity: str = "entity",
-    value: str = "value",
-    max_rounds: int = 100,
-) -> DataFrame:
-    """Label every entity with the smallest entity id of its component.
+def component_roots(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``vertex`` and ``root`` for every vertex of an undirected graph given as edges.
 
-    ``edges`` has the ``group`` columns (components never cross groups), ``entity`` and
-    ``value``; ``entities`` lists every entity (with the ``group`` columns), so that
-    entities without edges form components of one. Returns ``group``, ``entity`` and
-    ``component``.
+    Two vertices have the same ``root`` exactly when a path joins them; which vertex of a
+    component is its root is arbitrary. Edges with a null end are ignored, a vertex with
+    only a loop is its own root, and repeated edges are allowed.
     """
     shared_dir(edges.sparkSession)
-    e = edges.select(*group, entity, value).distinct()
-    labels = entities.select(*group, entity).distinct().withColumn("component", F.col(entity))
-    for _ in range(max_rounds):
-        value_label = (
-            e.join(labels, [*group, entity])
-            .groupBy(*group, value)
-            .agg(F.min("component").alias("_vlabel"))
+    edges = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a is not null and b is not null")
+    left = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    moves: list[DataFrame] = []
+    while not moves or not left.isEmpty():
+        both = left.select(F.col("a").alias("vertex"), F.explode(F.array("a", "b")).alias("near")).unionAll(
+            left.select(F.col("b").alias("vertex"), F.explode(F.array("a", "b")).alias("near"))
         )
-        proposed = (
-            e.join(value_label, [*group, value])
-            .groupBy(*group, entity)
-            .agg(F.min("_vlabel").alias("_proposed"))
+        priority = F.struct(F.xxhash64(F.lit(len(moves)), "near"), F.col("near"))
+        move = both.groupBy("vertex").agg(F.min(priority).getField("near").alias("to")).checkpoint()
+        moves.append(move)
+        left = (
+            left.join(move.select(F.col("vertex").alias("a"), F.col("to").alias("ta")), "a")
+            .join(move.select(F.col("vertex").alias("b"), F.col("to").alias("tb")), "b")
+            .filter("ta <> tb")
+            .select(F.least("ta", "tb").alias("a"), F.greatest("ta", "tb").alias("b"))
+            .distinct()
+            .checkpoint()
         )
-        updated = (
-            labels.join(proposed, [*group, entity], "left")
-            .select(*group, entity, F.least("component", F.coalesce("_proposed", "component")).alias("component"),
-                    (F.col("_proposed") < F.col("component")).alias("_changed"))
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.select(*group, entity, "component")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    roots = moves.pop().withColumnRenamed("to", "root")
+    while moves:
+        later = roots.select(F.col("vertex").alias("to"), "root")
+        roots = moves.pop().join(later, "to", "left").select("vertex", F.coalesce("root", "to").alias("root"))
+    return roots
+
+
+def smallest_in_component(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``vertex`` and ``component``: the smallest vertex that a path leads to."""
+    roots = component_roots(edges, a, b).checkpoint()
+    smallest = roots.groupBy("root").agg(F.min("vertex").alias("component"))
+    return roots.join(smallest, "root").select("vertex", "component")
+
+
+def connected_components(
+    edges: DataFrame, entities: DataFrame, group: list[str], entity: str = "entity", value: str = "value"
+) -> DataFrame:
+    """Label every entity with the smallest entity id of its component.
+
+    Entities are linked when they share an attribute value. A value is a vertex of its
+    own, so a value shared by n entities costs n edges instead of n² pairs. ``edges`` has
+    the ``group`` columns (components never cross groups), ``entity`` and ``value``;
+    ``entities`` lists every entity (with the ``group`` columns), so that entities without
+    edges form components of one. Returns ``group``, ``entity`` and ``component``.
+    """
+    none = F.lit(None).cast(edges.schema[value].dataType)
+    as_entity = F.struct(*group, F.col(entity).alias("entity"), none.alias("value"))
+    no_entity = F.lit(None).cast(edges.schema[entity].dataType)
+    as_value = F.struct(*group, no_entity.alias("entity"), F.col(value).alias("value"))
+    roots = component_roots(edges.select(as_entity.alias("a"), as_value.alias("b"))).filter("vertex.entity is not null")
+    roots = roots.select(*[F.col(f"vertex.{g}").alias(g) for g in group], F.col("vertex.entity").alias(entity), "root")
+    roots = roots.checkpoint()
+    smallest = roots.groupBy("root").agg(F.min(entity).alias("component"))
+    found = roots.join(smallest, "root").select(*group, entity, "component")
+    every = entities.select(*group, entity).distinct()
+    return every.join(found, [*group, entity], "left").withColumn("component", F.coalesce("component", entity))

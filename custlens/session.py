@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. AQE coalesces small shuffle partitions, splits skewed
 # join partitions and turns joins into broadcasts only when a side's runtime size is
@@ -52,6 +52,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "custlens", *parts, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that later steps share
+    the rows instead of computing them again and survive the loss of an executor."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> None:
     """Set ``default`` as the checkpoint folder only when the session names none."""
     if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():

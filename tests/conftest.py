@@ -5,10 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from custlens.session import configure, ensure_checkpoint_dir
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from paths import data_root
 
 
 @pytest.fixture(scope="session")

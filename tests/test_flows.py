@@ -178,7 +178,7 @@ def test_rfm_as_written_cuts_at_two_start(period_extracts):
 def test_fused_sales_table_equals_stepwise(spark, dataset, fanout):
     import os
 
-    from conftest import data_root
+    from paths import data_root
     from custlens.operators.stepwise import sales_table_stepwise
     from custlens.sources.extracts import read_extracts
 
@@ -203,7 +203,7 @@ def test_stepwise_on_small_extracts(small_extracts):
 def test_fused_segmentation_equals_stepwise(spark, dataset):
     import os
 
-    from conftest import data_root
+    from paths import data_root
     from custlens.functions.periods import as_date, two_start
     from custlens.operators.stepwise import rfm_segments_stepwise
     from custlens.sources.extracts import read_extracts

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from custlens.operators.graph import connected_components
+from custlens.operators.graph import connected_components, smallest_in_component
 from custlens.operators.ranking import positions, tile
 from custlens.operators.relational import keep_first, keep_last
 
@@ -66,6 +66,19 @@ def test_connected_components_match_union_find(spark):
     assert got["e999"] == "e999" and got["e902"] == "e900"
 
 
+def test_long_chain_is_one_component(spark):
+    links = [("m", f"e{i:03d}", f"v{j}") for i in range(300) for j in (i, i + 1)]
+    edges = spark.createDataFrame(links, "g string, entity string, value string")
+    got = connected_components(edges, edges.select("g", "entity"), ["g"]).collect()
+    assert len(got) == 300 and {r["component"] for r in got} == {"e000"}
+
+
+def test_components_without_edges_loops_and_nulls(spark):
+    edges = spark.createDataFrame([(1, None), (None, 2), (5, 5), (7, 6), (7, 8), (7, 8)], "a long, b long")
+    assert {tuple(r) for r in smallest_in_component(edges).collect()} == {(5, 5), (6, 6), (7, 6), (8, 6)}
+    assert smallest_in_component(edges.limit(0)).count() == 0
+
+
 def test_keep_first_and_last(spark):
     rows = [("a", 3, "x"), ("a", 1, None), ("a", 2, "y"), (None, 5, "n1"), (None, 4, "n2"), ("b", 1, "z")]
     df = spark.createDataFrame(rows, "k string, line_no long, v string")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from paths import data_root
 from sqlcheck import duck
 
 from custlens.plans import contacts, estimates, markets, models, orders, quality, rfm, sales
