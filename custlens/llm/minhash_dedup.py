@@ -129,7 +129,7 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, k: int, percent: int)
 
     ``clusters`` has ``doc_id``, ``n_shingles`` and ``cluster``.
     """
-    clusters = clusters.checkpoint()
+    clusters = stored(clusters, "clusters")
     sizes = clusters.groupBy("cluster").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.sum("n_shingles").alias("work")
     )
@@ -191,7 +191,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     # A copy hangs on its group's first document; only an id with several texts links groups.
     several = sketches.groupBy("doc_id").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).filter("low <> high")
     several = sketches.join(several, "doc_id", "left_semi").join(alike, "digest").select("doc_id", "first")
-    found = smallest_in_component(links.unionAll(several)).checkpoint()
+    found = smallest_in_component(links.unionAll(several))
     first = F.when(F.col("n_shingles") > 0, F.col("first"))
     out = sketches.join(alike, "digest", "left").select("doc_id", "n_shingles", first.alias("vertex"))
     out = out.join(found, "vertex", "left")
