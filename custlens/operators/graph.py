@@ -1,13 +1,14 @@
 """Connected components in a number of rounds that grows with the logarithm of the graph.
 
-Each round contracts the graph. Every vertex draws a pseudo-random priority and moves to
-the vertex of lowest priority among itself and its neighbours; edges whose ends moved to
-the same vertex disappear. On average the vertices left shrink by a constant factor
-whatever the shape of the graph, so a chain of a million links takes a few more rounds
-than a chain of ten. The moves of all rounds are then followed back to label every vertex.
+Each round contracts the graph. Every vertex has a pseudo-random priority and moves to the
+vertex of lowest priority among itself and its neighbours; edges whose ends moved to the
+same vertex disappear. On average the vertices left shrink by a constant factor whatever
+the order of the ids, so a chain of a million links takes a few more rounds than a chain of
+ten, and a star takes two. The moves of all rounds are then followed back to label every
+vertex.
 
-Moves and remaining edges are checkpointed to the session's shared folder once per round:
-a lost executor costs a re-read, and plans do not grow. The minimum over neighbours is a
+Moves and remaining edges are written to the session's shared folder once per round: a
+lost executor costs a re-read, and neither plans nor their size estimates grow. The minimum over neighbours is a
 hash aggregate with map-side combine, and the joins that relabel edges are plain
 equi-joins which adaptive execution splits when one vertex has very many edges.
 """
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlens.session import shared_dir
+from custlens.session import stored
 
 
 def component_roots(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -27,24 +28,23 @@ def component_roots(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     component is its root is arbitrary. Edges with a null end are ignored, a vertex with
     only a loop is its own root, and repeated edges are allowed.
     """
-    shared_dir(edges.sparkSession)
     edges = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a is not null and b is not null")
-    left = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    left = stored(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
     moves: list[DataFrame] = []
     while not moves or not left.isEmpty():
         both = left.select(F.col("a").alias("vertex"), F.explode(F.array("a", "b")).alias("near")).unionAll(
             left.select(F.col("b").alias("vertex"), F.explode(F.array("a", "b")).alias("near"))
         )
-        priority = F.struct(F.xxhash64(F.lit(len(moves)), "near"), F.col("near"))
-        move = both.groupBy("vertex").agg(F.min(priority).getField("near").alias("to")).checkpoint()
+        priority = F.struct(F.xxhash64("near"), F.col("near"))
+        move = stored(both.groupBy("vertex").agg(F.min(priority).getField("near").alias("to")), "moves")
         moves.append(move)
-        left = (
+        left = stored(
             left.join(move.select(F.col("vertex").alias("a"), F.col("to").alias("ta")), "a")
             .join(move.select(F.col("vertex").alias("b"), F.col("to").alias("tb")), "b")
             .filter("ta <> tb")
             .select(F.least("ta", "tb").alias("a"), F.greatest("ta", "tb").alias("b"))
-            .distinct()
-            .checkpoint()
+            .distinct(),
+            "edges",
         )
     roots = moves.pop().withColumnRenamed("to", "root")
     while moves:
@@ -55,7 +55,7 @@ def component_roots(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
 
 def smallest_in_component(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``vertex`` and ``component``: the smallest vertex that a path leads to."""
-    roots = component_roots(edges, a, b).checkpoint()
+    roots = stored(component_roots(edges, a, b), "roots")
     smallest = roots.groupBy("root").agg(F.min("vertex").alias("component"))
     return roots.join(smallest, "root").select("vertex", "component")
 
@@ -77,7 +77,7 @@ def connected_components(
     as_value = F.struct(*group, no_entity.alias("entity"), F.col(value).alias("value"))
     roots = component_roots(edges.select(as_entity.alias("a"), as_value.alias("b"))).filter("vertex.entity is not null")
     roots = roots.select(*[F.col(f"vertex.{g}").alias(g) for g in group], F.col("vertex.entity").alias(entity), "root")
-    roots = roots.checkpoint()
+    roots = stored(roots, "roots")
     smallest = roots.groupBy("root").agg(F.min(entity).alias("component"))
     found = roots.join(smallest, "root").select(*group, entity, "component")
     every = entities.select(*group, entity).distinct()
