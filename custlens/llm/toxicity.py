@@ -104,7 +104,7 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
     return rows.drop("features", "words")
 
 
-def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.35) -> DataFrame:
     """Toxicity of all documents, learned from the labelled ones: quality first, then
     toxicity with the quality's probability."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
