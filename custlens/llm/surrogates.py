@@ -35,15 +35,18 @@ SCRIPTS = {
     "greek": ("βγδζκλμνπρστ", "αειου", "α"),
 }
 NAME = r"[^\W\d_]+(?:[-’'][^\W\d_]+)*"
-ENTITY = re.compile(
-    r"(?<![\w.+-])(?P<email>[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+)"
-    r"|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
+EMAIL = re.compile(r"(?<![\w.+-])(?P<email>[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+)")
+NUMBER = re.compile(
+    r"(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
     r"|(?<![\w+])(?P<account>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
     r"|(?<![\w+])(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?!\w)"
     r"|(?<![\w+])(?P<phone>(?:\+\d{1,3}[ -]?)?(?:\(\d{1,5}\)|\d{2,5})(?:[ ./-]?\d{2,5}){2,4})(?!\w)"
-    r"|\b(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s*[:=]\s*[\"']?(?P<secret>[\w+/=.-]{8,})"
-    rf"|\b(?P<title>{TITLES})\b\.?\s+(?P<name>(?!(?:{TITLES})\b){NAME}(?: {NAME})?)"
 )
+SECRET = re.compile(
+    r"\b(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s*[:=]\s*[\"']?(?P<secret>[\w+/=.-]{8,})"
+)
+PERSON = re.compile(rf"\b(?P<title>{TITLES})\b\.?\s+(?P<name>(?!(?:{TITLES})\b){NAME}(?: {NAME})?)")
+DIGIT = re.compile(r"\d")
 FOUND = "kind string, value string"
 
 
@@ -55,17 +58,21 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     are the same person's name.
     """
     found, names = [], {}
-    for m in ENTITY.finditer(text):
+    # Most texts lack what an entity of a kind must hold, which is quick to see.
+    searched = [EMAIL] * ("@" in text) + [SECRET] * ("=" in text or ":" in text) + [NUMBER] * bool(DIGIT.search(text))
+    for m in (m for pattern in searched for m in pattern.finditer(text)):
         kind = m.lastgroup
-        if kind == "name":
-            parts = [p for p in m["name"].split(" ") if p[0].isupper()]
-            gender = "woman" if m["title"] in FEMALE else "man"
-            names |= dict(zip(parts[-1:], ["family"])) | dict(zip(parts[:-1], [gender]))
+        start, end = m.span(kind)
+        if any(a < end and start < b for a, b, *_ in found):
             continue
         value = m[kind]
         if kind in ("phone", "card", "account"):
             value = re.sub(r"[\W_]", "", value)
-        found.append((*m.span(kind), kind, value.lower() if kind == "email" else value))
+        found.append((start, end, kind, value.lower() if kind == "email" else value))
+    for m in PERSON.finditer(text) if any(t in text for t in FEMALE + MALE) else ():
+        parts = [p for p in m["name"].split(" ") if p[0].isupper()]
+        gender = "woman" if m["title"] in FEMALE else "man"
+        names |= dict.fromkeys(parts[-1:], "family") | dict.fromkeys(parts[:-1], gender)
     if names:
         taken = [(a, b) for a, b, *_ in found]
         for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})\b", text):
