@@ -110,7 +110,8 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "email":
         local, domain = value.split("@", 1)
         host = hashlib.blake2b(domain.encode("utf-8", "replace"), key=key, digest_size=5).hexdigest()
-        return "".join(letter(c) if c.isalnum() else c for c in local) + f"@{host}.example"
+        # Short names at one host are few, so later attempts make them longer.
+        return "".join(letter(c) if c.isalnum() else c for c in local + "a" * (attempt // 4)) + f"@{host}.example"
     kept = 4 if kind == "account" else 1 if kind in ("phone", "card") else 0
     return value[:kept] + "".join(letter(c) if c.isalnum() else c for c in value[kept:])
 

@@ -58,7 +58,8 @@ def token_counts(docs: DataFrame, definition: str, cache: str, limit: int = 512)
     # One document per digest brings the text; the hint spares the texts a sort.
     chosen = misses.select(F.col("digest").alias("wanted"), F.col("doc_id").alias("chosen")).hint("shuffle_hash")
     first = texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")) & (F.col("digest") == F.col("wanted")), "left_semi")
-    counted = encode_counts(first, definition).withColumn("tokenizer", F.lit(version))
+    # A row repeated in full, id and text, brings its text twice.
+    counted = encode_counts(first, definition).dropDuplicates(["digest"]).withColumn("tokenizer", F.lit(version))
     counted.select("tokenizer", "digest", "n_tokens").write.mode("append").parquet(cache)
     sizes = texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
     counts = sizes.join(cached_counts(spark, cache, version), "digest")
