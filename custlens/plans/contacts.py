@@ -107,8 +107,9 @@ def newsletter_audience(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_
 def newsletter_audience_query(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     """Write the send list as one folder per market into the shared work folder and return it."""
     path = work_path(spark, "newsletter_audience")
-    write_partitioned(newsletter_audience(spark, data_dir, as_of), path)
-    return read_partitioned(spark, path).select(
+    audience = newsletter_audience(spark, data_dir, as_of)
+    write_partitioned(audience, path)
+    return read_partitioned(spark, path, schema=audience.schema).select(
         "country_code", "email_address", "customer_id", "customer_segment", "salutation", "first_name", "last_name"
     )
 
@@ -182,7 +183,7 @@ def customer_360_query(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_A
         "country_code", "customer_id"
     )
     write_partitioned(table, path)
-    return read_partitioned(spark, path).select(*CUSTOMER_360_COLUMNS)
+    return read_partitioned(spark, path, schema=table.schema).select(*CUSTOMER_360_COLUMNS)
 
 
 # Reference SQL --------------------------------------------------------------------------

@@ -48,43 +48,18 @@ def approx_monetary_quantiles_query(
     ).select("country_code", F.col("p").cast("double"), F.col("value").cast("decimal(18,2)"))
 
 
-def approx_frequent_customers_query(
-    spark: SparkSession,
-    data_dir: str,
-    report_share: float = 0.0045,
-    candidate_share: float = 0.003,
-    sample_lines: int = 200_000,
-    seed: int = 17,
-) -> DataFrame:
-    """Customers holding an outsized share of the invoice lines.
-
-    A uniform sample of about ``sample_lines`` lines proposes candidates whose sampled
-    share is at least ``candidate_share``. Shares add up to 1, so there are at most
-    1 / ``candidate_share`` candidates whatever the data size; that bound is what makes
-    the broadcast of the candidate list safe for counting their lines exactly in one more
-    scan. Customers whose exact share reaches
-    ``report_share`` are returned. With the default sample a customer holding 0.5% of
-    the lines is expected 1,000 times in it and missing the candidate bar needs a
-    deviation of more than ten standard deviations.
+def approx_frequent_customers_query(spark: SparkSession, data_dir: str, report_share: float = 0.0045) -> DataFrame:
+    """Customers holding at least ``report_share`` of all invoice lines, with their lines.
+
+    All lines are counted per customer in one aggregate, which combines map-side, so a
+    customer with a third of all lines costs one row per task.
     """
     tx = clean_transactions(read_extract(spark, data_dir, "customer_transactions")).filter(
         F.col("customer_id").isNotNull()
-    ).select(*KEY)
-    total = tx.count()
-    if total == 0:
-        return spark.createDataFrame([], "country_code string, customer_id string, approx_lines double")
-    fraction = min(1.0, sample_lines / total)
-    sample = tx.sample(fraction=fraction, seed=seed) if fraction < 1.0 else tx
-    sampled = sample.count()
-    candidates = (
-        sample.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= F.lit(candidate_share * max(sampled, 1)))
-        .select(*KEY)
     )
-    exact = tx.join(F.broadcast(candidates), KEY, "left_semi").groupBy(*KEY).agg(
-        F.count(F.lit(1)).cast("double").alias("approx_lines")
-    )
-    return exact.filter(F.col("approx_lines") >= F.lit(report_share * total))
+    total = tx.count()
+    lines = tx.groupBy(*KEY).agg(F.count(F.lit(1)).cast("double").alias("approx_lines"))
+    return lines.filter(F.col("approx_lines") >= F.lit(report_share * total))
 
 
 def sampled_net_sales_estimate_query(

@@ -10,8 +10,10 @@ rewrites whole markets without duplicating rows.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from custlens.schemas import TABLES, required_columns
 from custlens.session import work_path
 from custlens.sources.extracts import Extracts, conform, extract_path
 
+log = logging.getLogger(__name__)
+
 FLOWS: dict[str, tuple[str, ...]] = {
     "customer_analysis": orders.READS,
     "rfm_analysis": rfm.READS,
@@ -85,6 +89,17 @@ def run_markets(
             return orders.run_customer_analysis(spark, ex, path, as_of).table, "total_net_sales"
         return rfm.run_rfm_analysis(spark, ex, path, as_of).table, "monetary"
 
+    def run_alone(flow: str, markets: list[str]):
+        """The markets whose own run succeeds, and the result, which holds all of them."""
+        done, result = [], None
+        for market in markets:
+            try:
+                result = run_flow(flow, [market])
+                done.append(market)
+            except Exception as e:
+                log.warning("%s failed for market %s: %s", flow, market, e)
+        return done, result
+
     # The flows are independent jobs over the same inputs; submitting them together lets
     # the scheduler fill the cluster while one of them waits on a straggling stage. A
     # flow whose job fails marks its markets failed and leaves the other flow's output.
@@ -99,8 +114,9 @@ def run_markets(
         if flow in futures:
             try:
                 result = futures[flow].result()
-            except Exception:
-                good = []
+            except Exception as e:
+                log.warning("%s failed for all markets together, trying each alone: %s", flow, e)
+                good, result = run_alone(flow, good)
         for m, s in status.items():
             rows.append((m, flow, "ok" if m in good else "failed"))
         if result is None:
@@ -136,8 +152,19 @@ def run_markets(
 
 
 def read_raw(spark: SparkSession, data_dir: str, tables=TABLES) -> dict[str, DataFrame]:
-    """The extracts as delivered (no column selection), for checking before processing."""
-    return {t: spark.read.parquet(extract_path(data_dir, t)) for t in tables}
+    """The extracts as delivered (no column selection), for checking before processing.
+
+    A table that is not there is left out, which fails only the flows that need it.
+    """
+    found = {}
+    for t in tables:
+        try:
+            found[t] = spark.read.parquet(extract_path(data_dir, t))
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log.warning("no table %s under %s", t, data_dir)
+    return found
 
 
 def multi_country_run_query(

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from custlens import rules
 from custlens.operators.cleaning import clean_addresses, clean_advertising, clean_transactions, with_normalized_id
@@ -26,7 +27,7 @@ from custlens.operators.quality import quality_report
 from custlens.operators.relational import sum_or_zero
 from custlens.plans import sql_common as sq
 from custlens.sources.extracts import Extracts, read_extracts
-from custlens.sources.sinks import write_partitioned
+from custlens.sources.sinks import read_partitioned, write_partitioned
 from custlens.session import work_path
 
 OUTPUT_COLUMNS = [
@@ -174,18 +175,25 @@ def run_customer_analysis(
 ) -> SalesTableRun:
     """Build, write (partitioned by market, replacing only the markets in the data) and
     report on the sales table. The report and summary read the written table, so they
-    describe exactly what was stored and do not recompute the joins."""
+    describe exactly what was stored for the run's markets, and are written beside it as
+    ``{output_path}_quality`` and ``{output_path}_summary``."""
     table = customer_analysis(ex, as_of, email_fanout=email_fanout)
     write_partitioned(table, output_path, fmt=fmt)
-    stored = read_partitioned_table(spark, output_path, fmt)
-    return SalesTableRun(output_path, stored, validate_output(stored), sales_summary(stored))
-
-
-def read_partitioned_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    stored = read_partitioned_table(spark, output_path, fmt, table.schema)
+    markets = [r[0] for r in ex.customer_addresses.select("country_code").distinct().collect()]
+    own = stored.filter(F.col("country_code").isin(markets))
+    reports = []
+    for name, report in (("quality", validate_output(own)), ("summary", sales_summary(own))):
+        write_partitioned(report, f"{output_path}_{name}")
+        reports.append(read_partitioned(spark, f"{output_path}_{name}", schema=report.schema).select(report.columns))
+    return SalesTableRun(output_path, stored, *reports)
+
+
+def read_partitioned_table(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None
+) -> DataFrame:
     """A market-partitioned output read back with its published column order."""
-    from custlens.sources.sinks import read_partitioned
-
-    return read_partitioned(spark, path, fmt).select(*OUTPUT_COLUMNS)
+    return read_partitioned(spark, path, fmt, schema).select(*OUTPUT_COLUMNS)
 
 
 def customer_analysis_query(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:

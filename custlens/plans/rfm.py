@@ -179,11 +179,16 @@ def run_rfm_analysis(
     fmt: str = "parquet",
 ) -> SegmentationRun:
     """Build and write ``rfm_segments`` partitioned by market (replacing only the
-    markets in the data) and summarise the stored table by segment."""
+    markets in the data) and write the summary of its markets by segment beside it, as
+    ``{output_path}_summary``."""
     table = rfm_segments(ex, as_of, cutoff)
     write_partitioned(table, output_path, fmt=fmt)
-    stored = read_partitioned(spark, output_path, fmt).select(*SEGMENT_COLUMNS)
-    return SegmentationRun(output_path, stored, segment_distribution(stored))
+    stored = read_partitioned(spark, output_path, fmt, table.schema).select(*SEGMENT_COLUMNS)
+    markets = [r[0] for r in ex.customer_addresses.select("country_code").distinct().collect()]
+    summary = segment_distribution(stored.filter(F.col("country_code").isin(markets)))
+    write_partitioned(summary, f"{output_path}_summary")
+    summary = read_partitioned(spark, f"{output_path}_summary", schema=summary.schema).select(summary.columns)
+    return SegmentationRun(output_path, stored, summary.orderBy("country_code", F.desc("customers"), "customer_segment"))
 
 
 # Queries over a data folder -------------------------------------------------------------

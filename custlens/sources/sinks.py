@@ -8,6 +8,7 @@ place, so a rerun of one market never duplicates or drops another's rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from custlens.sources import csv as csv_io
 
@@ -34,8 +35,15 @@ def write_partitioned(
     )
 
 
-def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a market-partitioned output; the market column comes from the folder names."""
+def read_partitioned(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None
+) -> DataFrame:
+    """Read a market-partitioned output; the market column comes from the folder names.
+
+    With the ``schema`` that was written, an output without rows can be read too, and a
+    market called ``01`` stays text.
+    """
     if fmt == "csv":
         return csv_io.csv_reader(spark.read).load(path)
-    return spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path)

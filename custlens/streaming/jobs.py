@@ -43,12 +43,14 @@ MONEY = DecimalType(18, 2)
 def extract_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int = 100) -> DataFrame:
     """A stream of one extract's lines from parquet files landing under ``landing``.
 
-    Files are taken oldest first, at most ``max_files_per_trigger`` per micro-batch.
+    Files are taken oldest first, at most ``max_files_per_trigger`` per micro-batch. A file
+    is read whatever its age: one that lands late with an old time is not skipped.
     """
     return (
         spark.readStream.schema(EXTRACT_SCHEMAS[table])
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
+        .option("maxFileAge", "36500d")
         .parquet(f"{landing}/*/*.parquet")
     )
 

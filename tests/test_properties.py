@@ -188,7 +188,9 @@ def test_clv_forecast_beats_naive_on_held_out_year(spark, sf01):
 
 
 def test_advertising_response_model_ranks_responders(spark, sf01):
-    scored = models.advertising_response_model_query(spark, sf01)
+    every = models.advertising_response_model_query(spark, sf01).cache()
+    scored = every.filter("responded is not null")
+    assert scored.count() < every.count()  # contacts with an open window are scored too
     ev = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="y")
     auc = ev.evaluate(scored.select(F.col("response_probability").alias("p"), F.col("responded").cast("double").alias("y")))
     assert auc > 0.6

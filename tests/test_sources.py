@@ -5,6 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from custlens.plans.quality import quarantine_reason, run_transaction_quarantine
+from custlens.sources.extracts import read_extract
+from custlens.streaming.jobs import extract_stream
+from paths import data_root
 from custlens.plans import orders
 from custlens.sources import csv as csv_io
 from custlens.sources.extracts import MissingColumnsError, read_extracts
@@ -85,3 +89,30 @@ def test_run_reports_quality_and_summary(spark, tmp_path, sf_small):
     total = run.table.groupBy("country_code").agg(F.sum("total_net_sales").alias("t")).collect()
     for r in total:
         assert s[r["country_code"]]["total_net_sales"] == r["t"]
+
+
+def test_output_without_rows_and_numeric_market_names(spark, tmp_path):
+    rows = spark.createDataFrame([("01", "a")], "country_code string, customer_id string")
+    write_partitioned(rows, str(tmp_path / "one"))
+    assert read_partitioned(spark, str(tmp_path / "one"), schema=rows.schema).first()["country_code"] == "01"
+    write_partitioned(rows.limit(0), str(tmp_path / "none"))
+    assert read_partitioned(spark, str(tmp_path / "none"), schema=rows.schema).count() == 0
+
+
+def test_late_file_with_an_old_time_is_read(spark, tmp_path):
+    lines = read_extract(spark, os.path.join(data_root(), "sf0.001"), "advertising_contacts").limit(5)
+    for name in ("a", "b"):
+        lines.coalesce(1).write.parquet(str(tmp_path / "in" / name))
+    for old in (tmp_path / "in" / "b").glob("*.parquet"):
+        os.utime(old, (1_600_000_000, 1_600_000_000))
+    stream = extract_stream(spark, str(tmp_path / "in"), "advertising_contacts", max_files_per_trigger=1)
+    run = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state"))
+    run.trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 10
+
+
+def test_clean_lines_leave_an_empty_quarantine(spark, tmp_path):
+    lines = read_extract(spark, os.path.join(data_root(), "sf0.001"), "customer_transactions")
+    clean = lines.filter(quarantine_reason(lines).isNull()).limit(20)
+    run = run_transaction_quarantine(spark, clean, str(tmp_path / "q"))
+    assert (run.clean.count(), run.quarantine.count()) == (20, 0)
