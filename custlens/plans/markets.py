@@ -11,7 +11,9 @@ rewrites whole markets without duplicating rows.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,137 +22,164 @@ from pyspark.sql import functions as F
 from custlens import rules
 from custlens.operators.relational import sum_or_zero
 from custlens.plans import orders, rfm
-from custlens.schemas import TABLES, required_columns
-from custlens.session import work_path
+from custlens.schemas import TABLES
+from custlens.session import stored, work_path
+from custlens.sources import csv_records
 from custlens.sources.extracts import Extracts, conform, extract_path
 
 log = logging.getLogger(__name__)
 
-FLOWS: dict[str, tuple[str, ...]] = {
-    "customer_analysis": orders.READS,
-    "rfm_analysis": rfm.READS,
-}
+# Tables and columns that each flow needs.
+FLOWS: dict[str, dict[str, Sequence[str]]] = {"customer_analysis": orders.NEEDS, "rfm_analysis": rfm.NEEDS}
 MODES: dict[str, tuple[str, ...]] = {
     "complete": ("customer_analysis", "rfm_analysis"),
     "customer": ("customer_analysis",),
     "rfm": ("rfm_analysis",),
 }
-SUMMARY_SCHEMA = (
-    "country_code string, flow string, status string, rows_out bigint, customers bigint, "
-    "total_net_sales decimal(18,2)"
-)
+# For each flow and market: what keeps the flow from running, or None.
+Faults = dict[str, dict[str, str | None]]
 
 
-def check_markets(raw: dict[str, DataFrame], flows: tuple[str, ...]) -> dict[str, dict[str, bool]]:
-    """For each market of the address extract and each flow: can the flow run?
+def check_markets(raw: dict[str, DataFrame], flows: Iterable[str]) -> Faults:
+    """What each market of the address extract lacks for each flow.
 
-    Line counts per market are one small aggregate per table; their results have one
-    row per market and are read on the driver.
+    One job lists the markets of every table: (table, market) pairs, a few rows per table.
     """
-    usable = [t for t, df in raw.items() if not [c for c in required_columns(t) if c not in df.columns]]
-    # One job lists the markets of every table: (table, market) pairs, a few rows per table.
-    pairs = [
-        raw[t].select(F.lit(t).alias("table_name"), "country_code").distinct()
-        for t in raw
-    ]
-    listing = pairs[0]
-    for p in pairs[1:]:
-        listing = listing.unionByName(p)
+    pairs = [df.select(F.lit(t).alias("table_name"), "country_code").distinct() for t, df in raw.items()]
     present: dict[str, set[str]] = {}
-    for t, m in listing.filter(F.col("country_code").isNotNull()).collect():
+    for t, m in reduce(DataFrame.unionByName, pairs).filter(F.col("country_code").isNotNull()).collect():
         present.setdefault(t, set()).add(m)
-    markets = sorted(present.get("customer_addresses", set()))
-    present = {t: ms for t, ms in present.items() if t in usable}
+
+    def fault(table: str, columns: Sequence[str], market: str) -> str | None:
+        if market not in present.get(table, set()):
+            return f"no lines of {table}"
+        missing = [c for c in columns if c not in raw[table].columns]
+        return f"{table} lacks {', '.join(missing)}" if missing else None
+
     return {
-        m: {f: all(m in present.get(t, set()) for t in FLOWS[f]) for f in flows}
-        for m in markets
+        flow: {
+            m: "; ".join(filter(None, (fault(t, columns, m) for t, columns in FLOWS[flow].items()))) or None
+            for m in sorted(present.get("customer_addresses", set()))
+        }
+        for flow in flows
     }
 
 
-def run_markets(
-    spark: SparkSession,
-    raw: dict[str, DataFrame],
-    output_root: str,
-    mode: str = "complete",
-    as_of=rules.DEFAULT_AS_OF,
+def run_flows(
+    spark: SparkSession, tables: dict[str, DataFrame], faults: Faults, output_root: str, as_of, fmt: str = "parquet"
 ) -> DataFrame:
-    """Check, run and summarise the flows of ``mode`` for every market.
+    """Run each flow of ``faults`` for its markets without a fault, and summarise.
 
-    Returns one row per market and flow: status, output rows, distinct customers and
-    total net sales (money for the segmentation) of the stored output.
+    Returns one row per market and flow: status, output rows, distinct customers, total net
+    sales (money for the segmentation) of the stored output, and the error of a failed one.
     """
-    flows = MODES[mode]
-    status = check_markets(raw, flows)
-
-    def run_flow(flow: str, good: list[str]):
-        ex = Extracts(**{t: conform(raw[t], t) for t in FLOWS[flow]}).for_markets(good)
-        path = f"{output_root}/{flow}"
-        if flow == "customer_analysis":
-            return orders.run_customer_analysis(spark, ex, path, as_of).table, "total_net_sales"
-        return rfm.run_rfm_analysis(spark, ex, path, as_of).table, "monetary"
-
-    def run_alone(flow: str, markets: list[str]):
-        """The markets whose own run succeeds, and the result, which holds all of them."""
-        done, result = [], None
+
+    def run_flow(flow: str, good: list[str]) -> DataFrame:
+        ex = Extracts(**{t: conform(tables[t], t, columns) for t, columns in FLOWS[flow].items()}).for_markets(good)
+        run = orders.run_customer_analysis if flow == "customer_analysis" else rfm.run_rfm_analysis
+        return run(spark, ex, f"{output_root}/{flow}", as_of, fmt=fmt).table.filter(F.col("country_code").isin(good))
+
+    def run_alone(flow: str, markets: list[str]) -> list[DataFrame]:
+        """The outputs of the markets whose own run succeeds; the others get their error."""
+        done = []
         for market in markets:
             try:
-                result = run_flow(flow, [market])
-                done.append(market)
+                done.append(run_flow(flow, [market]))
             except Exception as e:
                 log.warning("%s failed for market %s: %s", flow, market, e)
-        return done, result
+                faults[flow][market] = str(e).split("\n")[0]
+        return done
 
     # The flows are independent jobs over the same inputs; submitting them together lets
     # the scheduler fill the cluster while one of them waits on a straggling stage. A
-    # flow whose job fails marks its markets failed and leaves the other flow's output.
-    work = {f: sorted(m for m, s in status.items() if s[f]) for f in flows}
-    with ThreadPoolExecutor(max_workers=len(flows)) as pool:
-        futures = {f: pool.submit(run_flow, f, good) for f, good in work.items() if good}
-    rows = []
-    summaries = []
-    for flow in flows:
-        good = work[flow]
-        result = None
-        if flow in futures:
-            try:
-                result = futures[flow].result()
-            except Exception as e:
-                log.warning("%s failed for all markets together, trying each alone: %s", flow, e)
-                good, result = run_alone(flow, good)
-        for m, s in status.items():
-            rows.append((m, flow, "ok" if m in good else "failed"))
-        if result is None:
-            continue
-        stored, money = result
-        summaries.append(
-            stored.filter(F.col("country_code").isin(good))
-            .groupBy("country_code")
-            .agg(
+    # flow whose joint job fails runs again market by market, so only the bad ones fail.
+    faults = {flow: dict(markets) for flow, markets in faults.items()}
+    work = {flow: [m for m, fault in markets.items() if not fault] for flow, markets in faults.items()}
+    with ThreadPoolExecutor(max_workers=len(faults)) as pool:
+        futures = {flow: pool.submit(run_flow, flow, good) for flow, good in work.items() if good}
+    summaries = [spark.createDataFrame([], "country_code string, flow string, rows_out bigint, customers bigint, total_net_sales decimal(18,2)")]
+    for flow, future in futures.items():
+        try:
+            outputs = [future.result()]
+        except Exception as e:
+            log.warning("%s failed for all markets together, trying each alone: %s", flow, e)
+            outputs = run_alone(flow, work[flow])
+        money = "total_net_sales" if flow == "customer_analysis" else "monetary"
+        for output in outputs:
+            summaries.append(output.groupBy("country_code").agg(
                 F.count(F.lit(1)).alias("rows_out"),
                 F.countDistinct("customer_id").alias("customers"),
                 sum_or_zero(money).alias("total_net_sales"),
-            )
-            .withColumn("flow", F.lit(flow))
-        )
-    runs = spark.createDataFrame(rows, "country_code string, flow string, status string")
-    if summaries:
-        summary = summaries[0]
-        for s in summaries[1:]:
-            summary = summary.unionByName(s)
-        runs = runs.join(summary, ["country_code", "flow"], "left")
-    else:
-        runs = runs.select("*", F.lit(None).cast("bigint").alias("rows_out"),
-                           F.lit(None).cast("bigint").alias("customers"),
-                           F.lit(None).cast("decimal(18,2)").alias("total_net_sales"))
-    ok = F.col("status") == "ok"
+            ).withColumn("flow", F.lit(flow)))
+    rows = [(m, flow, "failed" if fault else "ok", fault) for flow, markets in faults.items() for m, fault in markets.items()]
+    runs = spark.createDataFrame(rows, "country_code string, flow string, status string, error string")
+    runs = runs.join(reduce(DataFrame.unionByName, summaries), ["country_code", "flow"], "left")
+    total = F.when(F.col("status") == "ok", F.coalesce("total_net_sales", F.lit(0)))
     return runs.select(
         "country_code", "flow", "status",
-        F.when(ok, F.coalesce("rows_out", F.lit(0))).otherwise(0).cast("bigint").alias("rows_out"),
-        F.when(ok, F.coalesce("customers", F.lit(0))).otherwise(0).cast("bigint").alias("customers"),
-        F.when(ok, F.coalesce("total_net_sales", F.lit(0))).cast("decimal(18,2)").alias("total_net_sales"),
+        F.coalesce("rows_out", F.lit(0)).cast("bigint").alias("rows_out"),
+        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+        total.cast("decimal(18,2)").alias("total_net_sales"),
+        "error",
     )
 
 
+def run_markets(
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    output_root: str,
+    mode: str = "complete",
+    as_of=rules.DEFAULT_AS_OF,
+) -> DataFrame:
+    """Check, run and summarise the flows of ``mode`` for every market of ``raw``."""
+    return run_flows(spark, raw, check_markets(raw, MODES[mode]), output_root, as_of).drop("error")
+
+
+def run_markets_from_csv(
+    spark: SparkSession,
+    records: DataFrame,
+    output_root: str,
+    mode: str = "complete",
+    as_of=rules.DEFAULT_AS_OF,
+) -> DataFrame:
+    """The same from the records of the delivered CSV files; outputs are CSV files too.
+
+    Files and headers are checked first, and a market that lacks something fails only the
+    flows that need it. The summary's ``error`` says what is missing.
+    """
+    headers = csv_records.file_headers(records)
+    faults = {flow: csv_records.missing_inputs(headers, FLOWS[flow]) for flow in MODES[mode]}
+    for flow, markets in faults.items():
+        for market, fault in markets.items():
+            if fault:
+                log.warning("%s cannot run for market %s: %s", flow, market, fault)
+    needed = {t for flow in faults for t in FLOWS[flow]}
+    # Both flows read the parsed extracts, so records are parsed once and stored.
+    tables = {t: stored(csv_records.extract_from_records(records, headers, t), t) for t in sorted(needed)}
+    return run_flows(spark, tables, faults, output_root, as_of, fmt="csv")
+
+
+def multi_country_run_from_csv_query(
+    spark: SparkSession, data_dir: str, mode: str = "complete", as_of=rules.DEFAULT_AS_OF
+) -> DataFrame:
+    """Both flows for every market from the delivered CSV files, with status and totals."""
+    records = spark.read.parquet(extract_path(data_dir, "customer_extracts_csv"))
+    return run_markets_from_csv(spark, records, work_path(spark, "markets_csv"), mode, as_of)
+
+
+def customer_analysis_from_csv_query(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    """The customer-by-order sales table of all markets whose CSV files are complete."""
+    records = spark.read.parquet(extract_path(data_dir, "customer_extracts_csv"))
+    headers = csv_records.file_headers(records)
+    faults = csv_records.missing_inputs(headers, orders.NEEDS)
+    for market, fault in faults.items():
+        if fault:
+            log.warning("no sales table for market %s: %s", market, fault)
+    tables = {t: stored(csv_records.extract_from_records(records, headers, t), t) for t in orders.READS}
+    ex = Extracts(**tables).for_markets(m for m, fault in faults.items() if not fault)
+    return orders.run_customer_analysis(spark, ex, work_path(spark, "customer_analysis_csv"), as_of, fmt="csv").table
+
+
 def read_raw(spark: SparkSession, data_dir: str, tables=TABLES) -> dict[str, DataFrame]:
     """The extracts as delivered (no column selection), for checking before processing.
 
@@ -173,7 +202,7 @@ def multi_country_run_query(
     return run_markets(spark, read_raw(spark, data_dir), work_path(spark, "markets"), mode, as_of)
 
 
-def _has_lines(tables: tuple[str, ...]) -> str:
+def _has_lines(tables: Iterable[str]) -> str:
     return " AND ".join(f"country_code IN (SELECT country_code FROM {t})" for t in tables)
 
 

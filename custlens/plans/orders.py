@@ -26,9 +26,10 @@ from custlens.operators.customers import KEY, address_profile, email_line_counts
 from custlens.operators.quality import quality_report
 from custlens.operators.relational import sum_or_zero
 from custlens.plans import sql_common as sq
+from custlens.schemas import delivered_columns
 from custlens.sources.extracts import Extracts, read_extracts
 from custlens.sources.sinks import read_partitioned, write_partitioned
-from custlens.session import work_path
+from custlens.session import stored, work_path
 
 OUTPUT_COLUMNS = [
     "country_code", "customer_id", "order_id", "salutation", "first_name", "last_name",
@@ -42,6 +43,8 @@ REQUIRED_OUTPUT = [
 ]
 
 READS = ("customer_addresses", "customer_transactions", "advertising_contacts", "customer_emails")
+# Columns that the job asks of each extract.
+NEEDS = {t: delivered_columns(t) for t in READS}
 
 
 def order_totals(tx_clean: DataFrame) -> DataFrame:
@@ -176,17 +179,21 @@ def run_customer_analysis(
     """Build, write (partitioned by market, replacing only the markets in the data) and
     report on the sales table. The report and summary read the written table, so they
     describe exactly what was stored for the run's markets, and are written beside it as
-    ``{output_path}_quality`` and ``{output_path}_summary``."""
+    ``{output_path}_quality`` and ``{output_path}_summary``. CSV files keep neither types nor
+    the difference between null and empty text, so with them the run's rows are also stored
+    typed, and those are reported on and returned."""
     table = customer_analysis(ex, as_of, email_fanout=email_fanout)
+    if fmt == "csv":
+        table = stored(table, "sales_table")
     write_partitioned(table, output_path, fmt=fmt)
-    stored = read_partitioned_table(spark, output_path, fmt, table.schema)
+    written = table if fmt == "csv" else read_partitioned_table(spark, output_path, fmt, table.schema)
     markets = [r[0] for r in ex.customer_addresses.select("country_code").distinct().collect()]
-    own = stored.filter(F.col("country_code").isin(markets))
+    own = written.filter(F.col("country_code").isin(markets))
     reports = []
     for name, report in (("quality", validate_output(own)), ("summary", sales_summary(own))):
         write_partitioned(report, f"{output_path}_{name}")
         reports.append(read_partitioned(spark, f"{output_path}_{name}", schema=report.schema).select(report.columns))
-    return SalesTableRun(output_path, stored, *reports)
+    return SalesTableRun(output_path, written, *reports)
 
 
 def read_partitioned_table(

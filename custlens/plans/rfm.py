@@ -25,7 +25,7 @@ from custlens.operators.cleaning import clean_addresses, clean_transactions, wit
 from custlens.operators.customers import KEY, address_profile, first_email_type, first_group
 from custlens.operators.relational import sum_or_zero
 from custlens.plans import sql_common as sq
-from custlens.session import work_path
+from custlens.session import stored, work_path
 from custlens.sources.extracts import Extracts, read_extracts
 from custlens.sources.sinks import read_partitioned, write_partitioned
 
@@ -40,6 +40,15 @@ SCORE_COLUMNS = METRIC_COLUMNS + [
 SEGMENT_COLUMNS = SCORE_COLUMNS + ["customer_segment", "customer_group"]
 
 READS = ("customer_addresses", "customer_transactions", "email_preferences", "customer_groups")
+# Columns that the job asks of each extract.
+NEEDS = {
+    "customer_addresses": ("customer_id", "registration_date", "source"),
+    "customer_transactions": (
+        "customer_reference", "order_number", "transaction_date", "gross_amount", "tax1", "tax2", "tax3",
+    ),
+    "email_preferences": ("customer_id", "email_type"),
+    "customer_groups": ("customer_id", "customer_group"),
+}
 
 
 def period_order_metrics(tx_clean: DataFrame, as_of, cutoff=None) -> DataFrame:
@@ -182,13 +191,15 @@ def run_rfm_analysis(
     markets in the data) and write the summary of its markets by segment beside it, as
     ``{output_path}_summary``."""
     table = rfm_segments(ex, as_of, cutoff)
+    if fmt == "csv":  # CSV files do not keep types, so the typed rows are stored as well
+        table = stored(table, "rfm_segments")
     write_partitioned(table, output_path, fmt=fmt)
-    stored = read_partitioned(spark, output_path, fmt, table.schema).select(*SEGMENT_COLUMNS)
+    written = table if fmt == "csv" else read_partitioned(spark, output_path, fmt, table.schema).select(*SEGMENT_COLUMNS)
     markets = [r[0] for r in ex.customer_addresses.select("country_code").distinct().collect()]
-    summary = segment_distribution(stored.filter(F.col("country_code").isin(markets)))
+    summary = segment_distribution(written.filter(F.col("country_code").isin(markets)))
     write_partitioned(summary, f"{output_path}_summary")
     summary = read_partitioned(spark, f"{output_path}_summary", schema=summary.schema).select(summary.columns)
-    return SegmentationRun(output_path, stored, summary.orderBy("country_code", F.desc("customers"), "customer_segment"))
+    return SegmentationRun(output_path, written, summary.orderBy("country_code", F.desc("customers"), "customer_segment"))
 
 
 # Queries over a data folder -------------------------------------------------------------
@@ -357,7 +368,8 @@ def quintile_scores(scores: DataFrame, tiles: int = 5) -> DataFrame:
 
 
 def quintile_rfm_scores_query(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
-    return quintile_scores(rfm_scores_query(spark, data_dir, as_of))
+    # Stored, the scores are computed once for the three rankings.
+    return quintile_scores(stored(rfm_scores_query(spark, data_dir, as_of), "rfm_scores"))
 
 
 def snapshot_segments(ex: Extracts, snapshots: list) -> DataFrame:
@@ -405,6 +417,22 @@ def rfm_snapshot_history_query(
     return snapshot_segments(ex, half_year_starts(first, last))
 
 
+def segment_stability(history: DataFrame) -> DataFrame:
+    """Per market and snapshot from the second on: customers whose segment is that of the
+    snapshot before. ``history`` has every customer at every snapshot."""
+    before = F.lag("customer_segment").over(Window.partitionBy(*KEY).orderBy("snapshot_date"))
+    compared = history.withColumn("_before", before).filter("_before is not null")
+    counts = compared.groupBy("country_code", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("customer_segment") == F.col("_before")).alias("unchanged")
+    )
+    return counts.withColumn("unchanged_share", F.col("unchanged") / F.col("customers"))
+
+
+def rfm_segment_stability_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers per market whose segment did not change, for every half-year."""
+    return segment_stability(rfm_snapshot_history_query(spark, data_dir))
+
+
 QUINTILE_RFM_SCORES_SQL = f"""WITH {sq.rfm_ctes()}
 SELECT country_code, customer_id,
        CAST(ntile(5) OVER (PARTITION BY country_code ORDER BY recency_days DESC, customer_id) AS INTEGER) AS q_r_score,
@@ -456,3 +484,9 @@ def _snapshot_history_sql() -> str:
 
 
 RFM_SNAPSHOT_HISTORY_SQL = _snapshot_history_sql()
+
+RFM_SEGMENT_STABILITY_SQL = f"""WITH h AS ({RFM_SNAPSHOT_HISTORY_SQL}),
+p AS (SELECT *, lag(customer_segment) OVER (PARTITION BY country_code, customer_id ORDER BY snapshot_date) AS before FROM h)
+SELECT country_code, snapshot_date, count(*) AS customers, count(*) FILTER (WHERE customer_segment = before) AS unchanged,
+       count(*) FILTER (WHERE customer_segment = before) / count(*) AS unchanged_share
+FROM p WHERE snapshot_date > DATE '2019-01-01' GROUP BY ALL"""

@@ -43,20 +43,25 @@ def _customers_with_sales(spark, data_dir, as_of=rules.DEFAULT_AS_OF) -> DataFra
 
 
 def net_sales_by_country_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly lines, orders, buyers and net sales per market, all invoice lines counted."""
+    """Monthly lines, orders, buyers and net sales per market, all invoice lines counted.
+
+    Orders and buyers are grouped in two aggregates of their own: two distinct counts in
+    one would copy every invoice line for each of them.
+    """
     tx = clean_transactions(read_extract(spark, data_dir, "customer_transactions"))
-    return (
-        tx.filter(F.col("transaction_date").isNotNull())
-        .groupBy("country_code", F.trunc("transaction_date", "month").alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.countDistinct("order_number").alias("orders"),
-            F.countDistinct("customer_id").alias("buyers"),
-            sum_or_zero("net_sales").alias("net_sales"),
-        )
-        .select("country_code", "month", country_label("country_code").alias("country"),
-                "lines", "orders", "buyers", "net_sales")
+    tx = tx.filter(F.col("transaction_date").isNotNull()).withColumn("month", F.trunc("transaction_date", "month"))
+    none = F.lit(0).cast("long")
+    orders = tx.groupBy("country_code", "month", "order_number").agg(
+        F.count(F.lit(1)).alias("lines"), sum_or_zero("net_sales").alias("net_sales")
+    ).select("country_code", "month", "lines", F.col("order_number").isNotNull().cast("long").alias("orders"), none.alias("buyers"), "net_sales")
+    buyers = tx.filter("customer_id is not null").select("country_code", "month", "customer_id").distinct().select(
+        "country_code", "month", none.alias("lines"), none.alias("orders"), F.lit(1).cast("long").alias("buyers"),
+        F.lit(0).cast("decimal(18,2)").alias("net_sales"),
+    )
+    months = orders.unionByName(buyers).groupBy("country_code", "month").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "orders", "buyers")], sum_or_zero("net_sales").alias("net_sales")
     )
+    return months.select("country_code", "month", country_label("country_code").alias("country"), "lines", "orders", "buyers", "net_sales")
 
 
 def _by_attribute(spark, data_dir, attrs: list[str], as_of=rules.DEFAULT_AS_OF, buyers: bool = True) -> DataFrame:
@@ -461,22 +466,24 @@ def last_touch_attribution_query(spark: SparkSession, data_dir: str, lookback_da
     )
 
 
-def _matched_flags(spark, data_dir) -> DataFrame:
-    """Invoice lines with padded-reference ids, flagged when an address customer matches."""
+def _sales_by_match(spark, data_dir) -> DataFrame:
+    """Lines and net sales per market and customer number (cut from the padded reference),
+    flagged when an address customer has that number. Lines are summed before the join, so
+    a customer with very many of them is one row in it."""
     tx = clean_transactions(read_extract(spark, data_dir, "customer_transactions"), pad_first=True)
+    totals = tx.groupBy(*KEY).agg(F.count(F.lit(1)).alias("lines"), sum_or_zero("net_sales").alias("net_sales"))
     known = _profile(spark, data_dir).select(*KEY).withColumn("_known", F.lit(True))
-    return tx.join(known, KEY, "left").withColumn("_known", F.coalesce("_known", F.lit(False)))
+    return totals.join(known, KEY, "left").withColumn("_known", F.coalesce("_known", F.lit(False)))
 
 
 def orphan_transactions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market: invoice lines no address customer matches, and their net sales."""
-    t = _matched_flags(spark, data_dir)
     orphan = ~F.col("_known")
-    return t.groupBy("country_code").agg(
-        F.count(F.when(orphan, 1)).alias("orphan_lines"),
-        F.countDistinct(F.when(orphan, F.col("customer_id"))).alias("orphan_customers"),
+    return _sales_by_match(spark, data_dir).groupBy("country_code").agg(
+        F.coalesce(F.sum(F.when(orphan, F.col("lines"))), F.lit(0)).alias("orphan_lines"),
+        F.count(F.when(orphan, F.col("customer_id"))).alias("orphan_customers"),
         sum_or_zero(F.when(orphan, F.col("net_sales"))).alias("orphan_net_sales"),
-        F.count(F.lit(1)).alias("all_lines"),
+        F.sum("lines").alias("all_lines"),
     )
 
 
@@ -485,8 +492,7 @@ def sales_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     from custlens.plans.orders import READS, customer_analysis
     from custlens.sources.extracts import read_extracts
 
-    t = _matched_flags(spark, data_dir)
-    lines = t.groupBy("country_code").agg(
+    lines = _sales_by_match(spark, data_dir).groupBy("country_code").agg(
         sum_or_zero(F.when(F.col("_known"), F.col("net_sales"))).alias("matched_net_sales"),
         sum_or_zero(F.when(~F.col("_known"), F.col("net_sales"))).alias("unmatched_net_sales"),
     )

@@ -76,3 +76,8 @@ TABLES: tuple[str, ...] = tuple(EXTRACT_SCHEMAS)
 def required_columns(table: str) -> list[str]:
     """Columns of an extract that a job needs, i.e. all but the line position and market."""
     return [f.name for f in EXTRACT_SCHEMAS[table].fields if f.name not in ("line_no", "country_code")]
+
+
+def delivered_columns(table: str) -> list[str]:
+    """Columns of an extract's CSV files; the time of extraction is known to the warehouse only."""
+    return [c for c in required_columns(table) if c != "extracted_at"]

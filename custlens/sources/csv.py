@@ -18,12 +18,12 @@ non-throwing casts, and the usual missing-value tokens become null.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.schemas import EXTRACT_SCHEMAS
+from custlens.schemas import EXTRACT_SCHEMAS, delivered_columns
 from custlens.sources.extracts import Extracts, MissingColumnsError
 
 ENCODING = "cp850"
@@ -54,8 +54,9 @@ def _char_class(chars: str) -> str:
 _UNENCODABLE = f"[^{_char_class(_CP850_CHARS)}]"
 
 
-def csv_reader(reader: DataFrameReader) -> DataFrameReader:
-    """A reader in the export dialect; every field arrives as text."""
+def csv_reader(reader: DataFrameReader, multi_line: bool = True) -> DataFrameReader:
+    """A reader in the export dialect; every field arrives as text. Without ``multi_line``
+    a file is split over tasks, and no field may hold a line break."""
     return (
         reader.format("csv")
         .option("header", True)
@@ -63,7 +64,7 @@ def csv_reader(reader: DataFrameReader) -> DataFrameReader:
         .option("encoding", ENCODING)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("inferSchema", False)
         .option("nullValue", None)
         .option("emptyValue", "")
@@ -120,28 +121,31 @@ def read_csv_extract(
     table: str,
     markets: Iterable[str],
     null_tokens: Iterable[str] = NULL_TOKENS,
+    needed: Iterable[str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """One extract over the given markets, conformed to the declared schema.
 
     A market's extract may be one file or a folder of part files. ``line_no`` is unique
-    and increases with the line position within each file (files are read whole, so
-    quoted line breaks stay inside their field); ``country_code`` is the market.
+    within a market and increases with the line position within a file; ``country_code`` is
+    the market. ``needed`` names the columns that every file must have (default: all that
+    the export delivers); others are null where they are absent. Set ``multi_line`` for
+    exports with line breaks in quoted fields: each file is then read by one task.
     """
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     schema = EXTRACT_SCHEMAS[table]
     tokens = list(null_tokens)
     parts = []
     for market in markets:
-        raw = csv_reader(spark.read).load(extract_file(root, table, market))
-        wanted = [f.name for f in schema.fields if f.name not in ("line_no", "country_code")]
-        missing = [c for c in wanted if c not in raw.columns]
+        raw = csv_reader(spark.read, multi_line).load(extract_file(root, table, market))
+        missing = [c for c in (delivered_columns(table) if needed is None else needed) if c not in raw.columns]
         if missing:
             raise MissingColumnsError(table, missing)
         cols = [F.monotonically_increasing_id().alias("line_no"), F.lit(market).alias("country_code")]
         for f in schema.fields:
             if f.name in ("line_no", "country_code"):
                 continue
-            text = _nullify(F.col(f.name), tokens)
+            text = _nullify(F.col(f.name), tokens) if f.name in raw.columns else F.lit(None).cast("string")
             cols.append(text.try_cast(f.dataType).alias(f.name) if f.dataType.simpleString() != "string"
                         else text.alias(f.name))
         parts.append(raw.select(cols))
@@ -157,8 +161,11 @@ def read_csv_extracts(
     spark: SparkSession,
     root: str,
     markets: Iterable[str],
-    tables: Iterable[str] = tuple(EXTRACT_SCHEMAS),
+    tables: Iterable[str] | Mapping[str, Iterable[str]] = tuple(EXTRACT_SCHEMAS),
+    multi_line: bool = False,
 ) -> Extracts:
-    """The named extracts of the given markets from the CSV export under ``root``."""
+    """The named extracts of the given markets from the CSV export under ``root``; a mapping
+    gives the columns that each must have."""
     markets = list(markets)
-    return Extracts(**{t: read_csv_extract(spark, root, t, markets) for t in tables})
+    needs = tables if isinstance(tables, Mapping) else dict.fromkeys(tables)
+    return Extracts(**{t: read_csv_extract(spark, root, t, markets, needed=c, multi_line=multi_line) for t, c in needs.items()})

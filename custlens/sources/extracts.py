@@ -64,14 +64,20 @@ class Extracts:
         return self.map(lambda _, df: df.filter(F.col("country_code").isin(markets)))
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select the declared columns of ``table`` by name and cast them to the declared types."""
+def conform(df: DataFrame, table: str, needed: Iterable[str] | None = None) -> DataFrame:
+    """Select the declared columns of ``table`` by name and cast them to the declared types.
+
+    ``needed`` names the columns that must be there (default: all); others may be absent
+    and are null then.
+    """
     schema = EXTRACT_SCHEMAS[table]
     present = set(df.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
+    missing = [c for c in (schema.names if needed is None else needed) if c not in present]
     if missing:
         raise MissingColumnsError(table, missing)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([
+        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields
+    ])
 
 
 def extract_path(root: str, table: str) -> str:

@@ -179,7 +179,7 @@ def test_fused_sales_table_equals_stepwise(spark, dataset, fanout):
     import os
 
     from paths import data_root
-    from custlens.operators.stepwise import sales_table_stepwise
+    from stepwise import sales_table_stepwise
     from custlens.sources.extracts import read_extracts
 
     ex = read_extracts(spark, os.path.join(data_root(), dataset), orders.READS)
@@ -192,7 +192,7 @@ def test_fused_sales_table_equals_stepwise(spark, dataset, fanout):
 
 
 def test_stepwise_on_small_extracts(small_extracts):
-    from custlens.operators.stepwise import sales_table_stepwise
+    from stepwise import sales_table_stepwise
 
     fused = orders.customer_analysis(small_extracts, as_of="2024-06-30", email_fanout=True)
     steps = sales_table_stepwise(small_extracts, as_of="2024-06-30", fanout=True)
@@ -205,7 +205,7 @@ def test_fused_segmentation_equals_stepwise(spark, dataset):
 
     from paths import data_root
     from custlens.functions.periods import as_date, two_start
-    from custlens.operators.stepwise import rfm_segments_stepwise
+    from stepwise import rfm_segments_stepwise
     from custlens.sources.extracts import read_extracts
 
     ex = read_extracts(spark, os.path.join(data_root(), dataset), rfm.READS)
@@ -219,7 +219,7 @@ def test_fused_segmentation_equals_stepwise(spark, dataset):
 
 
 def test_segmentation_stepwise_on_period_edges(period_extracts):
-    from custlens.operators.stepwise import rfm_segments_stepwise
+    from stepwise import rfm_segments_stepwise
 
     fused = rfm.rfm_segments(period_extracts, as_of="2024-06-30")
     steps = rfm_segments_stepwise(period_extracts, as_of="2024-06-30", fanout=False)

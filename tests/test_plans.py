@@ -28,11 +28,18 @@ def test_no_python_or_cartesian(spark, sf_small, name):
         assert bad not in plan, f"{name}: {bad}"
 
 
+def test_invoice_lines_are_neither_copied_nor_joined_raw(spark, sf_small):
+    assert "Expand" not in plan_text(sales.net_sales_by_country_month_query(spark, sf_small))
+    plan = sales.orphan_transactions_query(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    below_join = plan[plan.index("Join LeftOuter"):].splitlines()[1:]
+    assert next(line for line in below_join if "Project" not in line).strip(" :+-").startswith("Aggregate")
+
+
 def test_scan_reads_only_needed_columns(spark, sf_small):
     df = sales.net_sales_by_country_month_query(spark, sf_small)
     plan = plan_text(df)
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "customer_reference" in scan and "line_no" not in scan
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert any("customer_reference" in scan for scan in scans) and not any("line_no" in scan for scan in scans)
 
 
 def test_market_filter_reaches_scan(spark, sf_small):
