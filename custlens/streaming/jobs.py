@@ -292,6 +292,12 @@ ON_TIME_SCHEMA = StructType([
 _MARK_SCHEMA = StructType([StructField("batch", LongType()), StructField("mark", TimestampNTZType())])
 
 
+def finalised_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose on-time total is final, with the ``batch_id`` that found it so."""
+    schema = StructType([*ON_TIME_SCHEMA.fields, StructField("batch_id", LongType())])
+    return spark.read.schema(schema).parquet(f"{root}/finalised")
+
+
 def run_daily_net_sales_on_time(
     spark: SparkSession,
     lines: DataFrame,
@@ -306,8 +312,9 @@ def run_daily_net_sales_on_time(
     the state store) whose changed rows replace the stored ones after each micro-batch.
     The job also records the arrival high-water mark (latest extraction time seen) per
     batch; lines arrive in extraction order, so once the mark has passed a day's deadline
-    (invoice date + ``grace_days`` + 1) no on-time line for that day can still arrive,
-    and the days passed in a batch are written to ``{root}/finalised`` under that batch.
+    (invoice date + ``grace_days`` + 1) no on-time line for that day can still arrive, and
+    the day is written to ``{root}/finalised`` under that batch. A day whose first line comes
+    after its deadline is final at once, with an on-time total of 0.
     Late lines are written, line by line, to ``{root}/corrections``.
     """
     t = clean_transactions(lines).filter(F.col("transaction_date").isNotNull())
@@ -344,10 +351,14 @@ def run_daily_net_sales_on_time(
                 return
             spark.createDataFrame([(batch_id, new_mark)], _MARK_SCHEMA).write.mode("overwrite").parquet(
                 f"{marks_path}/batch_id={batch_id}")
-            passed = deadline(F.col("day")) <= F.lit(new_mark)
-            if old_mark is not None:
-                passed = passed & (deadline(F.col("day")) > F.lit(old_mark))
-            table.read().filter(passed).write.mode("overwrite").parquet(f"{root}/finalised/batch_id={batch_id}")
+            final = table.read().filter(deadline(F.col("day")) <= F.lit(new_mark))
+            try:
+                before = finalised_days(spark, root).filter(F.col("batch_id") < batch_id)
+                final = final.join(before.select("country_code", "day"), ["country_code", "day"], "left_anti")
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
+            final.select(*ON_TIME_SCHEMA.names).write.mode("overwrite").parquet(f"{root}/finalised/batch_id={batch_id}")
         finally:
             batch.unpersist()
 

@@ -4,7 +4,7 @@ The invoice stream is aggregated to (customer, order) groups in the state store;
 micro-batch emits the new absolute totals of the groups its lines changed. Those rows,
 joined with the customers' static profile and last advertising, replace the stored rows
 with the same (customer, order) key, and a customer's first invoice also removes its
-no-invoice placeholder row. Only the buckets of touched customers are rewritten, and a
+no-invoice placeholder row. Only the buckets of touched orders are rewritten, and a
 retried micro-batch writes the same rows again, so restarts neither lose nor repeat
 invoices.
 """
@@ -25,6 +25,7 @@ from custlens.plans.orders import (
     order_totals,
     placeholder_rows,
 )
+from custlens.session import stored
 from custlens.sources.extracts import Extracts
 from custlens.streaming.jobs import _run
 from custlens.streaming.tables import KeyedTable
@@ -34,7 +35,7 @@ _LINES = "_invoice_lines"
 
 def sales_table_store(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
     full = StructType(list(schema.fields) + [StructField(_LINES, LongType())])
-    return KeyedTable(spark, path, KEY, full)
+    return KeyedTable(spark, path, [*KEY, "order_id"], full)
 
 
 def _replace_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -67,11 +68,9 @@ def run_sales_table_upsert(
         profile, last_advertising(clean_advertising(ex.table("advertising_contacts")))
     )
     # The customers' profile and advertising do not change during the run: they are
-    # written once beside the table, and every micro-batch joins the stored copy instead
-    # of re-reading and re-aggregating the address and advertising extracts.
-    customers_path = f"{table_path}_customers"
-    customers.write.mode("overwrite").parquet(customers_path)
-    customers = spark.read.parquet(customers_path)
+    # stored once, and every micro-batch joins the stored copy instead of re-reading and
+    # re-aggregating the address and advertising extracts.
+    customers = stored(customers, "customers")
     initial = placeholder_rows(customers).withColumn(_LINES, F.lit(0).cast("long"))
     table = sales_table_store(spark, table_path, initial.select(*OUTPUT_COLUMNS).schema)
     if not table.exists():
@@ -81,7 +80,9 @@ def run_sales_table_upsert(
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         rows = order_rows(batch, customers, carry=("invoice_lines",)).withColumnRenamed("invoice_lines", _LINES)
-        table.upsert(rows, _replace_orders)
+        # A customer's placeholder has no order, so it lies in another bucket than its orders.
+        placeholders = batch.select(*KEY, F.lit(None).cast("string").alias("order_id")).distinct()
+        table.upsert(rows, _replace_orders, also=placeholders)
 
     _run(groups.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
     return table

@@ -1,0 +1,70 @@
+"""The table that streaming jobs upsert into: stops, growth and storage; and final days."""
+
+import datetime as dt
+
+import pytest
+
+from custlens.schemas import EXTRACT_SCHEMAS
+from custlens.streaming import jobs, tables
+from custlens.streaming.tables import KeyedTable, replace_by_key
+
+KEY = ["country_code", "id"]
+
+
+def rows(spark, ids, value):
+    return spark.createDataFrame([("F01", i, value) for i in ids], "country_code string, id long, value int")
+
+
+def content(table):
+    return {r["id"]: r["value"] for r in table.read().collect()}
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return KeyedTable(spark, str(tmp_path / "t"), KEY, rows(spark, [1], 1).schema, buckets=2)
+
+
+def test_stop_before_the_log_leaves_the_table_as_it_was(spark, table, monkeypatch):
+    def stopped_and_again(write):
+        before = table.exists(), content(table)
+        with monkeypatch.context() as m, pytest.raises(RuntimeError):
+            m.setattr(table, "_publish", lambda entries: (_ for _ in ()).throw(RuntimeError("stopped")))
+            write()
+        assert (table.exists(), content(table)) == before
+        write()
+
+    stopped_and_again(lambda: table.create(rows(spark, range(5), 1)))
+    stopped_and_again(lambda: table.upsert(rows(spark, [3, 7], 2), replace_by_key(KEY)))
+    assert content(table) == dict.fromkeys(range(5), 1) | {3: 2, 7: 2}
+
+
+def test_buckets_grow_with_the_rows(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "BUCKET_ROWS", 10)
+    table.create(rows(spark, range(50), 1))
+    table.upsert(rows(spark, [0], 2), replace_by_key(KEY))
+    assert table._version().buckets == 8 and content(table) == dict.fromkeys(range(50), 1) | {0: 2}
+    assert table.read_keys(rows(spark, [0, 7, 99], 0)).count() == 2
+
+
+def test_storage_does_not_grow_with_the_batches(spark, table, tmp_path):
+    sizes = []
+    for i in range(6):
+        table.upsert(rows(spark, range(20), i), replace_by_key(KEY))
+        sizes.append(len(list((tmp_path / "t").glob("*/_bucket=*/*.parquet"))))
+    assert sizes[-1] == sizes[2] and content(table) == dict.fromkeys(range(20), 5)
+
+
+def test_days_become_final_once(spark, tmp_path):
+    # Made-up invoice lines: (invoice date, time of extraction) in two deliveries.
+    deliveries = [[("2024-01-01", 2), ("2024-01-20", 20)], [("2023-12-01", 21), ("2024-01-01", 22), ("2024-01-21", 31)]]
+    schema = EXTRACT_SCHEMAS["customer_transactions"]
+    for n, lines in enumerate(deliveries):
+        data = [(i, "F01", f"{n}{i}", "o", "1234567890", day, 10, 0, 0, 0, dt.datetime(2024, 1, at)) for i, (day, at) in enumerate(lines)]
+        frame = spark.createDataFrame(data, "a long, b string, c string, d string, e string, f string, g int, h int, i int, j int, k timestamp_ntz")
+        frame.select(*[frame[c].cast(f.dataType).alias(f.name) for c, f in zip(frame.columns, schema.fields)]).write.parquet(str(tmp_path / f"in/{n}"))
+        stream = jobs.extract_stream(spark, str(tmp_path / "in"), "customer_transactions")
+        jobs.run_daily_net_sales_on_time(spark, stream, str(tmp_path / "out"), str(tmp_path / "state"))
+    final = {(str(r["day"]), r["on_time_lines"], r["batch_id"]) for r in jobs.finalised_days(spark, str(tmp_path / "out")).collect()}
+    assert final == {("2024-01-01", 1, 0), ("2023-12-01", 0, 1), ("2024-01-20", 1, 1), ("2024-01-21", 0, 1)}
+    late = spark.read.parquet(str(tmp_path / "out" / "corrections"))
+    assert sorted(str(r["transaction_date"]) for r in late.collect()) == ["2023-12-01", "2024-01-01", "2024-01-21"]
