@@ -122,8 +122,10 @@ class KeyedTable:
         keys whose buckets the merge has to see.
         """
         # A micro-batch plan re-runs its whole lineage (state store included) for every
-        # action, so the batch is computed once and kept for the actions below.
-        updates = updates.select(*self.schema.names).persist()
+        # action, so the batch is computed once and kept for the actions below. The added
+        # column makes Spark forget a batch's sort order, which names columns the kept rows lack.
+        kept = updates.select(*self.schema.names, F.lit(0).alias(BUCKET)).persist()
+        updates = kept.select(*self.schema.names)
         try:
             version = self._version() or Version(-1, self.buckets, {}, {})
             keys = updates.select(*self.key)
@@ -142,7 +144,7 @@ class KeyedTable:
             )
             self._forget(old)
         finally:
-            updates.unpersist()
+            kept.unpersist()
 
     def _forget(self, replaced: list[str]) -> None:
         """Delete the buckets that the upsert before this one replaced, as far as this object
