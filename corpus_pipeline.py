@@ -15,17 +15,26 @@ from custlens.llm.tokenizing import tokenizer_definition
 from custlens.session import stored
 
 
+def clear_names(docs: DataFrame) -> DataFrame:
+    """``docs`` with a prefix to all columns that no stage reads, so that none has the name of
+    a column that an operator adds."""
+    return docs.toDF(*(c if c in ("doc_id", "text", "lang") else f"own_{c}" for c in docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled documents teach."""
-    learned = language_id.profiles(docs)
-    return language_id.identify(docs, learned, keep_text=True).filter(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    found = language_id.identify(clear_names(docs), language_id.profiles(docs), keep_text=True)
+    return found.filter(F.col("lang_pred") != language_id.UNKNOWN).drop("lang_pred", "score").toDF(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates; documents without an id all stay."""
-    kept = minhash_dedup.near_duplicates(docs).filter("kept and doc_id is not null").select("doc_id").distinct()
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one.unionByName(docs.filter("doc_id is null")).select(docs.columns)
+    found = minhash_dedup.near_duplicates(docs).filter("doc_id is not null")
+    found = found.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    # Few documents go or have an id twice, so the texts of the others need no shuffle.
+    repeated = stored(found.filter("not kept or n > 1").select("doc_id", "kept"), "repeated_documents")
+    one = docs.join(repeated.filter("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(one).select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +46,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates in place of personal data."""
-    new = surrogates.with_surrogates(docs, key=b"replace in production")
+    new = surrogates.with_surrogates(clear_names(docs), key=b"replace in production").drop("n_replaced").toDF(*docs.columns)
     return new.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

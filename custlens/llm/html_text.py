@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlens.llm.batches import map_batches
 from custlens.llm.hashing import word_hashes
 from custlens.operators.ranking import positions
 from custlens.session import stored
@@ -163,7 +164,7 @@ def page_lines(pages: DataFrame) -> DataFrame:
 
     kinds = [pages.schema[c].dataType.simpleString() for c in ("page_id", "url")]
     schema = f"page_id {kinds[0]}, url {kinds[1]}, lines array<string>, open array<int>, digests array<bigint>"
-    return pages.select("page_id", "url", "html").mapInPandas(run, schema)
+    return map_batches(pages.select("page_id", "url", "html"), run, schema)
 
 
 def repeated_lines(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from custlens.llm.batches import map_batches
+
 PROFILE_SIZE = 400
 UNKNOWN = "und"
 # Characters looked at together; longer texts are worked off in such pieces.
@@ -80,6 +82,7 @@ def identify(docs: DataFrame, learned: dict[str, np.ndarray], keep_text: bool =
     ``score`` is 1 for a text whose n-grams have the very ranks of the profile and 0 for one
     that shares none with it. A text that is null or has no letter gets ``und`` and 0, as do
     all texts if no profile was learned. Ties go to the first language in alphabetical order.
+    Columns of ``docs`` that have the names of the new ones are replaced.
     """
     names = sorted(learned)
     size = max((len(p) for p in learned.values()), default=0)
@@ -104,9 +107,9 @@ def identify(docs: DataFrame, learned: dict[str, np.ndarray], keep_text: bool =
         for batch in batches:
             yield batch[kept].assign(**dict(zip(("lang_pred", "score"), zip(*map(predict, batch["text"])))))
 
-    kept = [c for c in docs.columns if keep_text or c != "text"]
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score") and (keep_text or c != "text")]
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-    return docs.mapInPandas(run, f"{schema}, lang_pred string, score double")
+    return map_batches(docs, run, f"{schema}, lang_pred string, score double")
 
 
 def held_out() -> Column:

@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlens.llm.batches import map_batches
 from custlens.llm.hashing import mix, shingle_hashes, texts_of, word_hashes
 from custlens.operators.graph import smallest_in_component
 from custlens.session import stored
@@ -88,7 +89,7 @@ def document_sketches(docs: DataFrame, k: int) -> DataFrame:
 
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(run, f"doc_id {kind}, n_shingles bigint, digest binary, keys array<bigint>")
+    return map_batches(rows, run, f"doc_id {kind}, n_shingles bigint, digest binary, keys array<bigint>")
 
 
 def joining_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:

@@ -14,9 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlens.llm.batches import map_batches
 from custlens.llm.tokenizing import encoder, tokenizer_definition
 from custlens.session import stored
 
@@ -93,7 +95,7 @@ def token_pieces(docs: DataFrame, definition: str, end_token: int, window: int =
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(run, f"doc_id {kind}, start bigint, length bigint, doc_tokens bigint, ids binary")
+    return map_batches(texts, run, f"doc_id {kind}, start bigint, length bigint, doc_tokens bigint, ids binary")
 
 
 def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -106,14 +108,15 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     groups = -(-total // (window * GROUP_WINDOWS)) or 1
     columns = pieces.columns
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(columns, ignore_index=True)
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in columns])
         numbers, offsets = best_fit(rows["length"].to_numpy(), window)
-        return rows[columns].assign(sequence_id=rows["group"] * (1 << 32) + numbers, offset=offsets)
+        sequences = rows["group"].to_numpy() * (1 << 32) + numbers
+        return rows.select(columns).append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*columns), F.lit(groups)))
     schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes)
-    return dealt.groupBy("group").applyInPandas(run, f"{schema}, sequence_id bigint, offset bigint")
+    return dealt.groupBy("group").applyInArrow(run, f"{schema}, sequence_id bigint, offset bigint")
 
 
 def packed_pieces(docs: DataFrame, definition: str, end_token: int = 2) -> DataFrame:

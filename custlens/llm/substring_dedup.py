@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from custlens.llm.batches import map_batches
 from custlens.llm.hashing import span_hashes
 from custlens.session import stored
 
@@ -95,7 +96,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the passages that are copies cut out of ``text``."""
     spans = passages.filter("is_copy").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
-    columns, schema = docs.columns, docs.schema
+    columns = docs.columns
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -111,7 +112,8 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 texts.append(text)
             yield batch[columns].assign(text=texts)
 
-    return docs.join(spans, "doc_id", "left").select(*columns, "_cuts").mapInPandas(run, schema)
+    schema = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes)
+    return map_batches(docs.join(spans, "doc_id", "left").select(*columns, "_cuts"), run, schema)
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlens.llm.batches import map_batches
 from custlens.session import stored
 
 # Forms of address that announce a name, by the gender they state.
@@ -140,7 +141,7 @@ def found_entities(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "kind", "value"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.filter("text is not null").select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, {FOUND}")
+    return map_batches(docs.filter("text is not null").select("doc_id", "text"), run, f"doc_id {kind}, {FOUND}")
 
 
 def redrawn(values: DataFrame, key: bytes) -> DataFrame:
@@ -176,8 +177,10 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     All columns and rows are kept, repeated ones too. A null text stays null with 0
     replacements. ``key`` (at most 64 bytes) is the secret that links entities and
     surrogates; the same key gives the same surrogates in a later run, save for entities
-    that had to draw again.
+    that had to draw again. Columns of ``docs`` called ``n_replaced``, ``_doc`` or
+    ``_attempts`` are left out.
     """
+    docs = docs.drop("n_replaced", "_doc", "_attempts")
     found = stored(found_entities(docs), "entities")
     again = redrawn(found.select("kind", "value").distinct(), key)
     again = found.join(again, ["kind", "value"]).groupBy("doc_id").agg(
@@ -197,7 +200,7 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     joined = docs.join(again, docs["doc_id"].eqNullSafe(again["_doc"]), "left").drop("_doc")
-    return joined.mapInPandas(run, f"{schema}, n_replaced int")
+    return map_batches(joined, run, f"{schema}, n_replaced int")
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str, key: bytes = b"replace in production") -> DataFrame:

@@ -96,8 +96,9 @@ def fit_chain(labelled: DataFrame, labels: Sequence[str], max_rows: int = 20_000
 
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
     """``docs`` without ``text``, with a probability ``p_<label>`` for each label of the
-    chain. Null and empty texts are scored as texts without words."""
-    rows = with_words(docs)
+    chain. Null and empty texts are scored as texts without words. Columns of ``docs`` that
+    have the name of a probability, or are called ``words`` or ``features``, are left out."""
+    rows = with_words(docs.drop("words", "features", *(f"p_{link.label}" for link in chain.links)))
     rows = chain.words.transform(rows) if chain.words else rows
     for i, link in enumerate(chain.links):
         rows = apply_link(rows if i == 0 or not chain.words else extend(rows, chain.links[i - 1].label), link)
