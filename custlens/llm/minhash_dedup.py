@@ -136,7 +136,8 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, k: int, percent: int)
     )
     tasks = max(1, (sizes.agg(F.sum(F.col("blocks") * F.col("work"))).first()[0] or 0) // BLOCK_SHINGLES)
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = clusters.join(sizes, "cluster").select("doc_id", "cluster", "blocks", block.alias("block"))
+    # Stored, the table has a known size: while it is small, no text is shuffled for it.
+    placed = stored(clusters.join(sizes, "cluster").select("doc_id", "cluster", "blocks", block.alias("block")), "placed_documents")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
