@@ -11,6 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Batches = Iterator[pd.DataFrame]
+# Rows that a worker holds as Python objects at once. Workers are kept from job to job and
+# seldom give memory back, so the largest frame counts for all that follow.
+ROWS = 1000
 
 
 def map_batches(rows: DataFrame, run: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -18,12 +21,13 @@ def map_batches(rows: DataFrame, run: Callable[[Batches], Batches], schema: str)
 
     ``mapInPandas`` hands such a column over as floating-point numbers, in which 64-bit ids
     lose their last digits as soon as one id of the batch is null. Here it holds Python
-    integers and None instead.
+    integers and None instead. Frames have ``ROWS`` rows at most.
     """
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in run(batch.to_pandas(integer_object_nulls=True) for batch in batches):
+        parts = (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
+        for frame in run(part.to_pandas(integer_object_nulls=True) for part in parts):
             yield pa.RecordBatch.from_pandas(frame, result, preserve_index=False)
 
     return rows.mapInArrow(convert, schema)
