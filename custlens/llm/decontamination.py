@@ -1,14 +1,13 @@
 """Documents that hold passages of benchmark items, also edited ones.
 
-1. **Seeds.** Every run of ``SEED_WORDS`` words of an item is a possible seed. Their
-   occurrences in the whole corpus are counted, and each item keeps the rarer half of its
-   own, so that phrases of everyday language start no search while an item that has been
-   copied very often still has seeds.
+1. **Seeds.** Every run of ``SEED_WORDS`` words of an item is a seed, common phrases too: in
+   an edited copy they can be all that is left intact.
 2. **Join.** Places in documents where seeds lie close together become passages, which are
    joined to the items by their seeds. A Bloom filter of fixed size spares the join the runs
    of words that no item has.
 3. **Alignment.** A Smith-Waterman alignment of the item's words with the passage scores how
-   much of the item is there, whatever words were replaced, added or left out.
+   much of the item is there, whatever words were replaced, added or left out. Passages that
+   lack too many of the item's words to reach the threshold are passed over.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.llm.hashing import mix, shingle_hashes, texts_of, word_hashes
@@ -67,21 +66,6 @@ def item_words(items: DataFrame) -> DataFrame:
     return rows.mapInPandas(run, f"item_id {kind}, words binary, seeds array<bigint>")
 
 
-def seed_counts(docs: DataFrame, packed: np.ndarray) -> DataFrame:
-    """Occurrences in ``docs`` of the word runs that pass the filter: ``seed``, ``n``."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                # Runs that reach from one text into the next are too few to matter for a count.
-                runs = shingle_hashes(word_hashes(batch["text"].iloc[at : at + 1000].tolist())[0], SEED_WORDS)
-                seeds, n = np.unique(runs[in_filter(packed, runs)], return_counts=True)
-                yield pd.DataFrame({"seed": seeds.view(np.int64), "n": n})
-
-    rows = docs.select(F.col("text").cast("binary").alias("text"))
-    return rows.mapInPandas(run, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n"))
-
-
 def seeded_passages(docs: DataFrame, packed: np.ndarray, reach: int) -> DataFrame:
     """Stretches of documents around seeds: ``doc_id``, ``start`` (in words), ``words``,
     ``seeds``. ``reach`` words around each seed belong to its passage; passages that would
@@ -122,9 +106,13 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
 
 
 def aligned(pairs: DataFrame, threshold: float) -> DataFrame:
+    def score(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
+        # No alignment scores more than the share of the item's words that the passage has.
+        return align(item, passage) if np.isin(item, passage).mean() >= threshold else (-1.0, 0)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores = [align(np.frombuffer(i, np.uint64), np.frombuffer(w, np.uint64)) for i, w in zip(batch["item"], batch["words"])]
+            scores = [score(np.frombuffer(i, np.uint64), np.frombuffer(w, np.uint64)) for i, w in zip(batch["item"], batch["words"])]
             out = batch[["doc_id", "item_id"]].assign(score=[s for s, _ in scores], last_word=batch["start"] + [e for _, e in scores])
             yield out[out["score"] >= threshold]
 
@@ -143,12 +131,8 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5) -> D
     words = stored(item_words(items), "benchmark_items")
     longest = words.agg(F.max(F.length("words"))).first()[0] or 0
     seeds = words.select("item_id", F.explode("seeds").alias("seed")).distinct()
-    counts = seed_counts(docs, seed_filter(seeds))
-    rank = Window.partitionBy("item_id").orderBy(F.coalesce("n", F.lit(0)), "seed")
-    ranked = seeds.join(counts, "seed", "left").withColumn("rank", F.percent_rank().over(rank))
-    rare = stored(ranked.filter("rank <= 0.5").select("item_id", "seed"), "benchmark_seeds")
-    passages = stored(seeded_passages(docs, seed_filter(rare), longest // 8), "seeded_passages")
-    pairs = passages.select("doc_id", "start", F.explode("seeds").alias("seed")).join(rare, "seed")
+    passages = stored(seeded_passages(docs, seed_filter(seeds), longest // 8), "seeded_passages")
+    pairs = passages.select("doc_id", "start", F.explode("seeds").alias("seed")).join(seeds, "seed")
     pairs = pairs.select("doc_id", "start", "item_id").distinct()
     pairs = pairs.join(passages.drop("seeds"), ["doc_id", "start"]).join(words.select("item_id", F.col("words").alias("item")), "item_id")
     best = F.max(F.struct("score", "last_word")).alias("best")

@@ -92,6 +92,15 @@ def test_decontamination_finds_edited_copies(spark, docs):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_decontamination_finds_copies_with_few_intact_runs(spark):
+    # Made up for the test: every fifth word of the copy is another one.
+    words = PASSAGE.split()[:40]
+    copy = " ".join("changed" if i % 5 == 2 else w for i, w in enumerate(words))
+    docs = spark.createDataFrame([(1, copy), (2, LONG[:2000])], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"], r["score"]) for r in decontamination.contaminated(docs, items).collect()] == [(1, 1, 0.7)]
+
+
 def test_language_profiles(spark, docs):
     teach = [("en", "the cat and the dog sat on the mat"), ("de", "der hund und die katze sind auf der matte"), (None, "x")]
     learned = language_id.profiles(spark.createDataFrame(teach, "lang string, text string"))
