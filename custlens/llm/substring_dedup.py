@@ -72,9 +72,11 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """Passages that stand in several documents: ``doc_id``, ``start`` and ``end`` (bytes of
     the UTF-8 text), ``first_doc_id`` (smallest id with a part of it) and ``is_copy``.
 
-    A passage is made of whole chunks, so it can lack some bytes at both ends of what is
-    really shared; those shorter than ``min_bytes`` (common short lines) do not count. Rows
-    without an id or text have none, and rows that share an id count as one document.
+    All of a copy stands in documents with smaller ids, and the smallest of them has it as a
+    passage that is none; where the two meet, a shared stretch is two passages. A passage is
+    made of whole chunks, so it can lack some bytes at both ends of what is really shared;
+    stretches shorter than ``min_bytes`` (common short lines) do not count. Rows without an
+    id or text have none, and rows that share an id count as one document.
     """
     chunks = stored(document_chunks(docs), "document_chunks")
     rows = chunks.select("doc_id", F.posexplode("digests").alias("i", "digest"), "ends").select(
@@ -83,14 +85,18 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     ids = chunks.select("doc_id", F.explode("digests").alias("digest"))
     shared = ids.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     found = rows.join(shared.filter("first < last").drop("last"), "digest").select("doc_id", "start", "end", "first").distinct()
+    found = found.withColumn("is_copy", F.col("doc_id") > F.col("first"))
     order = Window.partitionBy("doc_id").orderBy("start", "end")
-    new = F.when(F.col("start") > F.lag("end", 1, -1).over(order), 1).otherwise(0)
-    passages = found.withColumn("new", new).withColumn("passage", F.sum("new").over(order)).groupBy("doc_id", "passage").agg(
+    apart = F.col("start") > F.lag("end", 1, -1).over(order)
+    turn = apart | (F.col("is_copy") != F.lag("is_copy").over(order))
+    found = found.withColumns({"apart": apart.cast("int"), "turn": turn.cast("int")})
+    found = found.withColumns({"stretch": F.sum("apart").over(order), "passage": F.sum("turn").over(order)})
+    passages = found.groupBy("doc_id", "stretch", "passage", "is_copy").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first_doc_id")
     )
-    return passages.filter(F.col("end") - F.col("start") >= min_bytes).select(
-        "doc_id", "start", "end", "first_doc_id", (F.col("doc_id") > F.col("first_doc_id")).alias("is_copy")
-    )
+    stretch = Window.partitionBy("doc_id", "stretch")
+    passages = passages.withColumn("bytes", F.max("end").over(stretch) - F.min("start").over(stretch))
+    return passages.filter(F.col("bytes") >= min_bytes).select("doc_id", "start", "end", "first_doc_id", "is_copy")
 
 
 def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -98,6 +104,12 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
     spans = passages.filter("is_copy").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
     columns = docs.columns
 
+    def character(data: bytes, at: int, step: int) -> int:
+        """The nearest place from ``at`` on where a character starts, so that none is split."""
+        while 0 < at < len(data) and data[at] & 0xC0 == 0x80:
+            at += step
+        return at
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = []
@@ -105,9 +117,8 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 if text is not None and cuts is not None:
                     data, at, left = text.encode(), 0, []
                     for cut in cuts:
-                        left.append(data[at : cut["start"]])
-                        at = cut["end"]
-                    # An end can fall inside a character, of which both parts are dropped.
+                        left.append(data[at : character(data, cut["start"], 1)])
+                        at = max(at, character(data, cut["end"], -1))
                     text = (b"".join(left) + data[at:]).decode(errors="ignore")
                 texts.append(text)
             yield batch[columns].assign(text=texts)
@@ -116,6 +127,10 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return map_batches(docs.join(spans, "doc_id", "left").select(*columns, "_cuts"), run, schema)
 
 
-def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages that repeat across all documents."""
-    return repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
+def documents_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents: ``doc_id``, ``text`` without the passages that are copies, and the
+    ``passages`` that the whole text shares with other documents (null if none)."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    found = stored(repeated_passages(docs), "repeated_passages")
+    passages = F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id", "is_copy"))).alias("passages")
+    return without_copies(docs, found).join(found.groupBy("doc_id").agg(passages), "doc_id", "left")
