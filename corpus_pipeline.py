@@ -23,8 +23,8 @@ def clear_names(docs: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled documents teach."""
-    found = language_id.identify(clear_names(docs), language_id.profiles(docs), keep_text=True)
-    return found.filter(F.col("lang_pred") != language_id.UNKNOWN).drop("lang_pred", "score").toDF(*docs.columns)
+    found = stored(language_id.identify(clear_names(docs), language_id.profiles(docs), keep_text=True), "identified")
+    return language_id.without_foreign(found).drop("lang_pred", "score").toDF(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

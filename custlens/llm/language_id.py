@@ -112,6 +112,21 @@ def identify(docs: DataFrame, learned: dict[str, np.ndarray], keep_text: bool =
     return map_batches(docs, run, f"{schema}, lang_pred string, score double")
 
 
+def without_foreign(found: DataFrame) -> DataFrame:
+    """The rows of ``identify`` whose text is in the language found, ``lang`` being its label.
+
+    The nearest language is not the text's own if no profile teaches that one. Texts score
+    less than half the median of all documents labelled with the language found then, and
+    clean ones do not. Where no label agrees with a language, only a score of 0 tells.
+    """
+    right = found.filter(F.col("lang") == F.col("lang_pred")).groupBy("lang_pred")
+    least = right.agg((F.percentile_approx("score", 0.5) / 2).alias("least_score"))
+    # One row for each language.
+    rows = found.join(F.broadcast(least), "lang_pred", "left")
+    kept = (F.col("score") > 0) & (F.col("score") >= F.coalesce("least_score", F.lit(0.0)))
+    return rows.filter(kept & (F.col("lang_pred") != UNKNOWN)).select(found.columns)
+
+
 def held_out() -> Column:
     """A quarter of the documents, chosen by id, from which no profile learns."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -43,3 +43,11 @@ def test_stages_keep_what_they_should(spark, data_dir):
 def test_stages_take_an_empty_table(spark, data_dir):
     for _, stage in STAGES:
         assert stage(spark, spark.createDataFrame([], SCHEMA), data_dir).count() == 0
+
+
+def test_texts_in_other_languages_go(spark, data_dir):
+    # Made up for the test: Russian and Greek, which no label teaches, one with English names.
+    other = ["кошка и собака сидели на ковре, пока шёл дождь", "η γάτα και ο σκύλος κάθονταν στο χαλί", "мы купили Windows и Word в городе вчера вечером"]
+    texts = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, "the dog and the cat wanted to go out", None), *((10 + i, t, None) for i, t in enumerate(other))]
+    docs = spark.createDataFrame([(i, t, lang, None, 5, 7, "x", "y", None, 3) for i, t, lang in texts], SCHEMA)
+    assert sorted(r["doc_id"] for r in STAGES[0][1](spark, docs, data_dir).collect()) == [1, 2, 3]
