@@ -168,16 +168,16 @@ def page_lines(pages: DataFrame) -> DataFrame:
 
 
 def repeated_lines(rows: DataFrame) -> DataFrame:
-    """``row`` and ``cut``: the lines that a page shares with its nearest neighbour.
+    """``host``, ``content`` and ``cut``: the lines that a page shares with its nearest neighbour.
 
-    ``rows`` has ``row`` (unique), ``url``, ``open`` and ``digests``. Neighbours are the
-    pages before and after in the order of host and path; the one whose path agrees for
-    longer is nearer, and a page alone on its host has none.
+    ``rows`` has ``host``, ``path``, ``content``, ``open`` and ``digests``. Rows of a host with
+    the same content are one page, at the first of their paths, so that no page is compared
+    with its own copy. Neighbours are the pages before and after in the order of host and
+    path; the one whose path agrees for longer is nearer, and a page alone on its host has none.
     """
-    address = F.regexp_replace(F.lower("url"), r"^[a-z]+://(www\.)?", "")
-    host = F.regexp_extract(address, r"^[^/?#]*", 0)
-    path = F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1)
-    placed = positions(rows.filter("url is not null").select("row", "open", "digests", host.alias("host"), path.alias("path")), [], [F.col("host"), F.col("path"), F.col("row")])
+    first = [F.min("path").alias("path"), F.first("open").alias("open"), F.first("digests").alias("digests")]
+    pages = stored(rows.filter("host is not null").groupBy("host", "content").agg(*first), "distinct_pages")
+    placed = positions(pages, [], [F.col("host"), F.col("path"), F.col("content")])
     placed = stored(placed, "page_order")
     other = placed.select(F.explode(F.array(F.col("position") - 1, F.col("position") + 1)).alias("position"), F.struct("host", "path", "digests").alias("other"))
 
@@ -190,25 +190,31 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
             for path, opened, own, near in zip(batch["path"], batch["open"], batch["digests"], batch["near"]):
                 nearest = max(near, key=lambda o: (agreeing(path, o["path"]), o["path"], len(o["digests"])))
                 cuts.append([int(opened[i]) for i in shared_lines(list(own), list(nearest["digests"]))])
-            yield batch[["row"]].assign(cut=cuts)
+            yield batch[["host", "content"]].assign(cut=cuts)
 
     pairs = placed.join(other, "position").filter("host = other.host")
-    near = pairs.groupBy("row").agg(F.first("path").alias("path"), F.first("open").alias("open"), F.first("digests").alias("digests"), F.collect_list("other").alias("near"))
-    return near.mapInPandas(run, "row bigint, cut array<int>").filter(F.size("cut") > 0)
+    near = pairs.groupBy("host", "content").agg(F.first("path").alias("path"), F.first("open").alias("open"), F.first("digests").alias("digests"), F.collect_list("other").alias("near"))
+    return near.mapInPandas(run, "host string, content bigint, cut array<int>").filter(F.size("cut") > 0)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of each row of ``pages``.
 
     Blocks are joined by a line break in page order. A page that is null, empty or without
-    main text has an empty ``text``. Rows may repeat; a repeated page is its own neighbour
-    then, and loses the lines that have no mark. A page without a URL has no neighbour.
+    main text has an empty ``text``. Rows may repeat, and copies of a page on one host have the
+    same text. A page without a URL has no neighbour.
     """
-    rows = stored(page_lines(pages).withColumn("row", F.monotonically_increasing_id()), "page_lines")
+    address = F.regexp_replace(F.lower("url"), r"^[a-z]+://(www\.)?", "")
+    rows = page_lines(pages).withColumns({
+        "host": F.regexp_extract(address, r"^[^/?#]*", 0),
+        "path": F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1),
+        "content": F.xxhash64("lines", "open"),
+    })
+    rows = stored(rows, "page_lines")
     cuts = stored(repeated_lines(rows), "repeated_lines")
     left = F.filter("lines", lambda _, i: ~F.array_contains("cut", i))
     text = F.array_join(F.when(F.col("cut").isNull(), F.col("lines")).otherwise(left), "\n")
-    found = rows.join(cuts, "row", "left").select("page_id", "url", text.alias("text"))
+    found = rows.join(cuts, ["host", "content"], "left").select("page_id", "url", text.alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
