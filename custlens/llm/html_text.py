@@ -10,7 +10,6 @@ them. Lines without either mark are decided by the comparison.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,14 +23,16 @@ from custlens.operators.ranking import positions
 from custlens.session import stored
 
 # Elements without an end tag, elements that hold a block of text, and elements whose
-# content is never part of the main text.
+# content is never part of the main text. A form is dropped inside an article only: elsewhere it
+# can hold the whole page.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
-DROPPED = set("aside button canvas dialog fieldset footer form head iframe menu nav noscript object script select style svg template textarea".split())
-# Words in a class, id or role that say the same.
+DROPPED = set("aside button canvas dialog fieldset footer head iframe menu nav noscript object script select style svg template textarea".split())
+# Names in a class, id or role that say the same, unless an article or main element follows inside.
+# Only whole names count: "no-sidebar" and "related-work" hold main text.
 DROPPED_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice popup promo promotion related search share sharing sidebar social "
@@ -39,7 +40,7 @@ DROPPED_WORDS = set(
 )
 # Elements that end an open one of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-NONE, OPEN, MAIN = "none", "open", "main"
+GONE, NONE, OPEN, MAIN = "gone", "none", "open", "main"
 
 
 class PageLines(HTMLParser):
@@ -61,7 +62,7 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
         self.text.clear()
-        if line and self.mark != NONE:
+        if line and self.mark not in (GONE, NONE):
             self.lines.append((line, self.mark))
 
     def leave(self, tags: set[str], within: set[str]) -> None:
@@ -86,16 +87,16 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         named = dict(attrs)
-        words = set(re.split(r"[^a-z]+", " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower()))
+        names = set(" ".join(named.get(k) or "" for k in ("class", "id", "role")).lower().split())
         mark = self.mark
-        if mark == NONE or tag in DROPPED or tag == "header" and mark != MAIN or "hidden" in named:
+        if mark == GONE or tag in DROPPED or "hidden" in named:
+            mark = GONE
+        elif tag == "header" and mark != MAIN or tag == "form" and mark == MAIN:
             mark = NONE
-        elif tag not in ("html", "body") and words & DROPPED_WORDS:
+        elif tag not in ("html", "body", "main") and names & DROPPED_WORDS:
             mark = NONE
         elif tag in ("article", "main") or named.get("role") == "main" or named.get("itemprop") == "articleBody":
             mark = MAIN
-        if mark == NONE != self.mark:
-            self.end_line() if tag in BLOCK else None
         self.elements.append((tag, mark))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -115,7 +116,7 @@ class PageLines(HTMLParser):
                     return
 
     def handle_data(self, data: str) -> None:
-        if self.mark != NONE:
+        if self.mark not in (GONE, NONE):
             self.text.append(data)
 
 
