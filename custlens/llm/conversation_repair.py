@@ -223,9 +223,9 @@ def repair(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     edits = found.filter("place is not null").select("conv_id", "place", "edit", "content", "new_role")
     # Copies within a conversation share their content, and only one of them stays.
     texts = with_content(turns).groupBy("content").agg(F.first("role").alias("role"), F.first("text").alias("text"))
-    messages = edits.join(texts, "content", "left")
-    role, text = F.coalesce("new_role", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    return reports, messages.select("conv_id", "place", "edit", role, text)
+    given = edits.filter("edit <> 'I'").join(texts, "content").select("conv_id", "place", "edit", F.coalesce("new_role", "role").alias("role"), "text")
+    new = edits.filter("edit = 'I'").select("conv_id", "place", "edit", F.col("new_role").alias("role"), F.lit("").alias("text"))
+    return reports, given.unionAll(new)
 
 
 def transcript_digests(messages: DataFrame) -> DataFrame:
