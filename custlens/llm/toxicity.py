@@ -4,6 +4,10 @@ Labels are predicted one after the other. Each model sees the words of a text an
 probabilities that the models before it gave. While a chain learns, those come from models
 that have not seen the row (out-of-fold predictions), so later models learn how far earlier
 ones can be trusted on new texts.
+
+A text is known by its words and by the beginnings of its words: many languages put several
+endings or further words behind a telling one, so that each whole word is rare. Those count
+that are clearly more or less frequent under one of the labels, however many they are.
 """
 
 from __future__ import annotations
@@ -13,15 +17,17 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.session import stored
 
-# Words that models know at most, and labelled texts that a word must occur in.
-VOCABULARY, MIN_TEXTS = 10_000, 5
+# Letters that a beginning of a word has.
+BEGINNINGS = (3, 4, 5)
+# Standard errors by which a word's share of texts must differ under a label, and texts it must occur in.
+CLEAR, MIN_TEXTS = 4.0, 3
 FOLDS = 3
 
 
@@ -36,16 +42,40 @@ class Link:
 
 @dataclass
 class Chain:
-    """Models in the order of prediction, and the words they know (none: no labelled text)."""
+    """Models in the order of prediction, and the words they know (none: no word tells anything)."""
 
     words: CountVectorizerModel | None
     links: list[Link]
 
 
+def beginnings(letters: int) -> Column:
+    """The distinct beginnings of longer words, marked by a ``*``."""
+    longer = F.filter("words", lambda word: F.length(word) > letters)
+    return F.array_distinct(F.transform(longer, lambda word: F.concat(F.substring(word, 1, letters), F.lit("*"))))
+
+
 def with_words(docs: DataFrame) -> DataFrame:
-    """``docs`` with the distinct ``words`` of ``text`` in its place; case is ignored."""
+    """``docs`` with its distinct ``words`` and their beginnings in place of ``text``; case is
+    ignored, and a null text has none."""
     words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"))
-    return docs.withColumn("words", words).drop("text")
+    rows = docs.withColumn("words", words).drop("text")
+    return rows.withColumn("words", F.concat("words", *map(beginnings, BEGINNINGS)))
+
+
+def telling_words(rows: DataFrame, labels: Sequence[str]) -> list[str]:
+    """Words whose share of texts clearly differs between the values of a label."""
+    ones = {label: F.coalesce(F.sum(F.col(label).cast("long")), F.lit(0)) for label in labels}
+    texts = {label: F.count(label) for label in labels}
+    totals = rows.agg(*(c.alias(f"one_{k}") for k, c in ones.items()), *(c.alias(f"n_{k}") for k, c in texts.items())).first()
+    counts = rows.select(F.explode("words").alias("word"), *labels).groupBy("word")
+    counts = counts.agg(F.count("*").alias("n"), *(c.alias(f"one_{k}") for k, c in ones.items()), *(c.alias(f"n_{k}") for k, c in texts.items()))
+    clear = F.lit(False)
+    for k in labels:
+        one, n = totals[f"one_{k}"], totals[f"n_{k}"]
+        if 0 < one < n:
+            share, gap = F.col(f"n_{k}") / n, F.col(f"one_{k}") / one - (F.col(f"n_{k}") - F.col(f"one_{k}")) / (n - one)
+            clear |= gap * gap > CLEAR**2 * share * (1 - share) * (1 / one + 1 / (n - one))
+    return sorted(r["word"] for r in counts.filter(clear & (F.col("n") >= MIN_TEXTS)).select("word").collect())
 
 
 def fit_link(rows: DataFrame, label: str) -> Link:
@@ -75,16 +105,17 @@ def extend(rows: DataFrame, label: str) -> DataFrame:
 def fit_chain(labelled: DataFrame, labels: Sequence[str], max_rows: int = 20_000) -> Chain:
     """Models for ``labels`` (0, 1 or null) in the given order, from ``doc_id`` and ``text``.
 
-    They learn from about ``max_rows`` rows, chosen by a hash of the id.
+    They learn from about ``max_rows`` rows, chosen by a hash of the id. The words that count are
+    chosen once, from all these rows.
     """
     share = max_rows / max(max_rows, labelled.count())
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
     fold = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(FOLDS)).alias("fold")
     rows = stored(with_words(labelled.filter(chosen).select("text", fold, *labels)), "labelled_words")
-    if rows.isEmpty():
-        return Chain(None, [Link(label, None, 0.0) for label in labels])
-    counter = CountVectorizer(vocabSize=VOCABULARY, minDF=min(MIN_TEXTS, rows.count()), binary=True, inputCol="words", outputCol="features")
-    chain = Chain(counter.fit(rows), [])
+    words = telling_words(rows, labels)
+    if not words:
+        return Chain(None, [Link(label, None, float(rows.agg(F.avg(label)).first()[0] or 0)) for label in labels])
+    chain = Chain(CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="features").setBinary(True), [])
     rows = stored(chain.words.transform(rows).drop("words"), "labelled_features")
     for label in labels:
         chain.links.append(fit_link(rows, label))
@@ -105,7 +136,7 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
     return rows.drop("features", "words")
 
 
-def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.35) -> DataFrame:
+def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
     """Toxicity of all documents, learned from the labelled ones: quality first, then
     toxicity with the quality's probability."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
