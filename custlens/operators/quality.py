@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,18 +23,30 @@ def quality_report(
     with ``null_count`` null and ``missing`` true.
 
     The work is one two-level aggregate: distinct rows with their multiplicity first,
-    then per group, so duplicates and null counts come from the same shuffle.
+    then per group, so duplicates and null counts come from the same shuffle. A row is known
+    by a 128-bit hash and by which of its columns are null; only these are shuffled.
     """
     by = list(by)
     present = [c for c in required if c in df.columns]
     absent = [c for c in required if c not in df.columns]
     compare = [c for c in (compare or df.columns) if c not in by]
 
-    distinct = df.groupBy(*by, *compare).agg(F.count(F.lit(1)).alias("_n"))
+    # Hashes pass over nulls, so the places of the nulls belong to the key, 60 to a number.
+    looked_at = list(dict.fromkeys([*compare, *present]))
+    marks = [F.when(F.col(c).isNull(), F.lit(1 << i % 60)).otherwise(F.lit(0)).cast("bigint") for i, c in enumerate(looked_at)]
+    nulls = [sum(marks[i + 1:i + 60], marks[i]).alias(f"_nulls_{i // 60}") for i in range(0, len(marks), 60)]
+    hashes = [F.xxhash64(F.lit(seed), *compare).alias(f"_hash_{seed}") for seed in (1, 2)]
+    distinct = df.select(*by, *hashes, *nulls).groupBy(*by, "_hash_1", "_hash_2", *[f"_nulls_{i}" for i in range(len(nulls))])
+    distinct = distinct.agg(F.count(F.lit(1)).alias("_n"))
+
+    def is_null(column: str) -> Column:
+        place = looked_at.index(column)
+        return F.col(f"_nulls_{place // 60}").bitwiseAND(F.lit(1 << place % 60)) != 0
+
     per_group = distinct.groupBy(*by).agg(
         F.sum("_n").alias("rows"),
         F.count(F.lit(1)).alias("_distinct"),
-        *[F.sum(F.when(F.col(c).isNull(), F.col("_n")).otherwise(0)).alias(f"_null_{i}")
+        *[F.sum(F.when(is_null(c), F.col("_n")).otherwise(0)).alias(f"_null_{i}")
           for i, c in enumerate(present)],
     )
     entries = [

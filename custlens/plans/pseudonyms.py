@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
+import hmac
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +18,18 @@ IDENTIFYING = ("customer_id", "customer_reference", "title", "first_name", "last
 
 
 def customer_key(secret: str, market: Column, customer: Column) -> Column:
-    """HMAC-SHA-256 of market and customer number under ``secret``; null for a null number."""
+    """HMAC-SHA-256 of market and customer number under ``secret``; null for a null number.
+
+    The secret travels inside the function's code. As a literal it would stand in query plans,
+    and so in event logs.
+    """
     key = secret.encode()
-    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
-    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
-    message = F.concat(F.coalesce(market, F.lit("")), F.lit("|"), customer).cast("binary")
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
+
+    @F.pandas_udf("string")
+    def keyed(message: pd.Series) -> pd.Series:
+        return message.map(lambda m: None if m is None else hmac.digest(key, m.encode(), "sha256").hex())
+
+    return keyed(F.concat(F.coalesce(market, F.lit("")), F.lit("|"), customer))
 
 
 def pseudonymised(lines: DataFrame, table: str, secret: str) -> DataFrame:

@@ -357,6 +357,30 @@ def purchase_gap_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def away_shares(observations: DataFrame, group: str = "country_code") -> DataFrame:
+    """Product-limit estimate of the share that has not come back, per ``group`` and ``days``.
+
+    ``observations`` has ``days`` and ``ended``: whether the pause ended in a return after so
+    many days, or had only lasted that long when it was last seen. Pauses still open count
+    among those at risk for as long as they were seen. They are counted per length first, so the
+    running totals go over a table bounded by the number of days.
+    """
+    lengths = observations.groupBy(group, "days").agg(F.count("*").alias("n"), F.count(F.when(F.col("ended"), 1)).alias("returned"))
+    longer = Window.partitionBy(group).orderBy(F.desc("days"))
+    ended = lengths.withColumn("at_risk", F.sum("n").over(longer)).filter("returned > 0")
+    away = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.partitionBy(group).orderBy("days"))
+    return ended.select(group, F.col("days").cast("int").alias("days"), "at_risk", "returned", away.alias("away_share"))
+
+
+def purchase_survival_curves_query(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    """Per market, the share of buyers still away so many days after a purchase."""
+    day = as_date(as_of)
+    gaps = _gaps(_purchases_of_address_customers(spark, data_dir, before=day))
+    ended = gaps.filter(F.col("gap").isNotNull()).select("country_code", F.col("gap").alias("days"), F.lit(True).alias("ended"))
+    last = gaps.groupBy(*KEY).agg(F.max("day").alias("day"))
+    return away_shares(ended.unionAll(last.select("country_code", F.datediff(F.lit(day), "day"), F.lit(False))))
+
+
 def reactivated_customers_query(
     spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF, min_gap_days: int = 365
 ) -> DataFrame:
@@ -673,6 +697,17 @@ SELECT country_code, customer_id, count(*) AS purchase_days, min(day) AS first_p
        date_diff('day', min(day), max(day)) / (count(*) - 1) AS mean_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days
 FROM g GROUP BY ALL HAVING count(*) >= 2"""
 
+PURCHASE_SURVIVAL_CURVES_SQL = _with(*_BASE, _PURCHASE_DAYS) + """,
+    o AS (SELECT country_code, lead(day) OVER (PARTITION BY country_code, customer_id ORDER BY day) AS back, day
+          FROM pdays WHERE day < DATE '2026-01-01'),
+    l AS (SELECT country_code, back IS NOT NULL AS ended, date_diff('day', day, coalesce(back, DATE '2026-01-01')) AS days FROM o),
+    r AS (SELECT country_code, days, count(*) AS returned FROM l WHERE ended GROUP BY ALL),
+    a AS (SELECT r.country_code, r.days, r.returned, count(*) AS at_risk
+          FROM r JOIN l ON l.country_code = r.country_code AND l.days >= r.days GROUP BY ALL)
+SELECT country_code, CAST(days AS INTEGER) AS days, at_risk, returned,
+       product(1 - returned / at_risk) OVER (PARTITION BY country_code ORDER BY days) AS away_share
+FROM a"""
+
 REACTIVATED_CUSTOMERS_SQL = _with(*_BASE, _PURCHASE_DAYS) + """,
     g AS (SELECT *, date_diff('day', lag(day) OVER (PARTITION BY country_code, customer_id ORDER BY day), day) AS gap
           FROM pdays WHERE day < DATE '2026-01-01'),

@@ -71,9 +71,9 @@ def extract_from_records(records: DataFrame, headers: DataFrame, table: str) ->
     own = headers.filter(F.col("extract") == EXPORT_NAMES[table])
     width = own.agg(F.max(F.size("names"))).first()[0] or 1
     given = [f for f in schema.fields if f.name not in ("line_no", "country_code")]
-    places = own.select("file_name", "header_line", *[F.array_position("names", f.name).cast("int").alias(f"at_{f.name}") for f in given])
+    places = own.select("country_code", "file_name", "header_line", *[F.array_position("names", f.name).cast("int").alias(f"at_{f.name}") for f in given])
     rows = records.filter(F.col("extract") == EXPORT_NAMES[table]).select("line_no", "country_code", "file_name", "record")
-    rows = rows.join(places, "file_name").filter(F.col("line_no") > F.col("header_line"))
+    rows = rows.join(places, ["country_code", "file_name"]).filter(F.col("line_no") > F.col("header_line"))
     parsed = rows.withColumn("_row", _fields("record", width))
     parsed = parsed.withColumn("_values", F.array(*[F.col(f"_row.c{i}") for i in range(width)]))
 

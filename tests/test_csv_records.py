@@ -1,5 +1,6 @@
 """Both flows from the records of CSV files; all records are made up for the tests."""
 
+import hmac
 from decimal import Decimal
 
 import pytest
@@ -21,7 +22,7 @@ FILES = {
     ("F01", "advertising_data", "d"): ["customer_id;advertising_date;media_code", "1;2023-01-01;M1"],
     ("F01", "email_preferences", "p"): ["customer_id;email_type"],
     ("F01", "customer_groups", "g"): ["customer_id;customer_group", "1;A"],
-    ("F02", "customer_addresses", "b"): [ADDRESSES.replace("phone;", ""), "1;1;;X;Y;web;1;Z;Y;;"],
+    ("F02", "customer_addresses", "a0"): [ADDRESSES.replace("phone;", ""), "1;1;;X;Y;web;1;Z;Y;;"],
 }
 
 
@@ -68,4 +69,8 @@ def test_pseudonymised_lines(spark):
     assert one["customer_key"] == same["customer_key"] != other["customer_key"] and none["customer_key"] is None
     assert (one["birth_year"], same["birth_year"]) == (None, 1980)
     assert set(one.asDict()) == {"customer_key", "birth_year", "line_no", "country_code"}
+    hidden = pseudonymised(rows, "customer_addresses", "a secret made up for this test")
+    plan = hidden._jdf.queryExecution().toString().lower()
+    assert "made up for" not in plan and b"made up for".hex() not in plan
+    assert one["customer_key"] == hmac.digest(b"s", b"F01|0000000007", "sha256").hex()
     assert pseudonymised(rows, "customer_addresses", "t").filter(F.col("line_no") == 1).first()["customer_key"] != one["customer_key"]

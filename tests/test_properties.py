@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from paths import data_root
 from sqlcheck import duck
 
+from custlens.operators.quality import quality_report
 from custlens.plans import contacts, estimates, markets, models, orders, quality, rfm, sales
 from custlens.sources.extracts import read_extract
 
@@ -228,6 +229,12 @@ def test_input_quality_report_counts(spark, small):
     assert (row["rows"], row["null_count"], row["duplicate_rows"], row["missing"]) == (n, nulls, dups, False)
 
 
+def test_rows_that_differ_only_in_the_place_of_a_null_are_distinct(spark):
+    rows = [("F01", "x", None), ("F01", None, "x"), ("F01", None, "x"), ("F01", None, None)]
+    found = quality_report(spark.createDataFrame(rows, "country_code string, a string, b string"), ["a", "b", "c"]).collect()
+    assert {tuple(r) for r in found} == {("F01", "a", 4, 3, 1, False), ("F01", "b", 4, 2, 1, False), ("F01", "c", 4, None, 1, True)}
+
+
 def test_input_quality_report_missing_column(spark):
     df = spark.createDataFrame([(1, "F01", "1")], "line_no long, country_code string, customer_id string")
     rep = quality.input_quality_report({"email_preferences": df}).collect()
