@@ -3,7 +3,9 @@
 In each pass a vector's key is the signs of its products with random directions. Vectors at
 a small angle share most signs, so sorting by key puts many of them close together, and each
 vector is compared with a bounded number of neighbours in that order. The number of passes
-follows from the number of vectors and the recall asked for. Links of all passes are united
+follows from the recall asked for and from how crowded the order is, which a first pass
+measures: where many vectors point one way, a window covers little of them and more passes are
+needed. Directions are taken from the mean of all vectors, which parts such crowds. Links of all passes are united
 to components. Within a component, all vectors are then compared block by block, which
 counts every link of a large group although a window sees only part of it.
 
@@ -29,27 +31,35 @@ BITS = 62
 BLOCK = 2000
 
 
-def passes_needed(vectors: int, similarity: float, recall: float) -> int:
-    """Passes after which a pair at ``similarity`` has met with probability ``recall``."""
-    bits = math.log2(max(2.0, vectors / NEIGHBOURS))
-    met = (1 - math.acos(similarity) / math.pi) ** bits
-    return math.ceil(math.log(1 - recall) / math.log(1 - met))
-
-
 def units(vectors: pd.Series) -> np.ndarray:
     rows = np.stack(vectors.to_list()).astype(np.float64)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def sort_keys(vectors: DataFrame, passes: int) -> DataFrame:
+def mean_directions(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """The mean unit vector for each length of vectors. One row per task reaches the driver."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for size, rows in batch["embedding"].groupby(batch["embedding"].map(len)):
+                sums[size] = sums.get(size, 0) + np.append(units(rows).sum(axis=0), len(rows))
+        yield pd.DataFrame({"size": list(sums), "sums": list(sums.values())})
+
+    found = vectors.select("embedding").mapInPandas(run, "size int, sums array<double>").toPandas()
+    totals = {size: np.sum(rows.to_list(), axis=0) for size, rows in found["sums"].groupby(found["size"])}
+    return {size: total[:-1] / total[-1] for size, total in totals.items()}
+
+
+def sort_keys(vectors: DataFrame, means: dict[int, np.ndarray], passes: int) -> DataFrame:
     """One row per vector and pass, with the vector's ``size`` and its ``key`` in the pass."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, rows in batch.groupby(batch["embedding"].map(len)):
-                directions = np.random.default_rng(size).standard_normal((size, passes * BITS))
-                signs = (units(rows["embedding"]) @ directions > 0).reshape(len(rows), passes, BITS)
+                directions = np.random.default_rng(size).standard_normal((passes * BITS, size)).T
+                signs = ((units(rows["embedding"]) - means[size]) @ directions > 0).reshape(len(rows), passes, BITS)
                 yield rows.assign(size=size, keys=list(signs @ (1 << np.arange(BITS, dtype=np.int64)[::-1])))
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema)
@@ -57,6 +67,38 @@ def sort_keys(vectors: DataFrame, passes: int) -> DataFrame:
     return keyed.select("size", F.posexplode("keys").alias("turn", "key"), "vec_id", "embedding")
 
 
+def passes_needed(keyed: DataFrame, means: dict[int, np.ndarray], vectors: int, similarity: float, recall: float) -> int:
+    """Passes after which a pair at ``similarity`` has met with probability ``recall``, on average.
+
+    A pair meets in a pass if it shares more of the first bits of the key than a vector shares
+    with the one ``NEIGHBOURS`` places further on in the order of ``keyed``, a first pass. Each bit
+    parts it with a probability that depends on its angle as seen from the mean. Where the
+    two compared are near themselves, the whole window is one group and its pairs are found.
+    """
+    apart = math.sqrt(2 - 2 * similarity)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
+        for batch in batches:
+            rows = batch if last is None else pd.concat([last, batch])
+            for size, group in rows.groupby("size"):
+                keys, directions = group["key"].to_numpy(), units(group["embedding"])
+                near = (directions[NEIGHBOURS:] * directions[:-NEIGHBOURS]).sum(axis=1) >= similarity
+                bits = np.array([BITS + 1 - int(x).bit_length() for x in keys[NEIGHBOURS:] ^ keys[:-NEIGHBOURS]])
+                angle = 2 * np.arcsin(np.minimum(0.98, apart / 2 / np.linalg.norm(directions[NEIGHBOURS:] - means[size], axis=1)))
+                halvings = np.where(near, 0, bits * -np.log2(1 - angle / math.pi))
+                yield pd.DataFrame({"quarters": np.ceil(4 * halvings).astype(int)})
+            last = rows.iloc[-NEIGHBOURS:]
+
+    order = ["size", "key", "vec_id"]
+    shared = keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(run, "quarters int").groupBy("quarters").count().toPandas()
+    met = 0.5 ** (shared["quarters"].to_numpy(dtype=float) / 4)
+    share, passes = shared["count"].to_numpy(dtype=float) / max(1, vectors), 1
+    while (share * (1 - met) ** passes).sum() > 1 - recall:
+        passes += 1
+    return passes
+
+
 def window_links(keyed: DataFrame, similarity: float) -> DataFrame:
     """Links ``a``, ``b`` that connect the near vectors of each window."""
 
@@ -128,8 +170,9 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9, recall: float = 0.
     rows = vectors.select("vec_id", "embedding", usable.alias("usable"))
     found = rows.filter("usable").groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n"))
     found = stored(found.select("vec_id", "n", "embedding"), "distinct_vectors")
-    keyed = sort_keys(found.select("vec_id", "embedding"), passes_needed(found.count(), similarity, recall))
-    components = smallest_in_component(window_links(keyed, similarity))
+    vectors, means = found.select("vec_id", "embedding"), mean_directions(found)
+    passes = passes_needed(sort_keys(vectors, means, 1), means, found.count(), similarity, recall)
+    components = smallest_in_component(window_links(sort_keys(vectors, means, passes), similarity))
     near = link_counts(found, components, similarity)
     groups = found.select(F.col("vec_id").alias("first"), "n", "embedding")
     near = groups.join(near.withColumnRenamed("vec_id", "first"), "first", "left")
