@@ -1,9 +1,9 @@
-"""Streaming queries over a data folder, for the entry module.
+"""Bring a stored extract through the streaming jobs, as when a job is first set up.
 
-The extracts are single tables, so these functions deliver each one as it would arrive: in
-a few batches by time of extraction (invoice lines) or line number (advertising lines). The
-job runs after every delivery and goes on from its checkpoint, so the order of arrival
-depends on no file times.
+The extract is handed over as it would have arrived: in a few deliveries by time of extraction
+(invoice lines) or line number (advertising lines). The job runs after every delivery and
+goes on from its checkpoint, so the order of arrival depends on no file times. Each function
+returns the table that the job has built in the shared folder; later lines can be added to it.
 """
 
 from __future__ import annotations

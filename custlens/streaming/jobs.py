@@ -8,20 +8,16 @@ resumes after its last committed micro-batch.
 Exactly-once results come from two Spark mechanisms:
 
 * stateful aggregations keep their state in the checkpointed state store and emit the
-  new absolute values of the keys a batch changed; the sink replaces those keys, which
-  gives the same table when a batch is retried;
-* outputs written per batch (alerts state, finalised days, marks) are keyed by the batch
-  or replace their own earlier rows, and the file sink's commit log makes appended
-  late-line corrections appear once per batch.
+  new absolute values of the keys a batch changed; they are stored under the number of the
+  batch, and a retried batch overwrites them;
+* the file sink's commit log makes appended late-line corrections appear once per batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     LongType,
@@ -35,7 +31,7 @@ from custlens.functions.cleaning import normalize_customer_id, valid_date
 from custlens.operators.cleaning import clean_transactions
 from custlens.operators.relational import keep_last, last_non_null, sum_or_zero
 from custlens.schemas import EXTRACT_SCHEMAS
-from custlens.streaming.tables import KeyedTable, keep_latest, replace_by_key
+from custlens.streaming.tables import LatestRows
 
 MONEY = DecimalType(18, 2)
 
@@ -72,20 +68,14 @@ INVOICE_COLUMNS = [
 ]
 
 
-def invoice_table(spark: SparkSession, path: str) -> KeyedTable:
+def run_dedup_ingest(spark: SparkSession, lines: DataFrame, table_path: str, checkpoint: str) -> LatestRows:
+    """Store the invoice lines of each micro-batch, one per invoice. The table shows per
+    invoice the line that is last in (extracted_at, line_no) order, whatever batch it came in."""
     schema = StructType([EXTRACT_SCHEMAS["customer_transactions"][c] for c in INVOICE_COLUMNS])
-    return KeyedTable(spark, path, INVOICE_KEY, schema)
+    table = LatestRows(spark, table_path, INVOICE_KEY, schema, INVOICE_ORDER)
 
-
-def run_dedup_ingest(spark: SparkSession, lines: DataFrame, table_path: str, checkpoint: str) -> KeyedTable:
-    """Upsert each micro-batch into the invoice table, keeping per invoice the line that
-    is last in (extracted_at, line_no) order. Keeping the later version is idempotent, so
-    a retried batch leaves the table unchanged."""
-    table = invoice_table(spark, table_path)
-    merge = keep_latest(INVOICE_KEY, INVOICE_ORDER)
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(keep_last(batch.select(*INVOICE_COLUMNS), INVOICE_KEY, INVOICE_ORDER), merge)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.write(keep_last(batch.select(*INVOICE_COLUMNS), INVOICE_KEY, INVOICE_ORDER), batch_id)
 
     _run(lines.writeStream.foreachBatch(apply), checkpoint)
     return table
@@ -93,14 +83,9 @@ def run_dedup_ingest(spark: SparkSession, lines: DataFrame, table_path: str, che
 
 # Aggregates maintained by key -------------------------------------------------------------
 
-def _maintain(spark, updates: DataFrame, key: list[str], schema: StructType, table_path: str, checkpoint: str) -> KeyedTable:
-    table = KeyedTable(spark, table_path, key, schema)
-    merge = replace_by_key(key)
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(batch, merge)
-
-    _run(updates.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+def _maintain(spark, updates: DataFrame, key: list[str], schema: StructType, table_path: str, checkpoint: str) -> LatestRows:
+    table = LatestRows(spark, table_path, key, schema)
+    _run(updates.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
     return table
 
 
@@ -110,7 +95,7 @@ DAILY_SCHEMA = StructType([
 ])
 
 
-def run_daily_net_sales(spark: SparkSession, lines: DataFrame, table_path: str, checkpoint: str) -> KeyedTable:
+def run_daily_net_sales(spark: SparkSession, lines: DataFrame, table_path: str, checkpoint: str) -> LatestRows:
     """Daily lines and net sales per market; a late line updates its past day."""
     t = clean_transactions(lines).filter(F.col("transaction_date").isNotNull())
     daily = t.groupBy("country_code", F.col("transaction_date").alias("day")).agg(
@@ -126,7 +111,7 @@ TOTALS_SCHEMA = StructType([
 ])
 
 
-def run_customer_running_totals(spark: SparkSession, lines: DataFrame, table_path: str, checkpoint: str) -> KeyedTable:
+def run_customer_running_totals(spark: SparkSession, lines: DataFrame, table_path: str, checkpoint: str) -> LatestRows:
     """Per customer: invoice lines, net sales, latest valid date and latest extraction."""
     t = clean_transactions(lines).filter(F.col("customer_id").isNotNull())
     totals = t.groupBy("country_code", "customer_id").agg(
@@ -145,7 +130,7 @@ ADVERTISING_SCHEMA = StructType([
 ])
 
 
-def run_last_advertising(spark: SparkSession, contacts: DataFrame, table_path: str, checkpoint: str) -> KeyedTable:
+def run_last_advertising(spark: SparkSession, contacts: DataFrame, table_path: str, checkpoint: str) -> LatestRows:
     """Per customer: latest valid contact date, last non-null media code in line order,
     and contact count, kept in the state store across micro-batches and restarts."""
     a = contacts.select(
@@ -164,10 +149,8 @@ def run_last_advertising(spark: SparkSession, contacts: DataFrame, table_path: s
 
 ALERT_STATE_SCHEMA = StructType([
     StructField("country_code", StringType()), StructField("customer_id", StringType()),
-    StructField("prior_cents", LongType()), StructField("total_cents", LongType()),
-    StructField("last_batch", LongType()), StructField("alert_batch", LongType()),
-    StructField("alert_line_no", LongType()), StructField("alert_extracted_at", TimestampNTZType()),
-    StructField("alert_cents", LongType()),
+    StructField("total_cents", LongType()), StructField("alert_line_no", LongType()),
+    StructField("alert_extracted_at", TimestampNTZType()), StructField("alert_cents", LongType()),
 ])
 CUSTOMER = ["country_code", "customer_id"]
 
@@ -215,67 +198,40 @@ def first_crossings(lines: DataFrame, prior: DataFrame, threshold_cents: int, ch
 
 def run_high_value_alerts(
     spark: SparkSession, lines: DataFrame, state_path: str, checkpoint: str, threshold=1000
-) -> KeyedTable:
+) -> LatestRows:
     """Alert once per customer, at the first line in stream order where its running net
     sales reach ``threshold``.
 
-    Per-customer state (running total in cents, the total before the last batch, and the
-    alert) is a keyed table. A retried micro-batch starts again from the stored total
-    before that batch and recomputes the same alert, so an alert is recorded once per
-    customer across retries and restarts. Within a batch, lines are ordered by
-    (extracted_at, line_no); micro-batches follow arrival order.
+    The state of a customer (running total in cents and the alert) is stored after each
+    micro-batch that has lines of that customer. A retried batch starts from the state before
+    it and finds the same alert, so an alert is recorded once across retries and restarts.
+    Within a batch, lines are ordered by (extracted_at, line_no); micro-batches follow
+    arrival order.
     """
     t = clean_transactions(lines).filter(F.col("customer_id").isNotNull()).select(
         "country_code", "customer_id", "line_no", "extracted_at",
         (F.coalesce(F.col("net_sales"), F.lit(0)) * 100).cast("long").alias("cents"),
     )
     cents = int(round(float(threshold) * 100))
-    table = KeyedTable(spark, state_path, CUSTOMER, ALERT_STATE_SCHEMA)
-    merge = replace_by_key(CUSTOMER)
+    table = LatestRows(spark, state_path, CUSTOMER, ALERT_STATE_SCHEMA)
+    alert = ["alert_line_no", "alert_extracted_at", "alert_cents"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            sums = batch.groupBy(*CUSTOMER).agg(F.sum("cents").alias("_batch_cents"))
-            stored = table.read_keys(sums.select(*CUSTOMER))
-            bid = F.lit(batch_id).cast("long")
-            retry = F.col("last_batch") == bid
-            start = stored.select(
-                *CUSTOMER,
-                F.when(retry, F.col("prior_cents")).otherwise(F.col("total_cents")).alias("prior_cents"),
-                F.when(F.col("alert_batch") < bid, F.col("alert_line_no")).alias("_alerted_before"),
-                "alert_batch", "alert_line_no", "alert_extracted_at", "alert_cents",
-            )
-            open_customers = start.filter(F.col("_alerted_before").isNull()).select(*CUSTOMER, "prior_cents")
-            fresh = sums.join(start.select(*CUSTOMER), CUSTOMER, "left_anti").select(
-                *CUSTOMER, F.lit(0).cast("long").alias("prior_cents"))
-            candidates = batch.join(open_customers.unionByName(fresh), CUSTOMER, "left_semi")
-            alerts = first_crossings(candidates, open_customers, cents)
-            new_state = (
-                sums.join(start, CUSTOMER, "left")
-                .join(alerts.select(*CUSTOMER, *[F.col(c).alias(f"_new_{c}") for c in
-                                                  ("alert_line_no", "alert_extracted_at", "alert_cents")]),
-                      CUSTOMER, "left")
-            )
-            keep_old = F.col("_alerted_before").isNotNull()
-            new_state = new_state.select(
-                *CUSTOMER,
-                F.coalesce(F.col("prior_cents"), F.lit(0)).alias("prior_cents"),
-                (F.coalesce(F.col("prior_cents"), F.lit(0)) + F.col("_batch_cents")).alias("total_cents"),
-                bid.alias("last_batch"),
-                F.when(keep_old, F.col("alert_batch")).when(F.col("_new_alert_line_no").isNotNull(), bid).alias("alert_batch"),
-                *[F.when(keep_old, F.col(c)).otherwise(F.col(f"_new_{c}")).alias(c)
-                  for c in ("alert_line_no", "alert_extracted_at", "alert_cents")],
-            )
-            table.upsert(new_state, merge)
-        finally:
-            batch.unpersist()
+        state = table.read(before=batch_id)
+        alerted = state.filter(F.col("alert_line_no").isNotNull()).select(*CUSTOMER)
+        prior = state.withColumnRenamed("total_cents", "prior_cents")
+        crossed = first_crossings(batch.join(alerted, CUSTOMER, "left_anti"), prior, cents)
+        crossed = crossed.select(*CUSTOMER, F.struct(*alert).alias("_new"))
+        sums = batch.groupBy(*CUSTOMER).agg(F.sum("cents").alias("_cents"))
+        new = sums.join(prior, CUSTOMER, "left").join(crossed, CUSTOMER, "left")
+        total = F.coalesce(F.col("prior_cents"), F.lit(0)) + F.col("_cents")
+        table.write(new.select(*CUSTOMER, total.alias("total_cents"), *[F.coalesce(c, f"_new.{c}").alias(c) for c in alert]), batch_id)
 
     _run(t.writeStream.foreachBatch(apply), checkpoint)
     return table
 
 
-def read_alerts(table: KeyedTable) -> DataFrame:
+def read_alerts(table: LatestRows) -> DataFrame:
     return table.read().filter(F.col("alert_line_no").isNotNull()).select(
         "country_code", "customer_id", "alert_line_no", "alert_extracted_at",
         _money_from_cents("alert_cents").alias("running_net_sales"),
@@ -288,14 +244,18 @@ ON_TIME_SCHEMA = StructType([
     StructField("country_code", StringType()), StructField("day", DateType()),
     StructField("on_time_lines", LongType()), StructField("on_time_cents", LongType()),
     StructField("late_lines", LongType()), StructField("late_cents", LongType()),
+    StructField("last_arrival", TimestampNTZType()),
 ])
-_MARK_SCHEMA = StructType([StructField("batch", LongType()), StructField("mark", TimestampNTZType())])
+
+
+def day_table(spark: SparkSession, root: str) -> LatestRows:
+    return LatestRows(spark, f"{root}/days", ["country_code", "day"], ON_TIME_SCHEMA)
 
 
 def finalised_days(spark: SparkSession, root: str) -> DataFrame:
     """Days whose on-time total is final, with the ``batch_id`` that found it so."""
-    schema = StructType([*ON_TIME_SCHEMA.fields, StructField("batch_id", LongType())])
-    return spark.read.schema(schema).parquet(f"{root}/finalised")
+    table = LatestRows(spark, f"{root}/finalised", ["country_code", "day"], ON_TIME_SCHEMA)
+    return table.changes()
 
 
 def run_daily_net_sales_on_time(
@@ -309,9 +269,8 @@ def run_daily_net_sales_on_time(
 
     A line is on time when the date of its extraction is at most ``grace_days`` after its
     invoice date. The day totals are a streaming aggregation (combined map-side, state in
-    the state store) whose changed rows replace the stored ones after each micro-batch.
-    The job also records the arrival high-water mark (latest extraction time seen) per
-    batch; lines arrive in extraction order, so once the mark has passed a day's deadline
+    the state store) whose changed rows are stored after each micro-batch. Lines arrive in
+    extraction order, so once the latest extraction time seen has passed a day's deadline
     (invoice date + ``grace_days`` + 1) no on-time line for that day can still arrive, and
     the day is written to ``{root}/finalised`` under that batch. A day whose first line comes
     after its deadline is final at once, with an on-time total of 0.
@@ -327,40 +286,18 @@ def run_daily_net_sales_on_time(
         F.coalesce(F.sum(F.when(~F.col("late"), F.col("cents"))), F.lit(0)).alias("on_time_cents"),
         F.count(F.when(F.col("late"), 1)).alias("late_lines"),
         F.coalesce(F.sum(F.when(F.col("late"), F.col("cents"))), F.lit(0)).alias("late_cents"),
-        F.max("extracted_at").alias("_last_arrival"),
+        F.max("extracted_at").alias("last_arrival"),
     )
-    table = KeyedTable(spark, f"{root}/days", ["country_code", "day"], ON_TIME_SCHEMA)
-    merge = replace_by_key(["country_code", "day"])
-    marks_path = f"{root}/marks"
-
-    def deadline(day_col):
-        return F.date_add(day_col, grace_days + 1).cast("timestamp_ntz")
+    table = day_table(spark, root)
+    final = LatestRows(spark, f"{root}/finalised", ["country_code", "day"], ON_TIME_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch_mark = batch.agg(F.max("_last_arrival")).collect()[0][0]
-            try:
-                earlier = spark.read.schema(_MARK_SCHEMA).parquet(marks_path).filter(F.col("batch") < batch_id)
-                old_mark = earlier.agg(F.max("mark")).collect()[0][0]
-            except AnalysisException:
-                old_mark = None
-            new_mark = max([m for m in (old_mark, batch_mark) if m is not None], default=None)
-            table.upsert(batch.drop("_last_arrival"), merge)
-            if new_mark is None:
-                return
-            spark.createDataFrame([(batch_id, new_mark)], _MARK_SCHEMA).write.mode("overwrite").parquet(
-                f"{marks_path}/batch_id={batch_id}")
-            final = table.read().filter(deadline(F.col("day")) <= F.lit(new_mark))
-            try:
-                before = finalised_days(spark, root).filter(F.col("batch_id") < batch_id)
-                final = final.join(before.select("country_code", "day"), ["country_code", "day"], "left_anti")
-            except AnalysisException as e:
-                if e.getCondition() != "PATH_NOT_FOUND":
-                    raise
-            final.select(*ON_TIME_SCHEMA.names).write.mode("overwrite").parquet(f"{root}/finalised/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        table.write(batch, batch_id)
+        mark = table.changes().agg(F.max("last_arrival").alias("mark"))
+        deadline = F.date_add("day", grace_days + 1).cast("timestamp_ntz")
+        # One row, so it is sent to all tasks.
+        passed = table.read().join(F.broadcast(mark), deadline <= F.col("mark"))
+        final.write(passed.join(final.read(before=batch_id).select("country_code", "day"), ["country_code", "day"], "left_anti"), batch_id)
 
     _run(days.writeStream.outputMode("update").foreachBatch(apply), f"{checkpoint}/days")
     late_lines = tagged.filter(F.col("late")).select(
@@ -377,8 +314,7 @@ def _money_from_cents(c: str):
 
 def on_time_result(spark: SparkSession, root: str) -> DataFrame:
     """The day table in reporting units."""
-    table = KeyedTable(spark, f"{root}/days", ["country_code", "day"], ON_TIME_SCHEMA)
-    return table.read().select(
+    return day_table(spark, root).read().select(
         "country_code", "day", "on_time_lines", _money_from_cents("on_time_cents").alias("on_time_net_sales"),
         "late_lines", _money_from_cents("late_cents").alias("late_net_sales"),
     )

@@ -1,174 +1,47 @@
-"""A keyed parquet table that streaming jobs upsert into after each micro-batch.
+"""The parquet tables that streaming jobs keep current.
 
-Rows are spread over buckets by a hash of the whole key, so neither a large market nor a
-customer with very many orders lands in one task. An upsert writes new versions of the
-buckets that its rows fall into, each to a folder of its own, and then one small log file
-that names them. Readers follow the log only: a job stopped at any point leaves either the
-old table or the new one, never a part. When buckets grow past ``BUCKET_ROWS``, the table
-is dealt anew into more of them.
-
-The merge rules used with it (replace by key, keep the later version) give the same table
-when a batch is applied twice, which is what a retried micro-batch does.
+Every micro-batch adds the rows it changed, with their full new values, under its own batch
+number. A retried batch overwrites what it wrote before, and a reader takes the last row of
+each key, so stops and restarts neither lose nor repeat anything. No stored row is read or
+rewritten to take in a batch: its cost depends on the batch alone.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-BUCKET = "_bucket"
-LOG = "version bigint, folder string, buckets int, bucket int, n_rows bigint"
-# Rows of a bucket, on average, above which the number of buckets is doubled.
-BUCKET_ROWS = 1_000_000
-
+from pyspark.sql.types import LongType, StructField, StructType
 
-@dataclass
-class Version:
-    """What the log says: the number of buckets, and each filled bucket's folder and rows."""
+from custlens.operators.relational import keep_last
 
-    number: int
-    buckets: int
-    folders: dict[int, str]
-    n_rows: dict[int, int]
+BATCH = "batch_id"
 
 
-class KeyedTable:
-    """A table at ``path`` whose rows are spread by ``key``; ``buckets`` is the number that a
-    new table starts with."""
+class LatestRows:
+    """A table at ``path`` with one current row per ``key``: the last one in ``order``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType, buckets: int = 16):
-        self.spark, self.path, self.key, self.schema, self.buckets = spark, path, list(key), schema, buckets
-        # Folders that this object wrote, and those of them that are no longer read.
-        self._own: set[str] = set()
-        self._replaced: list[str] = []
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType, order: Sequence[str] = (BATCH,)):
+        self.spark, self.path, self.key, self.schema, self.order = spark, path, list(key), schema, list(order)
 
-    def _bucket(self, buckets: int) -> F.Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("int")
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows that a micro-batch changed."""
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
-    def _version(self) -> Version | None:
-        """The latest version: one row per bucket reaches the driver."""
+    def changes(self) -> DataFrame:
+        """All rows ever written, with their ``batch_id`` (none before the first write)."""
+        schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
         try:
-            log = self.spark.read.schema(LOG).parquet(f"{self.path}/log")
+            return self.spark.read.schema(schema).parquet(self.path)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
-        latest = F.max(F.struct("version", "folder", "n_rows")).alias("latest")
-        rows = log.groupBy("buckets", "bucket").agg(latest).select("buckets", "bucket", "latest.*").collect()
-        if not rows:
-            return None
-        # The number of buckets only grows, and when it does, all of them are written.
-        buckets = max(r["buckets"] for r in rows)
-        filled = [r for r in rows if r["buckets"] == buckets and r["n_rows"]]
-        return Version(
-            max(r["version"] for r in rows), buckets,
-            {r["bucket"]: f"{self.path}/{r['folder']}/{BUCKET}={r['bucket']}" for r in filled},
-            {r["bucket"]: r["n_rows"] for r in filled},
-        )
-
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def exists(self) -> bool:
-        return self._version() is not None
-
-    def read(self) -> DataFrame:
-        """The stored rows (empty before the first write)."""
-        version = self._version()
-        return self._rows(list(version.folders.values()) if version else [])
-
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the given keys, reading only the buckets they fall into."""
-        version = self._version()
-        if version is None:
-            return self._rows([])
-        touched = [r[0] for r in keys.select(self._bucket(version.buckets)).distinct().collect()]
-        rows = self._rows([version.folders[b] for b in touched if b in version.folders])
-        return rows.join(keys.select(*self.key), self.key, "left_semi")
-
-    def _write(self, rows: DataFrame, number: int, buckets: int, touched: Sequence[int]) -> None:
-        """Write the new rows of the ``touched`` buckets, then the log file that shows them."""
-        folder = uuid.uuid4().hex
-        self._own.add(folder)
-        rows.select(*self.schema.names, self._bucket(buckets).alias(BUCKET)).repartition(BUCKET).write.partitionBy(BUCKET).parquet(
-            f"{self.path}/{folder}"
-        )
-        written = self.spark.read.schema(f"{BUCKET} int").parquet(f"{self.path}/{folder}")
-        n = dict(map(tuple, written.groupBy(BUCKET).count().collect()))
-        self._publish([(number, folder, buckets, b, n.get(b, 0)) for b in touched])
-
-    def _publish(self, entries: list[tuple[int, str, int, int, int]]) -> None:
-        """Append ``entries`` to the log as a single file, which appears whole or not at all."""
-        self.spark.createDataFrame(entries, LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
-
-    def create(self, rows: DataFrame) -> None:
-        """Make the table with ``rows``."""
-        self._write(rows, 0, self.buckets, range(self.buckets))
-
-    def upsert(
-        self, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], also: DataFrame | None = None
-    ) -> None:
-        """Merge ``updates`` into the stored rows of the buckets they touch.
-
-        ``merge(stored, updates)`` returns the new rows of those buckets. ``also`` has more
-        keys whose buckets the merge has to see.
-        """
-        # A micro-batch plan re-runs its whole lineage (state store included) for every
-        # action, so the batch is computed once and kept for the actions below. The added
-        # column makes Spark forget a batch's sort order, which names columns the kept rows lack.
-        kept = updates.select(*self.schema.names, F.lit(0).alias(BUCKET)).persist()
-        updates = kept.select(*self.schema.names)
-        try:
-            version = self._version() or Version(-1, self.buckets, {}, {})
-            keys = updates.select(*self.key)
-            keys = keys if also is None else keys.unionByName(also.select(*self.key))
-            touched = [r[0] for r in keys.select(self._bucket(version.buckets)).distinct().collect()]
-            if not touched:
-                return
-            buckets = version.buckets
-            while sum(version.n_rows.values()) > buckets * BUCKET_ROWS:
-                buckets *= 2
-            if buckets > version.buckets:
-                touched = list(version.folders.keys() | set(touched))
-            old = [version.folders[b] for b in touched if b in version.folders]
-            self._write(
-                merge(self._rows(old), updates), version.number + 1, buckets, touched if buckets == version.buckets else range(buckets)
-            )
-            self._forget(old)
-        finally:
-            kept.unpersist()
-
-    def _forget(self, replaced: list[str]) -> None:
-        """Delete the buckets that the upsert before this one replaced, as far as this object
-        wrote them; those just replaced stay for readers that began earlier."""
-        for folder in self._replaced:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-        self._replaced = [f for f in replaced if f.split("/")[-2] in self._own]
-
-
-def replace_by_key(key: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: rows of ``updates`` replace stored rows with the same key."""
-
-    def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return stored.join(updates.select(*key), list(key), "left_anti").unionByName(updates)
-
-    return merge
-
-
-def keep_latest(key: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: per key, keep the row that is last in ``order``."""
-    from custlens.operators.relational import keep_last
-
-    def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return keep_last(stored.unionByName(updates), list(key), list(order))
+            return self.spark.createDataFrame([], schema)
 
-    return merge
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current ``before`` a batch."""
+        rows = self.changes()
+        rows = rows if before is None else rows.filter(F.col(BATCH) < before)
+        return keep_last(rows, self.key, self.order).select(*self.schema.names)

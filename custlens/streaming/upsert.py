@@ -2,18 +2,16 @@
 
 The invoice stream is aggregated to (customer, order) groups in the state store; each
 micro-batch emits the new absolute totals of the groups its lines changed. Those rows,
-joined with the customers' static profile and last advertising, replace the stored rows
-with the same (customer, order) key, and a customer's first invoice also removes its
-no-invoice placeholder row. Only the buckets of touched orders are rewritten, and a
-retried micro-batch writes the same rows again, so restarts neither lose nor repeat
-invoices.
+joined with the customers' static profile and last advertising, are stored under the number
+of the batch. A reader sees the last row of each (customer, order), and the no-invoice
+placeholder row of those customers only who have no invoice yet. A retried micro-batch
+writes the same rows again, so restarts neither lose nor repeat invoices.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from custlens import rules
 from custlens.operators.cleaning import clean_addresses, clean_advertising, clean_transactions
@@ -28,31 +26,11 @@ from custlens.plans.orders import (
 from custlens.session import stored
 from custlens.sources.extracts import Extracts
 from custlens.streaming.jobs import _run
-from custlens.streaming.tables import KeyedTable
+from custlens.streaming.tables import LatestRows
 
 _LINES = "_invoice_lines"
 
 
-def sales_table_store(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
-    full = StructType(list(schema.fields) + [StructField(_LINES, LongType())])
-    return KeyedTable(spark, path, [*KEY, "order_id"], full)
-
-
-def _replace_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    keys = updates.select(*KEY, F.col("order_id").alias("_order")).distinct()
-    touched = updates.select(*KEY).distinct().withColumn("_touched", F.lit(True))
-    same_order = (
-        (stored["country_code"] == keys["country_code"])
-        & (stored["customer_id"] == keys["customer_id"])
-        & stored["order_id"].eqNullSafe(keys["_order"])
-    )
-    kept = stored.join(keys, same_order, "left_anti")
-    kept = kept.join(touched, KEY, "left").filter(
-        F.col("_touched").isNull() | (F.col(_LINES) > 0)
-    ).drop("_touched")
-    return kept.unionByName(updates)
-
-
 def run_sales_table_upsert(
     spark: SparkSession,
     ex: Extracts,
@@ -60,7 +38,7 @@ def run_sales_table_upsert(
     table_path: str,
     checkpoint: str,
     as_of=rules.DEFAULT_AS_OF,
-) -> KeyedTable:
+) -> LatestRows:
     """Build the stored table once from addresses and advertising, then merge every
     micro-batch of invoice lines into it by customer and order."""
     profile = address_profile(clean_addresses(ex.table("customer_addresses"), as_of))
@@ -71,22 +49,24 @@ def run_sales_table_upsert(
     # stored once, and every micro-batch joins the stored copy instead of re-reading and
     # re-aggregating the address and advertising extracts.
     customers = stored(customers, "customers")
-    initial = placeholder_rows(customers).withColumn(_LINES, F.lit(0).cast("long"))
-    table = sales_table_store(spark, table_path, initial.select(*OUTPUT_COLUMNS).schema)
-    if not table.exists():
-        table.create(initial)
+    initial = placeholder_rows(customers).withColumn(_LINES, F.lit(0).cast("long")).select(*OUTPUT_COLUMNS, _LINES)
+    table = LatestRows(spark, table_path, [*KEY, "order_id"], initial.schema)
+    if table.changes().isEmpty():
+        table.write(initial, -1)  # before the first micro-batch, which has number 0
 
     groups = order_totals(clean_transactions(lines, pad_first=True))
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         rows = order_rows(batch, customers, carry=("invoice_lines",)).withColumnRenamed("invoice_lines", _LINES)
-        # A customer's placeholder has no order, so it lies in another bucket than its orders.
-        placeholders = batch.select(*KEY, F.lit(None).cast("string").alias("order_id")).distinct()
-        table.upsert(rows, _replace_orders, also=placeholders)
+        table.write(rows, batch_id)
 
     _run(groups.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
     return table
 
 
-def stored_sales_table(table: KeyedTable) -> DataFrame:
-    return table.read().select(*OUTPUT_COLUMNS)
+def stored_sales_table(table: LatestRows) -> DataFrame:
+    """One row per customer and order, and one per customer without an invoice."""
+    rows = table.read()
+    invoiced = rows.filter(F.col(_LINES) > 0)
+    waiting = rows.filter(F.col(_LINES) == 0).join(invoiced.select(*KEY).distinct(), KEY, "left_anti")
+    return invoiced.unionByName(waiting).select(*OUTPUT_COLUMNS)
