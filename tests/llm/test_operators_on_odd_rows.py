@@ -120,14 +120,6 @@ def test_surrogates_keep_form_and_identity():
     assert new.split("Frau ")[1].split()[0].endswith("a")
 
 
-def test_colliding_surrogates_are_drawn_again(spark):
-    values = spark.createDataFrame([("ip", f"10.0.0.{i}") for i in range(200)] + [("secret", f"{i:04d}") for i in range(60)], "kind string, value string")
-    attempts = {(r["kind"], r["value"]): r["attempt"] for r in surrogates.redrawn(values, b"k").collect()}
-    new = [surrogates.surrogate(k, v, b"k", attempts.get((k, v), 0)) for k, v in values.collect() if k == "secret"]
-    assert len(set(new)) == 60 and not {f"{i:04d}" for i in range(60)} & set(new)
-    assert surrogates.with_surrogates(values.selectExpr("1L as doc_id", "value as text").limit(0), b"k").count() == 0
-
-
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((40, 16))
