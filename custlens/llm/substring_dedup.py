@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens.llm.batches import map_batches
@@ -24,6 +24,8 @@ GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
 REACH = 20
 # Bytes of a text worked off at once.
 PIECE = 1 << 20
+# A text of its own: different ones can stand under one id.
+TEXT = ["doc_id", "text_hash"]
 
 
 def chunk_ends(data: np.ndarray, reach: int = REACH) -> np.ndarray:
@@ -43,8 +45,12 @@ def chunk_ends(data: np.ndarray, reach: int = REACH) -> np.ndarray:
     return np.append(ends, len(data))
 
 
+def text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
 def document_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and its chunks: ``digests`` and ``ends`` (in bytes)."""
+    """``doc_id``, ``text_hash`` and the text's chunks: ``digests`` and ``ends`` (in bytes)."""
 
     def chunks(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         digests, ends, at = [], [], 0
@@ -61,47 +67,52 @@ def document_chunks(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [chunks(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "digests": [d for d, _ in found], "ends": [e for _, e in found]})
+            yield batch[["doc_id", "text_hash"]].assign(**{"digests": [d for d, _ in found], "ends": [e for _, e in found]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.filter("doc_id is not null and text <> ''").select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInPandas(run, f"doc_id {kind}, digests array<bigint>, ends array<int>")
+    rows = docs.filter("doc_id is not null and text <> ''").select("doc_id", text_hash(), F.col("text").cast("binary").alias("text"))
+    return rows.mapInPandas(run, f"doc_id {kind}, text_hash bigint, digests array<bigint>, ends array<int>")
 
 
 def repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
-    """Passages that stand in several documents: ``doc_id``, ``start`` and ``end`` (bytes of
-    the UTF-8 text), ``first_doc_id`` (smallest id with a part of it) and ``is_copy``.
+    """Passages that stand in several documents: ``doc_id``, ``text_hash``, ``start`` and ``end``
+    (bytes of the UTF-8 text), ``first_doc_id`` (smallest id with a part of it) and ``is_copy``.
 
     All of a copy stands in documents with smaller ids, and the smallest of them has it as a
     passage that is none; where the two meet, a shared stretch is two passages. A passage is
     made of whole chunks, so it can lack some bytes at both ends of what is really shared;
     stretches shorter than ``min_bytes`` (common short lines) do not count. Rows without an
-    id or text have none, and rows that share an id count as one document.
+    id or text have none. Rows that share an id count as one document, whose texts are no copies
+    of each other, but each text has its own passages.
     """
     chunks = stored(document_chunks(docs), "document_chunks")
-    rows = chunks.select("doc_id", F.posexplode("digests").alias("i", "digest"), "ends").select(
-        "doc_id", "digest", F.when(F.col("i") > 0, F.get("ends", F.col("i") - 1)).otherwise(0).alias("start"), F.get("ends", "i").alias("end")
+    rows = chunks.select(*TEXT, F.posexplode("digests").alias("i", "digest"), "ends").select(
+        *TEXT, "digest", F.when(F.col("i") > 0, F.get("ends", F.col("i") - 1)).otherwise(0).alias("start"), F.get("ends", "i").alias("end")
     )
     ids = chunks.select("doc_id", F.explode("digests").alias("digest"))
     shared = ids.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    found = rows.join(shared.filter("first < last").drop("last"), "digest").select("doc_id", "start", "end", "first").distinct()
+    # Stored first, so that the join can split a chunk that very many documents have.
+    shared = stored(shared.filter("first < last").drop("last"), "shared_chunks")
+    found = rows.join(shared, "digest").select(*TEXT, "start", "end", "first").distinct()
     found = found.withColumn("is_copy", F.col("doc_id") > F.col("first"))
-    order = Window.partitionBy("doc_id").orderBy("start", "end")
+    order = Window.partitionBy(*TEXT).orderBy("start", "end")
     apart = F.col("start") > F.lag("end", 1, -1).over(order)
     turn = apart | (F.col("is_copy") != F.lag("is_copy").over(order))
     found = found.withColumns({"apart": apart.cast("int"), "turn": turn.cast("int")})
     found = found.withColumns({"stretch": F.sum("apart").over(order), "passage": F.sum("turn").over(order)})
-    passages = found.groupBy("doc_id", "stretch", "passage", "is_copy").agg(
+    passages = found.groupBy(*TEXT, "stretch", "passage", "is_copy").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first_doc_id")
     )
-    stretch = Window.partitionBy("doc_id", "stretch")
+    stretch = Window.partitionBy(*TEXT, "stretch")
     passages = passages.withColumn("bytes", F.max("end").over(stretch) - F.min("start").over(stretch))
-    return passages.filter(F.col("bytes") >= min_bytes).select("doc_id", "start", "end", "first_doc_id", "is_copy")
+    return passages.filter(F.col("bytes") >= min_bytes).select(*TEXT, "start", "end", "first_doc_id", "is_copy")
 
 
 def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``docs`` with the passages that are copies cut out of ``text``."""
-    spans = passages.filter("is_copy").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
+    """``docs`` with the passages that are copies cut out of ``text``; columns called ``_cuts`` or
+    ``text_hash`` are left out."""
+    docs = docs.drop("_cuts", "text_hash")
+    spans = passages.filter("is_copy").groupBy(*TEXT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
     columns = docs.columns
 
     def character(data: bytes, at: int, step: int) -> int:
@@ -124,7 +135,7 @@ def without_copies(docs: DataFrame, passages: DataFrame) -> DataFrame:
             yield batch[columns].assign(text=texts)
 
     schema = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes)
-    return map_batches(docs.join(spans, "doc_id", "left").select(*columns, "_cuts"), run, schema)
+    return map_batches(docs.select("*", text_hash()).join(spans, TEXT, "left").select(*columns, "_cuts"), run, schema)
 
 
 def documents_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +144,7 @@ def documents_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = stored(repeated_passages(docs), "repeated_passages")
     passages = F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id", "is_copy"))).alias("passages")
-    return without_copies(docs, found).join(found.groupBy("doc_id").agg(passages), "doc_id", "left")
+    passages = found.groupBy(*TEXT).agg(passages)
+    # The hash is taken of the whole text, before anything is cut.
+    left = without_copies(docs.select("*", text_hash().alias("whole_text")), found)
+    return left.withColumnRenamed("whole_text", "text_hash").join(passages, TEXT, "left").drop("text_hash")
