@@ -10,9 +10,11 @@ them. Lines without either mark are decided by the comparison.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,18 +33,28 @@ BLOCK = set(
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
 DROPPED = set("aside button canvas dialog fieldset footer head iframe menu nav noscript object script select style svg template textarea".split())
-# Names in a class, id or role that say the same, unless an article or main element follows inside.
+# Names in a class, id or role that say the same, unless the article itself follows inside.
 # Only whole names count: "no-sidebar" and "related-work" hold main text.
 DROPPED_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice popup promo promotion related search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+# Last parts of names such as "cookie-banner" and "ad-slot", which count by their first part.
+CONTAINERS = set("area banner bar body box container form list overlay panel popup section slot thread unit widget wrap wrapper".split())
+# Readers' comments are no main text even where each of them is an article.
+COMMENTS = set("comment comments disqus".split())
 # Elements that end an open one of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 GONE, NONE, OPEN, MAIN = "gone", "none", "open", "main"
 
 
+def marked_names(names: str) -> set[str]:
+    """The words of ``DROPPED_WORDS`` that an element's names stand for."""
+    parts = [re.split("[-_]+", name) for name in names.lower().split()]
+    return {p[0] for p in parts if len(p) == 1 or len(p) == 2 and p[1] in CONTAINERS} & DROPPED_WORDS
+
+
 class PageLines(HTMLParser):
     """Lines of a page (one per block, white space as single spaces), each with its mark."""
 
@@ -87,14 +99,14 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         named = dict(attrs)
-        names = set(" ".join(named.get(k) or "" for k in ("class", "id", "role")).lower().split())
+        names = marked_names(" ".join(named.get(k) or "" for k in ("class", "id", "role", "itemprop")))
         mark = self.mark
         if mark == GONE or tag in DROPPED or "hidden" in named:
             mark = GONE
         elif tag == "header" and mark != MAIN or tag == "form" and mark == MAIN:
             mark = NONE
-        elif tag not in ("html", "body", "main") and names & DROPPED_WORDS:
-            mark = NONE
+        elif tag not in ("html", "body", "main") and names:
+            mark = GONE if names & COMMENTS or "article" in {t for t, _ in self.elements} else NONE
         elif tag in ("article", "main") or named.get("role") == "main" or named.get("itemprop") == "articleBody":
             mark = MAIN
         self.elements.append((tag, mark))
@@ -120,20 +132,40 @@ class PageLines(HTMLParser):
             self.text.append(data)
 
 
-def shared_lines(own: list[int], other: list[int]) -> list[int]:
-    """Indexes into ``own`` of a longest common subsequence with ``other``.
-
-    Each row of the length table is one number whose clear bits are the places where the
-    length grows, so a row costs one addition.
-    """
+def length_rows(own: list[int], other: list[int]) -> Iterator[int]:
+    """Rows of the length table of common subsequences. Each is one number whose clear bits are
+    the places in ``other`` where the length grows, so a row costs one addition."""
     places: dict[int, int] = {}
     for j, line in enumerate(other):
         places[line] = places.get(line, 0) | 1 << j
-    full = (1 << len(other)) - 1
-    rows = [full]
+    full = row = (1 << len(other)) - 1
+    yield row
     for line in own:
-        both = rows[-1] & places.get(line, 0)
-        rows.append((rows[-1] + both | rows[-1] - both) & full)
+        both = row & places.get(line, 0)
+        row = (row + both | row - both) & full
+        yield row
+
+
+def last_lengths(own: list[int], other: list[int]) -> np.ndarray:
+    """Length of a longest common subsequence of ``own`` and each beginning of ``other``."""
+    for row in length_rows(own, other):
+        pass
+    bits = np.frombuffer(row.to_bytes(len(other) // 8 + 1, "little"), np.uint8)
+    return np.append(0, np.cumsum(1 - np.unpackbits(bits, bitorder="little")[: len(other)].astype(np.int64)))
+
+
+def shared_lines(own: list[int], other: list[int], cells: int = 1 << 28) -> list[int]:
+    """Indexes into ``own`` of a longest common subsequence with ``other``.
+
+    Pages whose table has more than ``cells`` cells (of one bit) are cut in two where a longest
+    one passes, so memory does not grow with the product of their lengths.
+    """
+    if len(own) * len(other) > cells and len(own) > 1:
+        half = len(own) // 2
+        lengths = last_lengths(own[:half], other) + last_lengths(own[half:][::-1], other[::-1])[::-1]
+        cut = int(lengths.argmax())
+        return shared_lines(own[:half], other[:cut], cells) + [half + i for i in shared_lines(own[half:], other[cut:], cells)]
+    rows = list(length_rows(own, other))
     found, i, j = [], len(own), len(other)
     while i and j:
         if rows[i] >> j - 1 & 1:
