@@ -126,7 +126,9 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5) -> D
     word where the best passage ends).
 
     Rows of ``docs`` or ``items`` with a null id or without words find nothing. Repeated
-    rows give one pair, the best. Either table may be empty.
+    rows give one pair, the best. Either table may be empty. An item of fewer than
+    ``SEED_WORDS`` words is found only where it is the whole document: as a part of a text, so
+    few words are no sign of a copy.
     """
     words = stored(item_words(items), "benchmark_items")
     longest = words.agg(F.max(F.length("words"))).first()[0] or 0
