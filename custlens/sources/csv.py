@@ -66,6 +66,8 @@ def csv_reader(reader: DataFrameReader, multi_line: bool = True) -> DataFrameRea
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("inferSchema", False)
+        # Columns bind by position: a part file with another header fails instead of being misread.
+        .option("enforceSchema", False)
         .option("nullValue", None)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
@@ -126,7 +128,8 @@ def read_csv_extract(
 ) -> DataFrame:
     """One extract over the given markets, conformed to the declared schema.
 
-    A market's extract may be one file or a folder of part files. ``line_no`` is unique
+    A market's extract may be one file or a folder of part files with the same header; a part
+    with another one fails the read. ``line_no`` is unique
     within a market and increases with the line position within a file; ``country_code`` is
     the market. ``needed`` names the columns that every file must have (default: all that
     the export delivers); others are null where they are absent. Set ``multi_line`` for

@@ -116,3 +116,14 @@ def test_clean_lines_leave_an_empty_quarantine(spark, tmp_path):
     clean = lines.filter(quarantine_reason(lines).isNull()).limit(20)
     run = run_transaction_quarantine(spark, clean, str(tmp_path / "q"))
     assert (run.clean.count(), run.quarantine.count()) == (20, 0)
+
+
+def test_part_files_with_another_column_order_fail(spark, tmp_path):
+    # Made-up customer groups in two part files.
+    folder = os.path.join(str(tmp_path), "customer_groups", "customer_groups_F01.csv")
+    write_file(os.path.join(folder, "1.csv"), "customer_id;customer_group\n1;A\n")
+    write_file(os.path.join(folder, "2.csv"), "customer_id;customer_group\n2;B\n")
+    assert csv_io.read_csv_extract(spark, str(tmp_path), "customer_groups", ["F01"], needed=["customer_id"]).count() == 2
+    write_file(os.path.join(folder, "3.csv"), "customer_group;customer_id\nC;3\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        csv_io.read_csv_extract(spark, str(tmp_path), "customer_groups", ["F01"], needed=["customer_id"]).collect()
