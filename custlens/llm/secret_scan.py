@@ -6,15 +6,15 @@ secret, inside one or outside, by the token's shape, the words around it and tra
 whole text. It learns from the values that the patterns find, with and without the words around
 them, so it also finds values of such a shape in other places and of other alphabets.
 
-Tokens without a digit are outside by definition. They part a text into short runs of tokens
-that are open, and Viterbi's algorithm finds the best tags of each run.
+Every token of a text is scored. Where the scores alone settle that a token is outside, it parts
+the text, and Viterbi's algorithm finds the best tags of the stretches between such tokens. These
+are the best tags of the whole text.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,19 +30,22 @@ ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=
 ASSIGNED_NAMES = ("passw", "secret", "token", "api")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
+DIGIT = re.compile("[0-9]")
 # Kinds of spans in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "tagged")
 
-# Characters that part tokens. Only tokens with a digit can be tagged; the others are outside.
-PARTING = r"""\s"'`=:,;|(){}<>\[\]"""
-TOKEN = re.compile(f"[^{PARTING}]+")
-OPEN_TOKEN = re.compile(f"(?<![^{PARTING}])[^{PARTING}0-9]*[0-9][^{PARTING}]*")
+# What each character is; those beyond the first 65,536 count as one sign.
+CHARACTERS = [chr(c) for c in range(1 << 16)]
+PARTING = np.array([c.isspace() or c in "\"'`=:,;|(){}<>[]" for c in CHARACTERS])
+LETTER, NUMERAL = np.array([c.isalpha() for c in CHARACTERS]), np.array([c.isdigit() for c in CHARACTERS])
+SMALL, CAPITAL = np.array([c.islower() for c in CHARACTERS]), np.array([c.isupper() for c in CHARACTERS])
+LOWERED = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in CHARACTERS], np.uint64)
 OUTSIDE, BEGIN, INSIDE = range(3)
 SLOTS = 1 << 16
-# Characters on each side of a token in which neighbouring words are looked for.
-REACH = 60
-# Tokens of a training run at most; longer runs are cut for training only.
+# Texts are cut into runs of this many tokens for training only.
 RUN = 6
+# Training takes one of this many runs that hold neither a secret nor a digit.
+ORDINARY = 32
 
 Span = tuple[str, int, int]
 
@@ -57,77 +60,92 @@ def pattern_spans(text: str) -> list[Span]:
     return found + [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
 
 
-def slot(name: str) -> int:
-    return zlib.crc32(name.encode("utf-8", "replace")) % SLOTS
-
-
-def shape_slots(token: str) -> list[int]:
-    """Slots of the traits of a token's own form; always the same number."""
-    kinds = "".join("d" if c.isdigit() else "l" if c.isalpha() else "s" for c in token[:200])
-    turns, case = sum(a != b for a, b in zip(kinds, kinds[1:])), sum(a.islower() and b.isupper() for a, b in zip(token, token[1:200]))
-    traits = (
-        "any", f"length {min(len(token), 48) // 4}", f"kinds {'d' in kinds, 'l' in kinds, kinds.count('s') > len(kinds) // 8}",
-        f"turns {min(turns + case, 24) // 3}", f"varied {min(len(set(token)), 16) // 4}", f"mail {'@' in token}",
-        f"long mixed {turns + case > 8 and len(token) >= 20}",
-    )
-    return [slot(t) for t in traits]
-
-
-def text_slots(text: str) -> list[int]:
-    """Slots of traits of the whole text."""
-    return [slot(f"size {len(text).bit_length()}"), slot(f"code {'{' in text and ';' in text}")]
-
-
-HIDDEN = slot("hidden neighbour")
-OWN, WORDS, TRAITS = len(shape_slots("a")), 3, len(shape_slots("a")) + 3 + len(text_slots(""))
-
-
-def word_slots(text: str, start: int, end: int) -> list[int]:
-    """Slots of the two words before a token and the one behind it."""
-    before = ["", "", *TOKEN.findall(text[max(0, start - REACH) : start])]
-    behind = TOKEN.search(text[end : end + REACH])
-    words = before[-2], before[-1], behind[0] if behind else ""
-    return [slot(f"{at} {word[:20].lower()}") for at, word in enumerate(words)]
+# Slots of the weights: for each trait of a token's own form and of the whole text the first slot
+# and how many values it has, then a slot for hidden neighbours, then those that words share.
+FORM = {"any": 1, "length": 13, "kinds": 8, "turns": 9, "varied": 5, "mail": 2, "long mixed": 2, "size": 64, "code": 2}
+FIRST = dict(zip(FORM, np.cumsum([0, *FORM.values()])))
+HIDDEN = sum(FORM.values())
+OWN, WORDS, TRAITS = 7, 3, 12
+KINDS_AT = list(FORM).index("kinds")
+# Odd numbers that spread the hashes of words, one for each place beside a token.
+SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 @dataclass
 class Run:
-    """Neighbouring tokens with digits, between tokens without: their places and slots."""
+    """Neighbouring tokens: their places, and the slots of each in turn."""
 
-    spans: list[tuple[int, int]]
-    slots: array
+    spans: np.ndarray
+    slots: np.ndarray
 
 
 def runs(text: str) -> Iterator[Run]:
-    of_text, run = text_slots(text), None
-    for m in OPEN_TOKEN.finditer(text):
-        if run is None or TOKEN.search(text, run.spans[-1][1], m.start()):
-            if run:
-                yield run
-            run = Run([], array("i"))
-        run.spans.append(m.span())
-        run.slots.extend(shape_slots(m[0]) + word_slots(text, *m.span()) + of_text)
-    if run:
-        yield run
+    """All tokens of a text as one run; none if it has no token."""
+    codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), 0xFFFF).astype(np.uint16)
+    inside = ~PARTING.take(codes)
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    if not len(edges):
+        return
+    # From here on only the characters of tokens, one token after the other.
+    starts, ends, codes = edges[::2], edges[1::2], codes[inside]
+    lengths = ends - starts
+    firsts = np.cumsum(lengths) - lengths
+    letter, numeral = LETTER.take(codes), NUMERAL.take(codes)
+    turn = np.zeros(len(codes), bool)
+    turn[1:] = (letter[1:] != letter[:-1]) | (numeral[1:] != numeral[:-1]) | (SMALL.take(codes[:-1]) & CAPITAL.take(codes[1:]))
+    turn[firsts] = False
+    letters, numerals, turns = (np.add.reduceat(x, firsts, dtype=np.int64) for x in (letter, numeral, turn))
+    varied = np.bitwise_count(np.bitwise_or.reduceat(np.uint64(1) << (codes & 63).astype(np.uint64), firsts))
+    traits = {
+        "any": 0,
+        "length": np.minimum(lengths, 48) // 4,
+        "kinds": (numerals > 0) * 4 + (letters > 0) * 2 + (lengths - letters - numerals > lengths // 8),
+        "turns": np.minimum(turns, 24) // 3,
+        "varied": np.minimum(varied, 16) // 4,
+        "mail": np.logical_or.reduceat(codes == ord("@"), firsts),
+        "long mixed": (turns > 8) & (lengths >= 20),
+        "size": len(text).bit_length(),
+        "code": "{" in text and ";" in text,
+    }
+    slots = np.empty((len(starts), TRAITS), np.int32)
+    for at, (name, value) in enumerate(traits.items()):
+        slots[:, at if at < OWN else at + WORDS] = FIRST[name] + value
+    # Words are hashed in lower case. The empty word stands before the first token and behind the last.
+    powers = np.cumprod(np.full(lengths.max(), SPREAD[0]))
+    words = np.zeros(len(starts) + 3, np.uint64)
+    words[2:-1] = np.add.reduceat(LOWERED.take(codes) * powers.take(np.arange(len(codes)) - np.repeat(firsts, lengths)), firsts)
+    for word, hashes in enumerate((words[:-3], words[1:-2], words[3:])):
+        mixed = (hashes ^ (hashes >> np.uint64(32))) * SPREAD[word]
+        slots[:, OWN + word] = HIDDEN + 1 + (mixed >> np.uint64(32)) % np.uint64(SLOTS - HIDDEN - 1)
+    yield Run(np.stack([starts, ends], 1), slots.ravel())
 
 
 def training_runs(docs: DataFrame) -> DataFrame:
-    """Distinct runs of all texts: ``slots``, ``tags`` and whether one of them is ``secret``.
-    Tokens inside a value that a pattern found are secret."""
+    """Distinct runs of all texts: ``slots``, ``tags``, and whether they hold a ``secret`` and
+    ``digits``. Tokens inside a value that a pattern found are secret. Of the runs with neither,
+    which are by far the most, one in ``ORDINARY`` is taken by a hash of its text."""
 
-    def tagged(text: str) -> Iterator[tuple[list[int], list[int], bool]]:
-        values = [m.span(2) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6] + [s[1:] for s in pattern_spans(text) if s[0] != "assign"]
+    def tagged(text: str) -> Iterator[tuple[list[int], list[int], bool, bool]]:
+        values = sorted([m.span(2) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6] + [s[1:] for s in pattern_spans(text) if s[0] != "assign"])
         for run in runs(text):
-            inside = [next((v for v in values if v[0] < end and start < v[1]), None) for start, end in run.spans]
-            tags = [OUTSIDE if v is None else INSIDE if at and v == inside[at - 1] else BEGIN for at, v in enumerate(inside)]
+            tags, value, last = [], 0, None
+            for start, end in run.spans.tolist():
+                while value < len(values) and values[value][1] <= start:
+                    value += 1
+                inside = value if value < len(values) and values[value][0] < end else None
+                tags.append(OUTSIDE if inside is None else INSIDE if inside == last else BEGIN)
+                last = inside
             for at in range(0, len(tags), RUN):
-                yield run.slots[at * TRAITS : (at + RUN) * TRAITS].tolist(), tags[at : at + RUN], any(tags[at : at + RUN])
+                part = text[run.spans[at][0] : run.spans[min(at + RUN, len(tags)) - 1][1]]
+                secret, digits = any(tags[at : at + RUN]), DIGIT.search(part) is not None
+                if secret or digits or zlib.crc32(part.encode("utf-8", "replace")) % ORDINARY == 0:
+                    yield run.slots[at * TRAITS : (at + RUN) * TRAITS].tolist(), tags[at : at + RUN], secret, digits
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([r for text in batch["text"] if text for r in tagged(text)], columns=["slots", "tags", "secret"])
+            yield pd.DataFrame([r for text in batch["text"] if text for r in tagged(text)], columns=["slots", "tags", "secret", "digits"])
 
-    return map_batches(docs.select("text"), run, "slots array<int>, tags array<int>, secret boolean").distinct()
+    return map_batches(docs.select("text"), run, "slots array<int>, tags array<int>, secret boolean, digits boolean").distinct()
 
 
 @dataclass
@@ -137,9 +155,22 @@ class Tagger:
     weights: np.ndarray
     steps: np.ndarray
 
-    def tag(self, run: Run) -> list[int]:
-        """The best tags of a run by Viterbi's algorithm; the tokens around it are outside."""
-        scores = self.weights[np.array(run.slots).reshape(-1, TRAITS)].sum(axis=1)
+    def tag(self, run: Run) -> np.ndarray:
+        """The best tags of a run; the tokens around it are outside."""
+        slots = run.slots.reshape(-1, TRAITS)
+        scores = sum(self.weights.take(slots[:, trait], axis=0) for trait in range(TRAITS))
+        # The most that another tag can gain over OUTSIDE by the steps from and to its neighbours.
+        # A token whose score lies further below that of OUTSIDE is outside in the best tags.
+        gain = (self.steps - self.steps[:, :1]).max(axis=0) + (self.steps - self.steps[:1]).max(axis=1)
+        unsettled = np.flatnonzero((scores + gain)[:, 1:].max(axis=1) >= scores[:, OUTSIDE] - 1e-6)
+        tags = np.full(len(scores), OUTSIDE)
+        if len(unsettled):
+            for part in np.split(unsettled, np.flatnonzero(np.diff(unsettled) > 1) + 1):
+                tags[part[0] : part[-1] + 1] = self.best_tags(scores[part])
+        return tags
+
+    def best_tags(self, scores: np.ndarray) -> list[int]:
+        """The best tags of neighbouring tokens by Viterbi's algorithm, between tokens that are outside."""
         best, back = scores[0] + self.steps[OUTSIDE], []
         for score in scores[1:]:
             ways = best[:, None] + self.steps
@@ -154,13 +185,13 @@ class Tagger:
         """Start and end of the secrets of a text."""
         found: list[tuple[int, int]] = []
         for run in runs(text):
-            last = OUTSIDE
-            for (start, end), tag in zip(run.spans, self.tag(run)):
-                if tag == INSIDE and last != OUTSIDE:
+            tags = self.tag(run)
+            for at in np.flatnonzero(tags != OUTSIDE):
+                start, end = run.spans[at].tolist()
+                if tags[at] == INSIDE and at and tags[at - 1] != OUTSIDE:
                     found[-1] = found[-1][0], end
-                elif tag != OUTSIDE:
+                else:
                     found.append((start, end))
-                last = tag
         return found
 
 
@@ -181,7 +212,7 @@ def fit_tagger(slots: np.ndarray, tags: np.ndarray, rounds: int = 80, decay: flo
     speeds, sizes = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for turn in range(1, rounds + 1):
         weights, steps = values
-        scores = weights[numbers].sum(axis=2) + sure
+        scores = sum(weights.take(numbers[:, :, trait], axis=0) for trait in range(traits)) + sure
         left, right = [scores[:, 0]], [np.zeros((n, 3))]
         for t in range(1, size):
             left.append(log_sum(left[-1][:, :, None] + steps, 1) + scores[:, t])
@@ -206,21 +237,23 @@ def fit_tagger(slots: np.ndarray, tags: np.ndarray, rounds: int = 80, decay: flo
 
 def learn(docs: DataFrame, max_documents: int = 20_000, max_runs: int = 2_000) -> Tagger | None:
     """A tagger from the patterns' finds in about ``max_documents`` texts, chosen by a hash of
-    the text. At most ``max_runs`` runs with a secret and twice as many others reach the
-    driver, where the weights are fitted. None if the texts hold no secret.
+    the text. At most ``max_runs`` runs with a secret, twice as many others with digits and
+    ``max_runs`` without reach the driver, where the weights are fitted. None if the texts hold
+    no secret.
     """
     share = max_documents / max(max_documents, docs.count())
     found = stored(training_runs(docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))), "secret_runs")
-    order = F.xxhash64("slots")
-    rows = pd.concat([found.filter(c).orderBy(order).limit(k).toPandas() for c, k in (("secret", max_runs), ("not secret", 2 * max_runs))])
+    order, shares = F.xxhash64("slots"), {"secret": 1, "digits and not secret": 2, "not digits and not secret": 1}
+    rows = pd.concat([found.filter(c).orderBy(order).limit(k * max_runs).toPandas() for c, k in shares.items()])
     if not rows["secret"].any():
         return None
     slots, tags = np.full((len(rows), RUN + 2, TRAITS), -1), np.zeros((len(rows), RUN + 2), int)
     for at, (s, t) in enumerate(zip(rows["slots"], rows["tags"])):
         slots[at, 1 : len(t) + 1], tags[at, 1 : len(t) + 1] = np.reshape(s, (len(t), TRAITS)), t
-    # The same runs without the words around them teach what shape alone tells.
+    # The same runs without the words around them and the kinds of characters teach what the rest
+    # of the shape tells, so that secrets of letters alone are found too.
     bare = slots.copy()
-    bare[:, :, OWN : OWN + WORDS] = np.where(slots[:, :, :1] < 0, -1, HIDDEN)
+    bare[:, :, [KINDS_AT, *range(OWN, OWN + WORDS)]] = np.where(slots[:, :, :1] < 0, -1, HIDDEN)
     return fit_tagger(np.concatenate([slots, bare]), np.concatenate([tags, tags]))
 
 
