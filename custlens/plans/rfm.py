@@ -13,13 +13,16 @@ are ignored everywhere.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens import rules
-from custlens.functions.periods import as_date, five_start, two_start
+from custlens.functions.periods import as_date, five_start, half_year_starts, two_start
 from custlens.functions.scoring import bin_score, mf_score, rfm_segment, simple_segment, weighted
 from custlens.operators.cleaning import clean_addresses, clean_transactions, with_normalized_id
 from custlens.operators.customers import KEY, address_profile, first_email_type, first_group
@@ -372,36 +375,80 @@ def quintile_rfm_scores_query(spark: SparkSession, data_dir: str, as_of=rules.DE
     return quintile_scores(stored(rfm_scores_query(spark, data_dir, as_of), "rfm_scores"))
 
 
-def snapshot_segments(ex: Extracts, snapshots: list) -> DataFrame:
-    """Scores and segment of every address customer at each snapshot date, with
-    ``as_of`` and ``cutoff`` equal to the snapshot date.
+def snapshot_metrics(ex: Extracts, snapshots: list) -> DataFrame:
+    """Every address customer once, with ``history``: an array of the RFM metrics at each
+    snapshot date, with ``as_of`` and ``cutoff`` equal to that date.
 
-    Invoice lines are reduced to (customer, order, day) first and then copied once to
-    every snapshot on or after their day, so the number of snapshots bounds the
-    expansion; one aggregation then serves all snapshots.
+    The limits of all snapshots' periods cut time into spans. Invoice lines are reduced to one
+    row per customer and span for the money, and to the number of orders per customer that have
+    lines in the same spans. The metrics of a snapshot add up the rows whose spans it covers, so
+    no invoice is copied for each snapshot.
     """
-    dates = F.array(*[as_date(d) for d in snapshots])
+    days = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in snapshots]
+    starts = {d: [dt.date(d.year - back, 1 if d.month <= 6 else 7, 1) for back in (5, 2)] for d in days}
+    limits = sorted({x for d in days for x in (*starts[d], d, d + dt.timedelta(days=1))})
+    parts = range(len(limits) // 60 + 1)
+
+    def spans(first: dt.date | None, end: dt.date) -> list[Column]:
+        """Marks of the spans from ``first`` up to ``end``, 60 to a number."""
+        covered = range(limits.index(first) + 1 if first else 0, limits.index(end) + 1)
+        return [F.lit(sum(1 << at % 60 for at in covered if at // 60 == part)).cast("bigint").alias(f"_{part}") for part in parts]
+
     tx = clean_transactions(ex.table("customer_transactions")).filter(
         F.col("transaction_date").isNotNull() & F.col("customer_id").isNotNull()
     )
-    daily = tx.groupBy(*KEY, "order_number", "transaction_date").agg(F.sum("net_sales").alias("net_sales"))
-    expanded = daily.select(
-        "*", F.explode(F.filter(dates, lambda s: s >= F.col("transaction_date"))).alias("_snapshot")
+    span = sum(((F.col("transaction_date") >= as_date(x)).cast("int") for x in limits), F.lit(0))
+    tx = tx.select(*KEY, "order_number", "transaction_date", "net_sales", span.alias("_span"))
+
+    def mark(part: int) -> Column:
+        here = F.col("_span").between(part * 60, part * 60 + 59)
+        return F.when(here, F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_span") % 60)).otherwise(F.lit(0).cast("bigint"))
+
+    names = [f"_{part}" for part in parts]
+    money = tx.groupBy(*KEY, "_span").agg(F.sum("net_sales").cast("decimal(38,2)").alias("net"), F.max("transaction_date").alias("last"))
+    money = money.select(*KEY, *[mark(part).alias(n) for part, n in enumerate(names)], F.lit(0).cast("bigint").alias("orders"), "net", "last")
+    orders = tx.filter("order_number is not null").groupBy(*KEY, "order_number").agg(*[F.bit_or(mark(part)).alias(n) for part, n in enumerate(names)])
+    orders = orders.groupBy(*KEY, *names).agg(F.count(F.lit(1)).alias("orders"))
+    bought = money.unionByName(orders, allowMissingColumns=True).groupBy(*KEY).agg(
+        F.collect_list(F.struct(*names, "orders", "net", "last")).alias("_bought")
     )
-    snap = F.col("_snapshot")
-    metrics = period_order_metrics(expanded, snap, snap)
-    customers = address_profile(clean_addresses(ex.table("customer_addresses"))).select(*KEY).select(
-        *KEY, F.explode(dates).alias("_snapshot")
-    )
-    joined = customers.join(metrics, [*KEY, "_snapshot"], "left")
-    filled = joined.select(
-        *KEY, "_snapshot", "recency",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("frequency", "freq_3to5_years", "freq_last_2_years")],
-        *[F.coalesce(F.col(c), F.lit(0)).cast("decimal(18,2)").alias(c)
-          for c in ("monetary", "monetary_3to5_years", "monetary_last_2_years")],
-    )
-    seg = add_segment(add_scores(filled, snap))
-    return seg.select(
+    periods = F.array(*[
+        F.struct(
+            as_date(d).alias("at"), F.struct(*spans(None, d + dt.timedelta(days=1))).alias("all"),
+            F.struct(*spans(*starts[d])).alias("older"), F.struct(*spans(starts[d][1], d)).alias("recent"),
+        )
+        for d in days
+    ])
+
+    def metrics(period: Column) -> Column:
+        def within(covered: str) -> Column:
+            return F.filter("_bought", lambda row: reduce(or_, [row[n].bitwiseAND(period[covered][n]) != 0 for n in names]))
+
+        def count(rows: Column) -> Column:
+            return F.coalesce(F.aggregate(rows, F.lit(0).cast("bigint"), lambda n, row: n + row["orders"]), F.lit(0))
+
+        def total(rows: Column) -> Column:
+            zero = F.lit(0).cast("decimal(38,2)")
+            summed = F.aggregate(rows, zero, lambda net, row: (net + F.coalesce(row["net"], zero)).cast("decimal(38,2)"))
+            return F.coalesce(summed, zero).cast("decimal(18,2)")
+
+        return F.struct(
+            period["at"].alias("_snapshot"),
+            F.array_max(F.transform(within("all"), lambda row: row["last"])).alias("recency"),
+            count(within("all")).alias("frequency"), total(within("all")).alias("monetary"),
+            count(within("older")).alias("freq_3to5_years"), total(within("older")).alias("monetary_3to5_years"),
+            count(within("recent")).alias("freq_last_2_years"), total(within("recent")).alias("monetary_last_2_years"),
+        )
+
+    customers = with_normalized_id(ex.table("customer_addresses")).filter("customer_id is not null").select(*KEY).distinct()
+    return customers.join(bought, KEY, "left").select(*KEY, F.transform(periods, metrics).alias("history"))
+
+
+def snapshot_segments(ex: Extracts, snapshots: list) -> DataFrame:
+    """Scores and segment of every address customer at each snapshot date, with
+    ``as_of`` and ``cutoff`` equal to the snapshot date."""
+    rows = snapshot_metrics(ex, snapshots).select(*KEY, F.inline_outer("history"))
+    return add_segment(add_scores(rows, F.col("_snapshot"))).select(
         *KEY, F.col("_snapshot").alias("snapshot_date"), "r_score", "f_score", "m_score", "mf_score",
         "customer_segment", "monetary",
     )
@@ -411,8 +458,6 @@ def rfm_snapshot_history_query(
     spark: SparkSession, data_dir: str, first: str = "2019-01-01", last: str = rules.DEFAULT_AS_OF
 ) -> DataFrame:
     """Scores and segment of every customer at every half-year start from ``first`` to ``last``."""
-    from custlens.functions.periods import half_year_starts
-
     ex = read_extracts(spark, data_dir, ("customer_addresses", "customer_transactions"))
     return snapshot_segments(ex, half_year_starts(first, last))
 
@@ -475,8 +520,6 @@ GROUP BY ALL"""
 
 
 def _snapshot_history_sql() -> str:
-    from custlens.functions.periods import half_year_starts
-
     parts = [f"SELECT country_code, customer_id, snapshot_date, r_score, f_score, m_score, mf_score, "
              f"customer_segment, monetary FROM {_segments_at(d.isoformat())}"
              for d in half_year_starts("2019-01-01", "2026-01-01")]
