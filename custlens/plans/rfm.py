@@ -454,6 +454,20 @@ def snapshot_segments(ex: Extracts, snapshots: list) -> DataFrame:
     )
 
 
+def segment_changes(metrics: DataFrame) -> DataFrame:
+    """Each customer's segments at every two neighbouring snapshots of its ``history``:
+    ``from_segment``, ``to_segment`` and the ``snapshot_date`` of the latter."""
+    steps = F.arrays_zip(
+        F.slice("history", F.lit(1), F.size("history") - 1).alias("_from"), F.slice("history", F.lit(2), F.size("history") - 1).alias("_to")
+    )
+    rows = metrics.select(*KEY, F.inline_outer(steps).alias("_from", "_to"))
+    rows = add_segment(add_scores(rows.select(*KEY, "_to", "_from.*"), F.col("_snapshot")))
+    rows = rows.select(*KEY, F.col("customer_segment").alias("from_segment"), "_to.*")
+    return add_segment(add_scores(rows, F.col("_snapshot"))).select(
+        *KEY, F.col("_snapshot").alias("snapshot_date"), "from_segment", F.col("customer_segment").alias("to_segment")
+    )
+
+
 def rfm_snapshot_history_query(
     spark: SparkSession, data_dir: str, first: str = "2019-01-01", last: str = rules.DEFAULT_AS_OF
 ) -> DataFrame:
@@ -462,20 +476,21 @@ def rfm_snapshot_history_query(
     return snapshot_segments(ex, half_year_starts(first, last))
 
 
-def segment_stability(history: DataFrame) -> DataFrame:
+def segment_stability(changes: DataFrame) -> DataFrame:
     """Per market and snapshot from the second on: customers whose segment is that of the
-    snapshot before. ``history`` has every customer at every snapshot."""
-    before = F.lag("customer_segment").over(Window.partitionBy(*KEY).orderBy("snapshot_date"))
-    compared = history.withColumn("_before", before).filter("_before is not null")
-    counts = compared.groupBy("country_code", "snapshot_date").agg(
-        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("customer_segment") == F.col("_before")).alias("unchanged")
+    snapshot before."""
+    counts = changes.groupBy("country_code", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("from_segment") == F.col("to_segment")).alias("unchanged")
     )
     return counts.withColumn("unchanged_share", F.col("unchanged") / F.col("customers"))
 
 
-def rfm_segment_stability_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segment_stability_query(
+    spark: SparkSession, data_dir: str, first: str = "2019-01-01", last: str = rules.DEFAULT_AS_OF
+) -> DataFrame:
     """Share of customers per market whose segment did not change, for every half-year."""
-    return segment_stability(rfm_snapshot_history_query(spark, data_dir))
+    ex = read_extracts(spark, data_dir, ("customer_addresses", "customer_transactions"))
+    return segment_stability(segment_changes(snapshot_metrics(ex, half_year_starts(first, last))))
 
 
 QUINTILE_RFM_SCORES_SQL = f"""WITH {sq.rfm_ctes()}

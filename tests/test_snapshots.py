@@ -50,3 +50,14 @@ def test_nothing_is_shuffled_once_for_each_snapshot(extracts):
     days = ["2019-01-01", "2019-07-01", "2020-01-01"]
     plan = rfm.snapshot_segments(extracts, days)._jdf.queryExecution().executedPlan().toString()
     assert "Generate" in plan and "Generate" not in plan[plan.index("Exchange") :]
+
+
+def test_segment_changes_pair_neighbouring_snapshots(extracts):
+    days = ["2019-01-01", "2020-01-02", "2022-02-28"]
+    segments = {(r["customer_id"], str(r["snapshot_date"])): r["customer_segment"] for r in rfm.snapshot_segments(extracts, days).collect()}
+    changes = rfm.segment_changes(rfm.snapshot_metrics(extracts, days)).collect()
+    assert len(changes) == 6 and any(r["from_segment"] != r["to_segment"] for r in changes)
+    for r in changes:
+        day = str(r["snapshot_date"])
+        assert r["to_segment"] == segments[r["customer_id"], day]
+        assert r["from_segment"] == segments[r["customer_id"], days[days.index(day) - 1]]
