@@ -296,16 +296,12 @@ def segment_migration_query(
 ) -> DataFrame:
     """Customers per market moving from one half-year's segment to the next.
 
-    Both segmentations come from one pass over the invoices (one snapshot per date).
+    Both segmentations come from one pass over the invoices.
     """
     ex = read_extracts(spark, data_dir, ("customer_addresses", "customer_transactions"))
-    snaps = snapshot_segments(ex, [as_of_from, as_of_to]).select(*KEY, "snapshot_date", "customer_segment")
-    pivot = snaps.groupBy(*KEY).agg(
-        F.max_by("customer_segment", F.when(F.col("snapshot_date") == as_date(as_of_from), 1)).alias("from_segment"),
-        F.max_by("customer_segment", F.when(F.col("snapshot_date") == as_date(as_of_to), 1)).alias("to_segment"),
-    )
+    moves = segment_changes(snapshot_metrics(ex, [as_of_from, as_of_to]))
     return (
-        pivot.groupBy("country_code", "from_segment", "to_segment")
+        moves.groupBy("country_code", "from_segment", "to_segment")
         .agg(F.count(F.lit(1)).alias("customers"))
         .withColumn("changed", F.col("from_segment") != F.col("to_segment"))
     )
