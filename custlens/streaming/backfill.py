@@ -80,6 +80,7 @@ def stream_last_advertising(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_analysis_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "customer_analysis_upsert")
     ex = read_extracts(spark, data_dir, ("customer_addresses", "advertising_contacts"))
+    customers = upsert.stored_customers(ex)
     table = deliver(spark, data_dir, "customer_transactions", root, lambda lines: upsert.run_sales_table_upsert(
-        spark, ex, lines, f"{root}/sales", f"{root}/checkpoint"))
+        spark, customers, lines, f"{root}/sales", f"{root}/checkpoint"))
     return upsert.stored_sales_table(table)

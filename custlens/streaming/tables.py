@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -40,8 +40,10 @@ class LatestRows:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current ``before`` a batch."""
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that were current ``before`` a batch, among the rows
+        that ``where`` selects."""
         rows = self.changes()
         rows = rows if before is None else rows.filter(F.col(BATCH) < before)
+        rows = rows if where is None else rows.filter(where)
         return keep_last(rows, self.key, self.order).select(*self.schema.names)

@@ -31,24 +31,20 @@ from custlens.streaming.tables import LatestRows
 _LINES = "_invoice_lines"
 
 
+def stored_customers(ex: Extracts, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    """The customers' profile and last advertising, stored so that every micro-batch joins
+    them without aggregating the address and advertising extracts again."""
+    profile = address_profile(clean_addresses(ex.table("customer_addresses"), as_of))
+    advertising = last_advertising(clean_advertising(ex.table("advertising_contacts")))
+    return stored(customers_with_advertising(profile, advertising), "customers")
+
+
 def run_sales_table_upsert(
-    spark: SparkSession,
-    ex: Extracts,
-    lines: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    as_of=rules.DEFAULT_AS_OF,
+    spark: SparkSession, customers: DataFrame, lines: DataFrame, table_path: str, checkpoint: str
 ) -> LatestRows:
-    """Build the stored table once from addresses and advertising, then merge every
-    micro-batch of invoice lines into it by customer and order."""
-    profile = address_profile(clean_addresses(ex.table("customer_addresses"), as_of))
-    customers = customers_with_advertising(
-        profile, last_advertising(clean_advertising(ex.table("advertising_contacts")))
-    )
-    # The customers' profile and advertising do not change during the run: they are
-    # stored once, and every micro-batch joins the stored copy instead of re-reading and
-    # re-aggregating the address and advertising extracts.
-    customers = stored(customers, "customers")
+    """Build the stored table once from ``stored_customers``, then merge every micro-batch of
+    invoice lines into it by customer and order. Runs over the same address and advertising
+    extracts can share the customers."""
     initial = placeholder_rows(customers).withColumn(_LINES, F.lit(0).cast("long")).select(*OUTPUT_COLUMNS, _LINES)
     table = LatestRows(spark, table_path, [*KEY, "order_id"], initial.schema)
     if table.changes().isEmpty():
@@ -66,7 +62,10 @@ def run_sales_table_upsert(
 
 def stored_sales_table(table: LatestRows) -> DataFrame:
     """One row per customer and order, and one per customer without an invoice."""
-    rows = table.read()
-    invoiced = rows.filter(F.col(_LINES) > 0)
-    waiting = rows.filter(F.col(_LINES) == 0).join(invoiced.select(*KEY).distinct(), KEY, "left_anti")
-    return invoiced.unionByName(waiting).select(*OUTPUT_COLUMNS)
+    # An order never loses its invoice lines again, so only orders have older rows to pass
+    # over, and any row of an order tells that its customer has an invoice.
+    has_invoice = F.col(_LINES) > 0
+    waiting = table.changes().filter(~has_invoice)
+    buyers = table.changes().filter(has_invoice).select(*KEY).distinct()
+    waiting = waiting.join(buyers, KEY, "left_anti")
+    return table.read(where=has_invoice).select(*OUTPUT_COLUMNS).unionByName(waiting.select(*OUTPUT_COLUMNS))

@@ -11,6 +11,7 @@ from sqlcheck import assert_same, duck
 
 from custlens.plans.orders import CUSTOMER_ANALYSIS_SQL
 from custlens.schemas import EXTRACT_SCHEMAS
+from custlens.session import shared_dir
 from custlens.sources.extracts import read_extract
 from custlens.streaming import backfill, jobs, reference_sql
 from custlens.streaming.tables import LatestRows
@@ -43,6 +44,13 @@ def test_backfilled_tables_match_batch_sql(spark, sf_small, query, sql):
     assert_same(query(spark, sf_small), duck(sf_small), sql)
 
 
+def test_customers_are_aggregated_once_for_all_deliveries(spark, sf_small):
+    folder = os.path.join(shared_dir(spark).removeprefix("file:"), "custlens", "customers", "*")
+    before = set(glob.glob(folder))
+    backfill.customer_analysis_upsert(spark, sf_small)
+    assert len(set(glob.glob(folder)) - before) == 1
+
+
 def _land(spark, data_dir, landing, months, start_index):
     """Land the invoice lines of the given extraction months, in order, after earlier ones."""
     df = read_extract(spark, data_dir, "customer_transactions").withColumn(
