@@ -185,6 +185,10 @@ def run_customer_analysis(
     table = customer_analysis(ex, as_of, email_fanout=email_fanout)
     if fmt == "csv":
         table = stored(table, "sales_table")
+    else:
+        # The writer sorts each task's rows by market. In parts of a size that Spark keeps to,
+        # that needs no more memory as the extracts grow, and none beside that of the joins.
+        table = table.hint("rebalance", "country_code")
     write_partitioned(table, output_path, fmt=fmt)
     written = table if fmt == "csv" else read_partitioned_table(spark, output_path, fmt, table.schema)
     markets = [r[0] for r in ex.customer_addresses.select("country_code").distinct().collect()]

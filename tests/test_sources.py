@@ -127,3 +127,15 @@ def test_part_files_with_another_column_order_fail(spark, tmp_path):
     write_file(os.path.join(folder, "3.csv"), "customer_group;customer_id\nC;3\n")
     with pytest.raises(Exception, match="(?i)header"):
         csv_io.read_csv_extract(spark, str(tmp_path), "customer_groups", ["F01"], needed=["customer_id"]).collect()
+
+
+def test_the_sales_table_is_written_in_parts_by_size(spark, sf_small, tmp_path, monkeypatch):
+    plans = []
+
+    def write(df, path, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write_partitioned(df, path, **options)
+
+    monkeypatch.setattr(orders, "write_partitioned", write)
+    orders.run_customer_analysis(spark, read_extracts(spark, sf_small, orders.READS), str(tmp_path / "sales"))
+    assert plans[0].startswith("RebalancePartitions [country_code")
