@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlens.llm.batches import map_batches
 from custlens.llm.hashing import mix, shingle_hashes, texts_of, word_hashes
 from custlens.session import stored
 
@@ -73,21 +74,20 @@ def seeded_passages(docs: DataFrame, packed: np.ndarray, reach: int) -> DataFram
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part, found = batch.iloc[at : at + 1000], []
-                for doc, words in zip(part["doc_id"], texts_of(*word_hashes(part["text"].tolist()))):
-                    runs = shingle_hashes(words, SEED_WORDS)
-                    places = np.flatnonzero(in_filter(packed, runs))
-                    for group in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1):
-                        if len(group):
-                            start = max(0, int(group[0]) - reach)
-                            stretch = words[start : int(group[-1]) + SEED_WORDS + reach]
-                            found.append((doc, start, stretch.tobytes(), np.unique(runs[group]).view(np.int64)))
-                yield pd.DataFrame(found, columns=["doc_id", "start", "words", "seeds"])
+            found = []
+            for doc, words in zip(batch["doc_id"], texts_of(*word_hashes(batch["text"].tolist()))):
+                runs = shingle_hashes(words, SEED_WORDS)
+                places = np.flatnonzero(in_filter(packed, runs))
+                for group in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1):
+                    if len(group):
+                        start = max(0, int(group[0]) - reach)
+                        stretch = words[start : int(group[-1]) + SEED_WORDS + reach]
+                        found.append((doc, start, stretch.tobytes(), np.unique(runs[group]).view(np.int64)))
+            yield pd.DataFrame(found, columns=["doc_id", "start", "words", "seeds"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.filter("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInPandas(run, f"doc_id {kind}, start bigint, words binary, seeds array<bigint>")
+    return map_batches(rows, run, f"doc_id {kind}, start bigint, words binary, seeds array<bigint>")
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:

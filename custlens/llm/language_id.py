@@ -70,7 +70,7 @@ def profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, np.ndar
                     yield pd.DataFrame({"lang": lang, "gram": gram, "n": n})
 
     rows = labelled.filter("lang is not null and text is not null").select("lang", "text")
-    counts = rows.mapInPandas(run, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = map_batches(rows, run, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= size).toPandas()
     return {lang: rows.sort_values("rank")["gram"].to_numpy() for lang, rows in top.groupby("lang")}

@@ -142,10 +142,8 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, k: int, percent: int)
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000].drop(columns="text")
-                part["shingles"] = [s.tobytes() for s in shingle_sets(batch["text"].iloc[at : at + 1000].tolist(), k)]
-                yield part
+            shingles = [s.tobytes() for s in shingle_sets(batch["text"].tolist(), k)]
+            yield batch.drop(columns="text").assign(shingles=shingles)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -157,9 +155,8 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, k: int, percent: int)
         return pd.DataFrame(found, columns=["a", "b"])
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(placed, "doc_id")
-    sets = texts.select("doc_id", "cluster", "blocks", "block", "text").mapInPandas(
-        shingle, f"doc_id {kind}, cluster {kind}, blocks int, block int, shingles binary"
-    )
+    texts = texts.select("doc_id", "cluster", "blocks", "block", "text")
+    sets = map_batches(texts, shingle, f"doc_id {kind}, cluster {kind}, blocks int, block int, shingles binary")
     pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "doc_id", "cluster", "block", "shingles", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
