@@ -78,7 +78,10 @@ def order_rows(
     if sales_factor:
         total = total * F.col(sales_factor)
     has_order = F.col("order_number").isNotNull()
-    return orders.join(customers, KEY, "inner").select(
+    # With a key of its own, the join gets both sides shuffled for it alone. Only then does
+    # adaptive execution split the orders of one customer; else one task would sort them all.
+    orders, customers = (side.withColumn("_join_hash", F.xxhash64(*KEY)) for side in (orders, customers))
+    return orders.join(customers, ["_join_hash", *KEY], "inner").select(
         *KEY,
         F.col("order_number").alias("order_id"),
         "salutation", "first_name", "last_name", "age_group", "city", "registration_date",
@@ -185,11 +188,10 @@ def run_customer_analysis(
     table = customer_analysis(ex, as_of, email_fanout=email_fanout)
     if fmt == "csv":
         table = stored(table, "sales_table")
-    else:
-        # The writer sorts each task's rows by market. In parts of a size that Spark keeps to,
-        # that needs no more memory as the extracts grow, and none beside that of the joins.
-        table = table.hint("rebalance", "country_code")
-    write_partitioned(table, output_path, fmt=fmt)
+    # The writer sorts each task's rows by market. In parts of a size that Spark keeps to,
+    # that needs no more memory as the extracts grow, and none beside that of the joins. Spark
+    # cannot divide what one task hands to one part, so even a single customer's rows go to all.
+    write_partitioned(table.hint("rebalance", *KEY, "order_id"), output_path, fmt=fmt)
     written = table if fmt == "csv" else read_partitioned_table(spark, output_path, fmt, table.schema)
     markets = [r[0] for r in ex.customer_addresses.select("country_code").distinct().collect()]
     own = written.filter(F.col("country_code").isin(markets))

@@ -2,6 +2,7 @@
 and column pruning reach the parquet scan, and grouping stays in JVM aggregates."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from custlens.plans import cleaning, orders, rfm, sales
 from custlens.sources.extracts import read_extracts
@@ -53,3 +54,32 @@ def test_top_k_uses_group_limit(spark, sf_small):
     df = sales.top_customers_by_net_sales_query(spark, sf_small)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_orders_of_one_customer_are_joined_by_many_tasks(spark):
+    # Made-up orders, nine tenths of them from one customer.
+    customer = "CASE WHEN id % 10 > 0 THEN '0000000001' ELSE lpad(id, 10, '0') END AS customer_id"
+    placed = spark.range(0, 40_000, 1, 8).selectExpr(
+        "if(id % 10 > 0, 'F01', 'F02') AS country_code", customer, "concat('AU', id) AS order_number", "DATE'2024-01-01' AS order_date", "1.00BD AS total_net_sales"
+    )
+    texts = ["salutation", "first_name", "last_name", "age_group", "city", "source_name", "channel_type", "last_advertising_media", "country"]
+    dates = ["registration_date", "last_advertising_date"]
+    customers = placed.groupBy("country_code", "customer_id").agg(
+        *[F.max("order_number").alias(c) for c in texts], *[F.max("order_date").alias(c) for c in dates]
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = orders.order_rows(placed, customers)
+        assert len(rows.collect()) == 40_000
+        assert "SortMergeJoin(skew=true)" in plan_text(rows)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -139,3 +139,22 @@ def test_the_sales_table_is_written_in_parts_by_size(spark, sf_small, tmp_path,
     monkeypatch.setattr(orders, "write_partitioned", write)
     orders.run_customer_analysis(spark, read_extracts(spark, sf_small, orders.READS), str(tmp_path / "sales"))
     assert plans[0].startswith("RebalancePartitions [country_code")
+
+
+def test_rows_of_one_market_are_written_by_many_tasks(spark, sf_small, tmp_path, monkeypatch):
+    tasks = []
+
+    def write(df, path, **options):
+        at = df.filter("country_code = 'F01'").select(F.spark_partition_id().alias("task"))
+        tasks.append(at.distinct().count())
+        write_partitioned(df, path, **options)
+
+    monkeypatch.setattr(orders, "write_partitioned", write)
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        orders.run_customer_analysis(spark, read_extracts(spark, sf_small, orders.READS), str(tmp_path / "sales"))
+    finally:
+        spark.conf.set(merged, before)
+    assert tasks[0] == int(spark.conf.get("spark.sql.shuffle.partitions"))
